@@ -64,3 +64,20 @@ def nan_to_null(c) -> Column:
     """The value, or NULL when it is NaN (infinities are kept)."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+# The same number rule as DuckDB SQL text, for reference queries over text columns.
+NUMBER_RULE_SQL = """
+CASE WHEN {x} IS NULL OR {x} = 'empty_values' OR regexp_replace({x}, '^\\s+|\\s+$', '', 'g') = '' THEN NULL
+     WHEN regexp_full_match(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'),
+          '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?')
+       THEN CAST(regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '[dDfF]$', '') AS DOUBLE)
+     WHEN regexp_full_match(lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')), '[+-]?nan') THEN CAST('NaN' AS DOUBLE)
+     WHEN regexp_full_match(lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g')), '[+-]?(inf|infinity)')
+       THEN CASE WHEN starts_with(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '-')
+                 THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END
+END"""
+
+
+def number_rule_sql(x: str) -> str:
+    return NUMBER_RULE_SQL.format(x=x)

@@ -9,12 +9,12 @@ map-side before the shuffle and a hot key costs one partial row per task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.numbers import parse_number
+from cellscope.functions.numbers import number_rule_sql, parse_number
 from cellscope.functions.text import canonical_name
 from cellscope.functions.timeparts import parse_event_time, utc_hour
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.stream import decode_records
-from cellscope.sources.tables import read_raw_logs, read_stream_records
+from cellscope.sources.tables import RAW_LOGS_SQL, read_raw_logs, read_stream_records
 
 
 def _wide(c: str):
@@ -181,3 +181,22 @@ def run_status_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(read_stream_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each text states what its query returns, over the tables registered as views
+# under their own names.  The number rule and the null token are spelt out.
+
+AVG_SIGNAL_BY_OPERATOR_SQL = f"""
+SELECT operator, AVG({number_rule_sql('signal')}) AS avg_signal_strength
+FROM {RAW_LOGS_SQL} l GROUP BY operator
+"""
+
+AVG_GPS_PRECISION_SQL = f"""
+SELECT lower(operator) AS operator_lower, AVG({number_rule_sql('precission')}) AS avg_gps_precision
+FROM {RAW_LOGS_SQL} l WHERE provider = 'gps' GROUP BY lower(operator)
+"""
+
+STATUS_COUNTS_RAW_SQL = f"""
+SELECT postal_code, status, COUNT(*) AS status_count FROM {RAW_LOGS_SQL} l GROUP BY postal_code, status
+"""

@@ -8,10 +8,10 @@ column and the work spreads over (column, value) keys.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.numbers import finite_or_null, is_bad_number, parse_number
+from cellscope.functions.numbers import finite_or_null, is_bad_number, number_rule_sql, parse_number
 from cellscope.functions.text import canonical_name, has_non_blank, is_blank
 from cellscope.schema import LOG_TEXT_COLUMNS, NULL_TOKEN
-from cellscope.sources.tables import read_raw_logs, read_table
+from cellscope.sources.tables import RAW_LOGS_SQL, read_raw_logs, read_table
 
 PROFILED_COLUMNS = ["network", "operator", "activity"]
 COUNTED_COLUMNS = ["network", "operator", "activity", "description"]
@@ -30,7 +30,7 @@ def distinct_values(logs: DataFrame, columns=PROFILED_COLUMNS) -> DataFrame:
 def distinct_counts(logs: DataFrame, columns=COUNTED_COLUMNS) -> DataFrame:
     """Exact number of distinct values per column, NULL counted as one value."""
     melted = _melt(logs, columns)
-    per_value = melted.groupBy("column_name", "value").agg()
+    per_value = melted.select("column_name", "value").distinct()
     return per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
@@ -180,3 +180,76 @@ def run_activity_signal_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_head(read_table(spark, data_dir, "mobile_logs"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# White space as Python's str.isspace sees it, as an RE2 character class.
+_WS_RE2 = r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+DISTINCT_VALUES_SQL = f"""
+SELECT DISTINCT 'network' AS column_name, network AS value FROM {RAW_LOGS_SQL} a
+UNION ALL SELECT DISTINCT 'operator', operator FROM {RAW_LOGS_SQL} b
+UNION ALL SELECT DISTINCT 'activity', activity FROM {RAW_LOGS_SQL} c
+"""
+
+DISTINCT_COUNTS_SQL = f"""
+SELECT 'network' AS column_name, COUNT(DISTINCT network) + MAX(CASE WHEN network IS NULL THEN 1 ELSE 0 END) AS n_distinct FROM {RAW_LOGS_SQL} a
+UNION ALL SELECT 'operator', COUNT(DISTINCT operator) + MAX(CASE WHEN operator IS NULL THEN 1 ELSE 0 END) FROM {RAW_LOGS_SQL} b
+UNION ALL SELECT 'activity', COUNT(DISTINCT activity) + MAX(CASE WHEN activity IS NULL THEN 1 ELSE 0 END) FROM {RAW_LOGS_SQL} c
+UNION ALL SELECT 'description', COUNT(DISTINCT description) + MAX(CASE WHEN description IS NULL THEN 1 ELSE 0 END) FROM {RAW_LOGS_SQL} d
+"""
+
+DESCRIBE_BASIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({number_rule_sql(c)}) AS mean, "
+    f"STDDEV_SAMP({number_rule_sql(c)}) AS stddev, MIN({c}) AS min, MAX({c}) AS max FROM {RAW_LOGS_SQL} t"
+    for c in LOG_TEXT_COLUMNS
+)
+
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"COUNT(*) FILTER (WHERE {c} = 'empty_values') AS token_rows, COUNT(*) FILTER (WHERE {c} = '') AS empty_rows, "
+    f"COUNT(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '{_WS_RE2}+')) AS blank_rows, "
+    + (f"COUNT(*) FILTER (WHERE {c} <> 'empty_values' AND NOT regexp_full_match({c}, '{_WS_RE2}*') "
+       f"AND ({number_rule_sql(c)}) IS NULL)" if c in MEASURE_COLUMNS else "CAST(NULL AS BIGINT)")
+    + " AS bad_number_rows, (SELECT COUNT(*) FROM mobile_logs) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM mobile_logs) d)"
+    f" AS repeated_rows FROM mobile_logs"
+    for c in LOG_TEXT_COLUMNS
+)
+
+POSTAL_CODE_DAMAGE_SQL = f"""
+WITH c AS (
+  SELECT postal_code AS v, CASE
+    WHEN postal_code IS NULL OR postal_code = 'empty_values' THEN 'missing'
+    WHEN regexp_full_match(postal_code, '{_WS_RE2}*') THEN 'blank'
+    WHEN regexp_full_match(postal_code, '[0-9]{{5}}') THEN 'valid'
+    WHEN regexp_full_match(postal_code, '[0-9]{{1,4}}') THEN 'lost_zero'
+    WHEN regexp_full_match(postal_code, '[0-9]{{1,5}}\\.0') THEN 'float_text'
+    WHEN lower(postal_code) = 'nan' THEN 'nan'
+    ELSE 'other' END AS class
+  FROM mobile_logs)
+SELECT class, COUNT(*) AS rows,
+       COUNT(DISTINCT v) + MAX(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS distinct_values
+FROM c GROUP BY class
+"""
+
+NETWORK_MIX_SQL = f"""
+SELECT operator, network, COUNT(*) AS rows,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY operator) AS share
+FROM {RAW_LOGS_SQL} l GROUP BY operator, network
+"""
+
+ACTIVITY_SIGNAL_SQL = f"""
+WITH m AS (
+  SELECT activity,
+         CASE WHEN isfinite(s) THEN s END AS s, CASE WHEN isfinite(p) THEN p END AS p
+  FROM (SELECT activity, {number_rule_sql('signal')} AS s, {number_rule_sql('precission')} AS p
+        FROM {RAW_LOGS_SQL} l) x)
+SELECT activity, COUNT(*) AS rows, COUNT(s) AS signal_rows, AVG(s) AS avg_signal,
+       COUNT(p) AS precision_rows, AVG(p) AS avg_precision
+FROM m GROUP BY activity
+"""
+
+PREVIEW_HEAD_SQL = "SELECT * FROM mobile_logs ORDER BY log_id LIMIT 10"

@@ -33,3 +33,9 @@ def read_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stream records as a bounded table."""
     return read_table(spark, data_dir, "stream_records")
+
+
+# The raw log with the null token read as NULL, as a DuckDB subquery over ``mobile_logs``.
+RAW_LOGS_SQL = "(SELECT log_id, " + ", ".join(
+    f"NULLIF({c}, 'empty_values') AS {c}" for c in LOG_TEXT_COLUMNS
+) + " FROM mobile_logs)"
