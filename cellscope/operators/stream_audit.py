@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.codec import DECODE_OPTIONS
 from cellscope.functions.timeparts import floor_seconds, parse_event_time, seconds_between, utc_hour
-from cellscope.operators.quantiles import interpolated
+from cellscope.operators.quantiles import group_stats, interpolated, positions_at
 from cellscope.sources.stream import decode_records
 from cellscope.sources.tables import read_stream_records
 
@@ -35,10 +35,11 @@ def arrival_lag_profile(decoded: DataFrame) -> DataFrame:
         F.max("lag_s").alias("max_lag"),
         (F.count_if(F.col("lag_s") > 600) / F.count(F.lit(1))).alias("late_share"),
     )
-    positions = base.select("arrival_hour", F.lit("p50").alias("name"), ((F.col("n") - 1) * 0.5).alias("pos")).unionByName(
-        base.select("arrival_hour", F.lit("p95").alias("name"), ((F.col("n") - 1) * 0.95).alias("pos"))
-    )
-    q = interpolated(lags, ["arrival_hour"], positions, value="lag_s").groupBy("arrival_hour").pivot(
+    stats = group_stats(lags, ["arrival_hour"], value="lag_s").cache()
+    positions = positions_at(stats, ["arrival_hour"], [
+        ("p50", (F.col("n") - 1) * F.lit(0.5)), ("p95", (F.col("n") - 1) * F.lit(0.95)),
+    ])
+    q = interpolated(lags, ["arrival_hour"], positions, value="lag_s", stats=stats).groupBy("arrival_hour").pivot(
         "name", ["p50", "p95"]
     ).agg(F.first("value"))
     return base.join(q, "arrival_hour").select("arrival_hour", "n", "p50", "p95", "max_lag", "late_share")

@@ -109,3 +109,89 @@ def test_approximate_kpis_within_bounds(spark, data_root, folder):
             assert p not in heavy
     for p, est in heavy.items():
         assert abs(est - counts[p]) <= 0.001 * total
+
+
+def _event_time(text):
+    import datetime as dt
+    if text is None:
+        return None
+    for fmt, size in (("%Y-%m-%d %H:%M:%S", 19), ("%Y-%m-%dT%H:%M:%SZ", 20)):
+        if len(text) == size:
+            try:
+                return dt.datetime.strptime(text, fmt).replace(tzinfo=dt.timezone.utc)
+            except ValueError:
+                pass
+    return None
+
+
+def _utc(ts):
+    import datetime as dt
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hourly_operator_kpis(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = [dict(r, et=_event_time(r["timestamp"])) for r in clean_rows(data_dir)]
+    rows = [r for r in rows if r["et"] is not None]
+    expected = [
+        {"event_hour": k[0], "operator": k[1], "rows": len(g),
+         "avg_signal_strength": mean([r["signal"] for r in g]), "avg_precision": mean([r["precision"] for r in g])}
+        for k, g in group(rows, lambda r: (r["et"].replace(minute=0, second=0), r["operator"])).items()
+    ]
+    df = kpis.run_hourly_operator_kpis(spark, data_dir)
+    assert_same_rows(spark_rows(df), expected, df.columns)
+
+
+def _linear(sorted_vals, p):
+    pos = (len(sorted_vals) - 1) * p
+    lo, hi = math.floor(pos), math.ceil(pos)
+    f = pos - lo
+    return sorted_vals[lo] if f == 0 else (1 - f) * sorted_vals[lo] + f * sorted_vals[hi]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_arrival_lag_profile(spark, data_root, folder):
+    from cellscope.operators.stream_audit import run_arrival_lag_profile
+    data_dir = f"{data_root}/{folder}"
+    lags = []
+    for r in decoded_records(data_dir):
+        et = _event_time(r["timestamp"])
+        if et is not None:
+            arrival = _utc(r["arrival_ts"])
+            lags.append((arrival.replace(minute=0, second=0, microsecond=0), (arrival - et).total_seconds()))
+    expected = []
+    for hour, g in group(lags, lambda t: t[0]).items():
+        vals = sorted(v for _, v in g)
+        expected.append({"arrival_hour": hour, "n": len(vals), "p50": _linear(vals, 0.5), "p95": _linear(vals, 0.95),
+                         "max_lag": vals[-1], "late_share": sum(v > 600 for v in vals) / len(vals)})
+    df = run_arrival_lag_profile(spark, data_dir)
+    assert_same_rows(spark_rows(df), expected, df.columns, rel=1e-6)
+
+
+def _trim(values):
+    import statistics
+    kept, rounds = list(values), 0
+    while len(kept) >= 2:
+        m, s = statistics.fmean(kept), statistics.stdev(kept)
+        nxt = [v for v in kept if abs(v - m) <= 3 * s]
+        if len(nxt) == len(kept):
+            break
+        kept, rounds = nxt, rounds + 1
+    std = statistics.stdev(kept) if len(kept) >= 2 else None
+    return kept, rounds, (statistics.fmean(kept) if kept else None), std
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_iterative_outlier_trim(spark, data_root, folder):
+    from cellscope.operators.robust import run_iterative_outlier_trim
+    data_dir = f"{data_root}/{folder}"
+    by_op = group([r for r in clean_rows(data_dir) if math.isfinite(r["signal"])], lambda r: r["operator"])
+    expected = []
+    for op, g in by_op.items():
+        vals = [r["signal"] for r in g]
+        kept, rounds, m, s = _trim(vals)
+        expected.append({"operator": op, "kept": len(kept), "removed": len(vals) - len(kept), "rounds": rounds,
+                         "mean": m, "std": s})
+    df = run_iterative_outlier_trim(spark, data_dir)
+    assert_same_rows(spark_rows(df), expected, df.columns, rel=1e-6)
