@@ -253,3 +253,15 @@ FROM m GROUP BY activity
 """
 
 PREVIEW_HEAD_SQL = "SELECT * FROM mobile_logs ORDER BY log_id LIMIT 10"
+
+
+def row_count(logs: DataFrame) -> DataFrame:
+    """Number of rows, repeats included (one partial count per task)."""
+    return logs.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_log_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return row_count(read_table(spark, data_dir, "mobile_logs"))
+
+
+LOG_ROW_COUNT_SQL = "SELECT COUNT(*) AS rows FROM mobile_logs"

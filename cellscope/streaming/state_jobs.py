@@ -58,41 +58,60 @@ def read_status_totals(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------------ re-send removal
 
 KEPT_SCHEMA = T.StructType([f for f in STREAM_RECORD_SCHEMA.fields])
-RESEND_STATE = "last_seq long, last_arrival_us long"
+RESEND_STATE = "payloads array<binary>, last_seq array<bigint>, last_arrival_us array<bigint>"
+RESEND_BUCKETS = 256
 
 
 def _resend_filter(key, frames, state):
-    """Keep a payload's records unless one with the same bytes arrived <= horizon before."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if state.hasTimedOut:
+    """One hash bucket of payloads: drop re-reads and re-sends, remember recent payloads.
+
+    The state holds, for each payload seen in the bucket during the last
+    horizon, its bytes, last seq_no and last arrival; payloads are compared
+    byte for byte, the bucket only spreads the work.
+    """
+    horizon_us = RESEND_HORIZON_S * 1_000_000
+    recent = {}
+    if state.exists:
+        payloads, seqs, arrivals = state.get
+        recent = {bytes(p): (q, a) for p, q, a in zip(payloads, seqs, arrivals)}
+    kept = []
+    pdf = pd.concat(list(frames), ignore_index=True) if not state.hasTimedOut else None
+    if pdf is not None and not pdf.empty:
+        pdf = pdf.sort_values("seq_no", kind="stable")
+        arrival_us = pdf["arrival_ts"].astype("datetime64[us]").astype("int64").to_numpy()
+        keep = np.zeros(len(pdf), dtype=bool)
+        for i, (data, seq) in enumerate(zip(pdf["data"], pdf["seq_no"])):
+            data = bytes(data)
+            prev = recent.get(data)
+            if prev is not None and prev[0] == seq:
+                continue
+            keep[i] = prev is None or arrival_us[i] - prev[1] > horizon_us
+            recent[data] = (int(seq), int(arrival_us[i]))
+        kept = pdf[keep]
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    recent = {p: v for p, v in recent.items() if v[1] + horizon_us >= watermark_us}
+    if recent:
+        items = list(recent.items())
+        state.update(([p for p, _ in items], [v[0] for _, v in items], [v[1] for _, v in items]))
+        state.setTimeoutTimestamp(min(v[1] for _, v in items) // 1000 + RESEND_HORIZON_S * 1000 + 1)
+    else:
         state.remove()
-        return
-    pdf = pdf.sort_values("seq_no", kind="stable")
-    last_seq, last_arrival = (state.get if state.exists else (None, None))
-    if last_seq is not None:
-        pdf = pdf[pdf["seq_no"] != last_seq]
-    pdf = pdf.drop_duplicates(subset=["seq_no"], keep="first")
-    if pdf.empty:
-        return
-    arrival_us = pdf["arrival_ts"].astype("datetime64[us]").astype("int64").to_numpy()
-    prev = np.concatenate([[last_arrival if last_arrival is not None else np.iinfo(np.int64).min // 2],
-                           arrival_us[:-1]])
-    keep = (arrival_us - prev) > RESEND_HORIZON_S * 1_000_000
-    state.update((int(pdf["seq_no"].iloc[-1]), int(arrival_us[-1])))
-    state.setTimeoutTimestamp(int(arrival_us[-1] // 1000) + RESEND_HORIZON_S * 1000 + 1)
-    kept = pdf[keep]
-    if not kept.empty:
+    if len(kept):
         yield kept[["seq_no", "shard_id", "partition_key", "arrival_ts", "data"]]
 
 
-def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None):
-    """Drop re-read rows and re-sends; state per payload lives 120 s past its last arrival.
+def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None,
+                buckets: int = RESEND_BUCKETS):
+    """Drop re-read rows and re-sends; a payload is remembered for 120 s after its last arrival.
 
-    Records are grouped by their payload bytes, so a payload repeated all over
-    the stream only costs one task per batch for that batch's copies; the
-    watermark on the arrival clock expires a payload's state after the horizon.
+    Records are grouped into ``buckets`` by a hash of their payload, so a
+    batch costs at most that many Python calls however many payloads it
+    holds, and a payload repeated all over the stream (an empty one, say)
+    only weighs on its own bucket.  The watermark on the arrival clock prunes
+    payloads older than the horizon, which bounds the state.
     """
-    kept = records.withWatermark("arrival_ts", "0 seconds").groupBy("data").applyInPandasWithState(
+    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64("data"), F.lit(buckets)))
+    kept = bucketed.withWatermark("arrival_ts", "0 seconds").groupBy("bucket").applyInPandasWithState(
         _resend_filter, KEPT_SCHEMA, RESEND_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (
