@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.numbers import number_rule_sql, parse_number
-from cellscope.functions.text import canonical_name
+from cellscope.functions.text import canonical_name, has_non_blank
 from cellscope.functions.timeparts import parse_event_time, utc_hour
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.stream import decode_records
-from cellscope.sources.tables import RAW_LOGS_SQL, read_raw_logs, read_stream_records
+from cellscope.sources.tables import (
+    RAW_LOGS_SQL, read_raw_logs, read_stream_records, read_table, with_null_token_as_null,
+)
 
 
 def _wide(c: str):
@@ -59,15 +61,17 @@ def canonical_operator_kpis(clean: DataFrame) -> DataFrame:
     partial row per raw spelling and postal code, the small Python helper runs
     on those partials only, and the partials are merged per canonical name.
     """
-    partial = clean.groupBy("operator", "postal_code").agg(
+    # A canonical name is empty exactly when the spelling is all white space;
+    # testing that on the JVM first keeps any filter on the Python helper's
+    # output from being pushed below the partial aggregate.
+    partial = clean.filter(has_non_blank("operator")).groupBy("operator", "postal_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(_wide("signal")).alias("s_signal"),
         F.sum(_wide("precision")).alias("s_precision"),
     )
     named = partial.withColumn("canonical", canonical_name(F.col("operator")))
     return (
-        named.filter(F.col("canonical") != "")
-        .groupBy("canonical", "postal_code")
+        named.groupBy("canonical", "postal_code")
         .agg(
             F.sum("n").alias("rows"),
             (F.sum("s_signal") / F.sum("n")).alias("avg_signal_strength"),
@@ -172,7 +176,10 @@ def run_avg_signal_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_avg_gps_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_gps_precision(read_raw_logs(spark, data_dir))
+    # 'gps' is not the null token, so filtering the stored text first means the
+    # same and lets the Parquet scan skip row groups without GPS rows.
+    logs = with_null_token_as_null(read_table(spark, data_dir, "mobile_logs").filter(F.col("provider") == "gps"))
+    return avg_gps_precision(logs)
 
 
 def run_status_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:

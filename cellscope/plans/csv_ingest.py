@@ -41,7 +41,9 @@ def ingest_csv(spark: SparkSession, csv_path: str, table_root: str) -> None:
     logs = read_csv_text(spark, csv_path)
     m = measurements(logs).withColumn("event_hour_utc", _hour_text(F.col("event_hour")))
     (
-        m.drop("event_hour").repartition("event_hour_utc").write.mode("overwrite")
+        # Range partitioning on (hour, log_id) splits a busy hour over several
+        # tasks and keeps each task to a few hours, so files stay large and few.
+        m.drop("event_hour").repartitionByRange("event_hour_utc", "log_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("event_hour_utc")
         .parquet(join_path(table_root, "measurements"))
     )
