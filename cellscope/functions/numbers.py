@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from cellscope.functions.text import strip_ws
 from cellscope.schema import NULL_TOKEN
 
-# Decimal text with optional sign, fraction, exponent and one type suffix.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
-# The non-finite spellings, case-insensitive and optionally signed.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+# A number: decimal text with optional sign, fraction, exponent and one type
+# suffix, or a signed or unsigned NaN, Inf or Infinity in any case.
+NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|(?i:nan|inf|infinity))$"
 NAN_PATTERN = r"(?i)^[+-]?nan$"
 
 
@@ -27,13 +26,12 @@ def _col(c) -> Column:
 def is_missing_measure(c) -> Column:
     """NULL, the null token, empty or white-space-only text."""
     c = _col(c)
-    return c.isNull() | (c == F.lit(NULL_TOKEN)) | (strip_ws(c) == F.lit(""))
+    return c.isNull() | (c == F.lit(NULL_TOKEN)) | (F.length(strip_ws(c)) == 0)
 
 
 def is_number_text(c) -> Column:
     """True when the trimmed text reads as a number under the rule above."""
-    t = strip_ws(_col(c))
-    return t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_PATTERN)
+    return strip_ws(_col(c)).rlike(NUMBER_PATTERN)
 
 
 def is_bad_number(c) -> Column:
@@ -42,15 +40,16 @@ def is_bad_number(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """Double value of a measure text; NULL when missing or not a number."""
-    c = _col(c)
-    t = strip_ws(c)
-    return (
-        F.when(is_missing_measure(c), F.lit(None).cast("double"))
-        .when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "[dDfF]$", "").try_cast("double"))
-        .when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(t.rlike(SPECIAL_PATTERN), F.regexp_replace(t, r"^\+", "").try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
+    """Double value of a measure text; NULL when missing or not a number.
+
+    Text that passes the pattern is read by Spark's own cast, which takes the
+    type suffix and the case-insensitive infinities; only a signed NaN, which
+    the cast refuses, is mapped by hand.
+    """
+    t = strip_ws(_col(c))
+    return F.when(
+        t.rlike(NUMBER_PATTERN),
+        F.when(t.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(t.try_cast("double")),
     )
 
 

@@ -9,11 +9,15 @@ from pyspark.sql import types as T
 
 from cellscope.schema import NULL_TOKEN
 
-# White space as Python's ``str.isspace`` sees it: Unicode White_Space plus the
-# ASCII information separators U+001C to U+001F.
-WS_CLASS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$"
-_NON_BLANK_PATTERN = r"(?U)[^\s\x1c-\x1f]"
+# White space as Python's ``str.isspace`` sees it: the ASCII controls TAB, LF, VT,
+# FF, CR and the information separators U+001C to U+001F, SPACE, NEL, NO-BREAK
+# SPACE, OGHAM SPACE MARK, EN QUAD to HAIR SPACE, LINE and PARAGRAPH SEPARATOR,
+# NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -21,13 +25,13 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove white space at both ends (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def has_non_blank(c) -> Column:
     """True when the text holds at least one character that is not white space."""
-    return _col(c).rlike(_NON_BLANK_PATTERN)
+    return F.length(strip_ws(c)) > 0
 
 
 def is_blank(c) -> Column:

@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A small table stored as one row group is read by one task, which would
+    leave the per-row parsing to one core; large inputs have many splits and
+    are returned untouched, so they never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_null_token_as_null(df: DataFrame, columns=None) -> DataFrame:
     """Replace the export's null token by NULL in the given text columns."""
     columns = [c for c in (columns or LOG_TEXT_COLUMNS) if c in df.columns]
@@ -27,12 +40,12 @@ def with_null_token_as_null(df: DataFrame, columns=None) -> DataFrame:
 
 def read_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log table with the null token read as NULL, as a CSV read gives it."""
-    return with_null_token_as_null(read_table(spark, data_dir, "mobile_logs"))
+    return with_null_token_as_null(spread(read_table(spark, data_dir, "mobile_logs")))
 
 
 def read_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stream records as a bounded table."""
-    return read_table(spark, data_dir, "stream_records")
+    """The raw stream records as a bounded table, spread for per-row decoding."""
+    return spread(read_table(spark, data_dir, "stream_records"))
 
 
 # The raw log with the null token read as NULL, as a DuckDB subquery over ``mobile_logs``.
