@@ -67,16 +67,17 @@ def publish_records(logs: DataFrame) -> DataFrame:
     )
 
 
-def send_records(records: DataFrame, fmt: str, path: str = None, options=None, mode: str = "append") -> None:
+def send_records(records: DataFrame, fmt: str, path: str = None, options=None, mode: str = "append",
+                 key_value: bool = False) -> None:
     """Send keyed records to a stream connector or a folder in the given format.
 
-    A connector format (one whose writer takes ``key`` and ``value``) gets the
-    partition key and payload under those names; a file format gets the
-    records as they are.  No shuffle on the key: few operators would make it
-    a skewed one, and the stream partitions by key itself.
+    With ``key_value`` (for connectors whose writer takes ``key`` and
+    ``value``) the partition key and payload go under those names; a file
+    format gets the records as they are.  No shuffle on the key: few
+    operators would make it a skewed one, and the stream partitions by key.
     """
     writer_df = records
-    if fmt in ("kafka", "kinesis"):
+    if key_value:
         writer_df = records.select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
     writer = writer_df.write.format(fmt).options(**(options or {}))
     if path is None:

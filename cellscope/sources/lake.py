@@ -93,6 +93,12 @@ def list_parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
         return spark.createDataFrame([], LISTING_SCHEMA)
 
 
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add the object key of each row's file and the row's position in it."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file_path"),
+                     F.col("_metadata.row_index").alias("_row_index"))
+
+
 def read_table_history(spark: SparkSession, table_root: str, partitions: bool = False):
     """Load every Parquet file of one table across all hour folders, or None if there is none.
 
