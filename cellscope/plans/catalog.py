@@ -3,25 +3,33 @@
 Tables are declared with their partition column types (folder times as
 text, so '03' stays '03'), and partitions are recovered from the folders, so
 hour folders written after registration appear after a refresh without
-recreating the table.
+recreating the table.  Neither KPI table keeps raw signals, so the job also
+lands clean measurements (signal as ``signal_strength``) in hour folders for
+the documented average-signal query.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.timeparts import floor_seconds
-from cellscope.operators.kpis import clean_stream
+from cellscope.functions.timeparts import floor_seconds, time_folder_values
+from cellscope.operators.cleaning import clean_measurements
 from cellscope.schema import BATCH_SECONDS, KPI_TABLE, STATUS_TABLE
 from cellscope.session import new_run_dir
 from cellscope.sources.lake import join_path, write_batches
+from cellscope.sources.stream import decode_records
+from cellscope.sources.tables import read_stream_records
+from cellscope.streaming.kpi_job import fine_aggregate, fine_rows, interval_outputs
+
+MEASUREMENT_TABLE = "measurements"
 
 FOLDER_COLUMNS_DDL = "year STRING, month STRING, day STRING, hour STRING, batch_id BIGINT"
+HOUR_COLUMNS_DDL = "year STRING, month STRING, day STRING, hour STRING"
 TABLE_DDL = {
     KPI_TABLE: "operator STRING, postal_code STRING, avg_signal_strength DOUBLE, avg_precision DOUBLE",
     STATUS_TABLE: "postal_code STRING, status STRING, status_count BIGINT",
-    "measurements": (
+    MEASUREMENT_TABLE: (
         "timestamp STRING, operator STRING, network STRING, provider STRING, activity STRING, "
-        "postal_code STRING, signal_strength FLOAT, precision FLOAT, status STRING"
+        "postal_code STRING, signal_strength FLOAT, precision FLOAT, status STRING, batch_id BIGINT"
     ),
 }
 
@@ -38,13 +46,21 @@ def sql_name(folder: str) -> str:
     return folder.replace("-", "_")
 
 
-def register_table(spark: SparkSession, lake_root: str, folder: str, database: str = None) -> str:
-    """Create (if absent) a partitioned external table over ``<lake_root>/<folder>``."""
-    name = sql_name(folder) if database is None else f"{database}.{sql_name(folder)}"
+def register_table(spark: SparkSession, lake_root: str, folder: str) -> str:
+    """Create (if absent) a partitioned external table over ``<lake_root>/<folder>``.
+
+    Folder values are declared as text, so '03' stays '03' instead of being
+    inferred as the integer 3; batch tables add a bigint ``batch_id`` level.
+    """
+    name = sql_name(folder)
     location = join_path(lake_root, folder)
+    if folder == MEASUREMENT_TABLE:
+        columns, parts = f"{TABLE_DDL[folder]}, {HOUR_COLUMNS_DDL}", "year, month, day, hour"
+    else:
+        columns, parts = f"{TABLE_DDL[folder]}, {FOLDER_COLUMNS_DDL}", "year, month, day, hour, batch_id"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL[folder]}, {FOLDER_COLUMNS_DDL}) "
-        f"USING parquet PARTITIONED BY (year, month, day, hour, batch_id) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({parts}) "
+        f"LOCATION '{location}'"
     )
     refresh_table(spark, name)
     return name
@@ -56,39 +72,42 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def measurement_batches(clean: DataFrame) -> DataFrame:
-    """Clean rows as lake rows: signal exposed as signal_strength, batch of arrival."""
+def write_measurements(clean: DataFrame, lake_root: str) -> None:
+    """Land clean rows in hour folders of their batch, signal exposed as signal_strength."""
     start = floor_seconds("arrival_ts", BATCH_SECONDS)
-    return clean.select(
+    rows = clean.select(
         "timestamp", "operator", "network", "provider", "activity", "postal_code",
         F.col("signal").alias("signal_strength"), "precision", "status",
         F.floor(F.unix_seconds(start) / BATCH_SECONDS).cast("long").alias("batch_id"),
-        start.alias("batch_clock"),
+        *[v.alias(k) for k, v in time_folder_values(start).items()],
+    )
+    (
+        rows.repartitionByRange("year", "month", "day", "hour", "batch_id").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day", "hour")
+        .parquet(join_path(lake_root, MEASUREMENT_TABLE))
     )
 
 
-def sql_avg_signal(spark: SparkSession, clean: DataFrame, lake_root: str, split_at=None) -> DataFrame:
-    """Land clean measurements, register the lake tables and run the documented SQL.
-
-    With ``split_at`` (a timestamp literal text), batches before it are
-    written before registration and the rest after, followed by a partition
-    refresh, which shows that new hour folders become visible.
-    """
-    batches = measurement_batches(clean)
-    root = join_path(lake_root, "measurements")
-    if split_at is not None:
-        cut = F.to_timestamp(F.lit(split_at))
-        write_batches(batches.filter(F.col("batch_clock") < cut), root)
-    else:
-        write_batches(batches, root)
-    name = register_table(spark, lake_root, "measurements")
-    if split_at is not None:
-        write_batches(batches.filter(F.col("batch_clock") >= cut), root)
-        refresh_table(spark, name)
-    return spark.sql(AVG_SIGNAL_SQL.format(table=name))
+def write_kpi_backfill(records: DataFrame, lake_root: str) -> None:
+    """Per-batch KPI tables computed in batch from stored records (clock = batch start)."""
+    kpi, status, _ = interval_outputs(fine_aggregate(fine_rows(records)))
+    write_batches(kpi.withColumnRenamed("batch_start", "batch_clock"), join_path(lake_root, KPI_TABLE))
+    write_batches(status.withColumnRenamed("batch_start", "batch_clock"), join_path(lake_root, STATUS_TABLE))
 
 
 def run_sql_avg_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the lake in two steps around registration, refresh, and answer the documented SQL."""
     lake_root = new_run_dir(spark, "sql-lake")
-    spark.sql("DROP TABLE IF EXISTS measurements")
-    return sql_avg_signal(spark, clean_stream(spark, data_dir), lake_root, split_at="2026-03-06 00:00:00")
+    records = read_stream_records(spark, data_dir)
+    cut = F.to_timestamp(F.lit("2026-03-06 00:00:00 +0000"), "yyyy-MM-dd HH:mm:ss Z")
+    before, after = records.filter(F.col("arrival_ts") < cut), records.filter(F.col("arrival_ts") >= cut)
+    for folder in (KPI_TABLE, STATUS_TABLE, MEASUREMENT_TABLE):
+        spark.sql(f"DROP TABLE IF EXISTS {sql_name(folder)}")
+    write_kpi_backfill(before, lake_root)
+    write_measurements(clean_measurements(decode_records(before)), lake_root)
+    names = [register_table(spark, lake_root, f) for f in (KPI_TABLE, STATUS_TABLE, MEASUREMENT_TABLE)]
+    write_kpi_backfill(after, lake_root)
+    write_measurements(clean_measurements(decode_records(after)), lake_root)
+    for name in names:
+        refresh_table(spark, name)
+    return spark.sql(AVG_SIGNAL_SQL.format(table=sql_name(MEASUREMENT_TABLE)))

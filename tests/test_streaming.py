@@ -167,3 +167,13 @@ def test_current_upsert_keeps_latest_batch(spark, data_root, clean):
                  "updated_at": v[0][0], "batches": v[1]} for k, v in latest.items()]
     df = runs.run_stream_kpi_current_upsert(spark, f"{data_root}/{FOLDER}")
     assert_same_rows(spark_rows(df), expected, df.columns)
+
+
+def test_sql_average_signal_sees_folders_written_after_registration(spark, data_root, clean):
+    from cellscope.plans.catalog import run_sql_avg_signal
+    df = run_sql_avg_signal(spark, f"{data_root}/{FOLDER}")
+    expected = [{"operator": op, "avg_signal_strength": mean([r["signal"] for r in g])}
+                for op, g in group(clean, lambda r: r["operator"]).items()]
+    assert_same_rows(spark_rows(df), expected, df.columns)
+    parts = spark.sql("SHOW PARTITIONS kpi_operator").count()
+    assert parts > 0
