@@ -18,17 +18,25 @@ from cellscope.session import ensure_checkpoint_dir
 
 
 def _round_stats(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Count, mean and sample std of each operator's kept values, in one pass.
+
+    Values are shifted by the midpoint of the operator's current range before
+    summing, which keeps the sum of squares small enough for an accurate
+    variance without a second pass.
+    """
     kept = values.join(bounds.select("operator", "lo", "hi"), "operator").filter(
         (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
+    ).withColumn("d", F.col("v") - (F.col("lo") + F.col("hi")) / 2)
+    stats = kept.groupBy("operator", "lo", "hi").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("d")).alias("s1"),
+        F.sum(F.col("c") * F.col("d") * F.col("d")).alias("s2"),
     )
-    first = kept.groupBy("operator").agg(
-        F.sum("c").alias("n"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean")
-    )
-    second = kept.join(first, "operator").groupBy("operator", "n", "mean").agg(
-        F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2).alias("m2")
-    )
-    return kept, second.withColumn(
-        "std", F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1)))
+    n = F.col("n").cast("double")
+    return kept, stats.select(
+        "operator", "n",
+        ((F.col("lo") + F.col("hi")) / 2 + F.col("s1") / n).alias("mean"),
+        F.when(F.col("n") >= 2, F.sqrt(F.greatest(F.col("s2") - F.col("s1") * F.col("s1") / n, F.lit(0.0))
+                                         / (n - 1))).alias("std"),
     )
 
 
