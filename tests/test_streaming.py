@@ -177,3 +177,22 @@ def test_sql_average_signal_sees_folders_written_after_registration(spark, data_
     assert_same_rows(spark_rows(df), expected, df.columns)
     parts = spark.sql("SHOW PARTITIONS kpi_operator").count()
     assert parts > 0
+
+
+def test_batch_without_operator_field_writes_no_kpi_files(spark, scratch):
+    from cellscope.sources.lake import list_parquet_files
+    from cellscope.sources.stream import file_stream
+    from cellscope.streaming.kpi_job import KpiStreamJob, run_bounded
+    # Made-up records whose payloads name the field 'Operator', not 'operator'.
+    ts = dt.datetime(2026, 3, 2, 10, 0, 5)
+    rows = [(i, "shard-0", "x", ts + dt.timedelta(seconds=i),
+             b'{"Operator":"x","postal_code":"04410","signal":-80.0,"precision":5.0,"status":"0"}')
+            for i in range(3)]
+    src = f"{scratch}/records"
+    spark.createDataFrame(rows, "seq_no long, shard_id string, partition_key string, arrival_ts timestamp, data binary") \
+        .write.parquet(src)
+    job = KpiStreamJob(spark, f"{scratch}/lake", f"{scratch}/ck", f"{scratch}/audit")
+    run_bounded(job, file_stream(spark, src))
+    assert list_parquet_files(spark, f"{scratch}/lake").count() == 0
+    metrics = job.read_metrics().collect()
+    assert sum(r.rows for r in metrics) == 3 and all(r.clean_rows == 0 for r in metrics)
