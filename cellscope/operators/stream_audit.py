@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.codec import DECODE_OPTIONS
-from cellscope.functions.timeparts import floor_seconds, parse_event_time, seconds_between, utc_hour
+from cellscope.functions.timeparts import parse_event_time, seconds_between, utc_hour
 from cellscope.operators.quantiles import group_stats, interpolated, positions_at
 from cellscope.sources.stream import decode_records
 from cellscope.sources.tables import read_stream_records
@@ -88,11 +88,6 @@ def drop_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataF
     return joined.filter(~resend).select("seq_no", "shard_id", "partition_key", "arrival_ts", "data")
 
 
-def batch_interval(ts, seconds: int = 30):
-    """Start of the epoch-aligned micro-batch interval holding ``ts``."""
-    return floor_seconds(ts, seconds)
-
-
 # ---------------------------------------------------------------- jobs over a data folder
 
 def run_stream_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
