@@ -92,6 +92,26 @@ def hourly_operator_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
+# Signal-strength bands in dBm, from the strongest: excellent at -70 or above, good
+# down to -85, fair down to -100, poor below -100.
+SIGNAL_BANDS = [("excellent", -70.0), ("good", -85.0), ("fair", -100.0)]
+
+
+def signal_quality_bands(clean: DataFrame) -> DataFrame:
+    """Clean measurements per operator and signal band, with the band's share.
+
+    Infinite signals fall in the band their sign points to; the share is of
+    the operator's clean rows.
+    """
+    sig = F.col("signal").cast("double")
+    band = F.when(sig >= F.lit(SIGNAL_BANDS[0][1]), F.lit(SIGNAL_BANDS[0][0]))
+    for name, floor in SIGNAL_BANDS[1:]:
+        band = band.when(sig >= F.lit(floor), F.lit(name))
+    band = band.otherwise(F.lit("poor"))
+    counts = clean.groupBy("operator", band.alias("band")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("operator")))
+
+
 # ---------------------------------------------------------------- notebook KPIs
 
 def avg_signal_by_operator(logs: DataFrame) -> DataFrame:
@@ -167,6 +187,10 @@ def run_canonical_operator_kpis(spark: SparkSession, data_dir: str) -> DataFrame
     return canonical_operator_kpis(clean_stream(spark, data_dir))
 
 
+def run_signal_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signal_quality_bands(clean_stream(spark, data_dir))
+
+
 def run_hourly_operator_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_operator_kpis(clean_stream(spark, data_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.codec import encode_measurement
 from cellscope.functions.numbers import is_bad_number, number_rule_sql, parse_number
 from cellscope.functions.text import has_non_blank
+from cellscope.session import new_run_dir
 from cellscope.sources.stream import decode_records
 from cellscope.sources.tables import RAW_LOGS_SQL, read_raw_logs
 
@@ -91,8 +92,18 @@ def publish_decode_roundtrip(logs: DataFrame) -> DataFrame:
     return decode_records(publish_records(logs), keep=("log_id",))
 
 
+def publish_job(spark: SparkSession, logs: DataFrame, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Send the records to a folder in ``fmt`` and report every skipped row beside them.
+
+    Returns the sent records read back from the folder.
+    """
+    send_records(publish_records(logs), fmt, path=f"{out_root}/records", mode="overwrite")
+    publish_rejects(logs).write.mode("overwrite").parquet(f"{out_root}/rejects")
+    return spark.read.format(fmt).load(f"{out_root}/records")
+
+
 def run_publish_logs_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_records(read_raw_logs(spark, data_dir))
+    return publish_job(spark, read_raw_logs(spark, data_dir), new_run_dir(spark, "publish"))
 
 
 def run_publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,18 @@ def test_iterative_outlier_trim(spark, data_root, folder):
                          "mean": m, "std": s})
     df = run_iterative_outlier_trim(spark, data_dir)
     assert_same_rows(spark_rows(df), expected, df.columns, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_signal_quality_bands(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = clean_rows(data_dir)
+
+    def band(s):
+        return "excellent" if s >= -70 else "good" if s >= -85 else "fair" if s >= -100 else "poor"
+
+    totals = {k: len(g) for k, g in group(rows, lambda r: r["operator"]).items()}
+    expected = [{"operator": k[0], "band": k[1], "rows": len(g), "share": len(g) / totals[k[0]]}
+                for k, g in group(rows, lambda r: (r["operator"], band(r["signal"]))).items()]
+    df = kpis.run_signal_quality_bands(spark, data_dir)
+    assert_same_rows(spark_rows(df), expected, df.columns)
