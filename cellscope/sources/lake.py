@@ -23,7 +23,7 @@ LISTING_SCHEMA = T.StructType([
 
 
 def write_batches(df: DataFrame, table_root: str, clock_col: str = "batch_clock",
-                  batch_col: str = "batch_id", compression: str = "snappy") -> None:
+                  batch_col: str = "batch_id", compression: str = "snappy", writers: int = None) -> None:
     """Write KPI rows of one or more batches under their clock hour and batch id.
 
     ``clock_col`` holds each batch's clock time (a timestamp) and
@@ -33,7 +33,10 @@ def write_batches(df: DataFrame, table_root: str, clock_col: str = "batch_clock"
     parts = time_folder_values(F.col(clock_col))
     out = df.withColumns(parts).withColumn("batch_id", F.col(batch_col).cast("long"))
     drop = [c for c in {clock_col, batch_col} if c not in LAKE_PARTITIONS]
-    out = out.drop(*drop).repartition(*LAKE_PARTITIONS)
+    # An explicit task count: the rows are few, so adaptive execution would
+    # otherwise coalesce them into one task that opens every folder's file in turn.
+    tasks = writers or 2 * df.sparkSession.sparkContext.defaultParallelism
+    out = out.drop(*drop).repartition(tasks, *LAKE_PARTITIONS)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
