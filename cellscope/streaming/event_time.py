@@ -17,6 +17,7 @@ from cellscope.functions.timeparts import parse_event_time, seconds_between
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
+from cellscope.streaming.ledger import has_state
 
 WINDOW_S = 300
 LATENESS_S = 600
@@ -118,6 +119,8 @@ class EventTimeJob:
 
     def flush_open_windows(self) -> None:
         """Once input has ended, write the windows still open in the state store."""
+        if not has_state(self.spark, self._windows_ck()):
+            return
         state = self.spark.read.format("statestore").load(self._windows_ck())
         value = F.col("value").cast("struct<rows:bigint,s_signal:double,s_precision:double>")
         agg = state.select(

@@ -32,7 +32,7 @@ from cellscope.operators.cleaning import is_clean
 from cellscope.schema import BATCH_SECONDS, KPI_TABLE, STATUS_TABLE
 from cellscope.sources.lake import join_path, write_batches
 from cellscope.sources.stream import decode_records
-from cellscope.streaming.ledger import clocks_for, utc_now
+from cellscope.streaming.ledger import clocks_for, has_state, utc_now
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +186,8 @@ class KpiStreamJob:
     # -------------------------------------------------------------- end of input
     def flush_open_intervals(self) -> None:
         """Write the intervals still open in the state store once input has ended."""
+        if not has_state(self.spark, self.checkpoint_dir):
+            return
         state = self.spark.read.format("statestore").load(self.checkpoint_dir)
         value = F.col("value").cast("struct<n:bigint,s_signal:double,s_precision:double>")
         fine = state.select(

@@ -60,3 +60,11 @@ def clocks_for(spark: SparkSession, ledger_root: str, batch_ids, label: str, clo
         )
         known.update({b: now for b in missing})
     return known
+
+
+def has_state(spark: SparkSession, checkpoint_dir: str) -> bool:
+    """True when a streaming checkpoint holds committed operator state."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint_dir.rstrip("/") + "/state")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)

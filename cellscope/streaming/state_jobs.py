@@ -5,6 +5,7 @@ continues where the last committed batch ended and a replayed batch is
 applied once.
 """
 
+import time
 import uuid
 
 import numpy as np
@@ -158,11 +159,15 @@ class CurrentKpiTable:
     """A keyed table with one row per operator and postal code, merged per batch.
 
     Each merge writes a new snapshot version (copy-on-write) from the previous
-    snapshot and the batch's KPI rows, then moves a pointer file to it.  A row
-    is replaced only by a strictly newer batch, so replaying a batch changes
-    nothing.  The table size is bounded by the number of keys, not by time.
+    snapshot and the batch's KPI rows, then publishes it by creating a new
+    pointer file; readers take the newest pointer, so a reader sees either the
+    old snapshot or the new one.  A row is replaced only by a strictly newer
+    batch, so replaying a batch changes nothing.  The table size is bounded by
+    the number of keys, not by time.
     """
 
+    POINTER = "_pointer-"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -173,30 +178,36 @@ class CurrentKpiTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def _pointer(self):
+    def _pointers(self):
         fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(join_path(self.root, "_current"))
-        if not fs.exists(p):
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+        return sorted(n for n in names if n.startswith(self.POINTER))
+
+    def _version(self):
+        pointers = self._pointers()
+        if not pointers:
             return None
-        stream = fs.open(p)
+        fs, jvm = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(join_path(self.root, pointers[-1])))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
             return reader.readLine()
         finally:
             stream.close()
 
-    def _set_pointer(self, version: str) -> None:
+    def _publish(self, version: str) -> None:
         fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(join_path(self.root, f"_current.{version}.tmp"))
-        out = fs.create(tmp, True)
+        name = f"{self.POINTER}{time.time_ns():020d}"
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(join_path(self.root, name)), False)
         out.write(bytearray(version.encode("utf-8")))
         out.close()
-        dst = jvm.org.apache.hadoop.fs.Path(join_path(self.root, "_current"))
-        fs.delete(dst, False)
-        fs.rename(tmp, dst)
+        self._made.append(name)
 
     def read(self) -> DataFrame:
-        version = self._pointer()
+        version = self._version()
         if version is None:
             return self.spark.createDataFrame([], CURRENT_SCHEMA)
         return self.spark.read.schema(CURRENT_SCHEMA).parquet(join_path(self.root, version))
@@ -204,6 +215,7 @@ class CurrentKpiTable:
     def merge(self, updates: DataFrame, version: str) -> None:
         """Merge per-batch KPI rows (operator, postal_code, averages, batch_start)."""
         keys = ["operator", "postal_code"]
+        old = self._version()
         prev = self.read()
         seen = prev.select(*keys, F.col("updated_at").alias("prev_at"))
         newer = updates.join(seen, keys, "left").filter(
@@ -222,9 +234,14 @@ class CurrentKpiTable:
         )
         target = f"v={version}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").parquet(join_path(self.root, target))
-        old = self._pointer()
-        self._set_pointer(target)
-        if old is not None and old != target and old in self._made:
-            fs, jvm = self._fs()
-            fs.delete(jvm.org.apache.hadoop.fs.Path(join_path(self.root, old)), True)
+        self._publish(target)
         self._made.append(target)
+        # Remove what this object made and no longer needs: older snapshots and pointers.
+        fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path
+        if old is not None and old in self._made:
+            fs.delete(path(join_path(self.root, old)), True)
+            self._made.remove(old)
+        for name in [n for n in self._made if n.startswith(self.POINTER)][:-1]:
+            fs.delete(path(join_path(self.root, name)), False)
+            self._made.remove(name)
