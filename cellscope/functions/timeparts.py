@@ -49,8 +49,8 @@ def utc_date(ts) -> Column:
 
 
 def folder_time(year="year", month="month", day="day", hour="hour") -> Column:
-    """UTC timestamp of an hour folder's (year, month, day, hour) values."""
-    return F.make_timestamp(
+    """UTC timestamp of an hour folder's (year, month, day, hour) values; NULL if invalid."""
+    return F.try_make_timestamp(
         _col(year).cast("int"), _col(month).cast("int"), _col(day).cast("int"),
         _col(hour).cast("int"), F.lit(0), F.lit(0), F.lit("UTC"),
     )
