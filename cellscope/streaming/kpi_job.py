@@ -94,6 +94,11 @@ class KpiStreamJob:
     restart) or ``"skip"`` (the failure is recorded in the audit table and the
     stream goes on).  ``after_kpi_write`` is called between the two table
     writes of a batch, which lets operators test recovery from a crash there.
+    ``lateness`` is how far arrival times may run backwards in the source
+    (zero for a stream delivered in arrival order); an interval is emitted
+    that much later, and a record arriving later still would be dropped by
+    the watermark.  ``current_table``, if given, is merged with each batch's
+    KPI rows after the lake writes.
     """
 
     def __init__(self, spark: SparkSession, lake_root: str, checkpoint_dir: str, audit_root: str,
