@@ -46,13 +46,18 @@ def sql_name(folder: str) -> str:
     return folder.replace("-", "_")
 
 
-def register_table(spark: SparkSession, lake_root: str, folder: str) -> str:
+LAKE_DATABASE = "cellscope_lake"
+
+
+def register_table(spark: SparkSession, lake_root: str, folder: str, database: str = LAKE_DATABASE) -> str:
     """Create (if absent) a partitioned external table over ``<lake_root>/<folder>``.
 
     Folder values are declared as text, so '03' stays '03' instead of being
     inferred as the integer 3; batch tables add a bigint ``batch_id`` level.
+    Tables live in their own database, so they never collide with others.
     """
-    name = sql_name(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    name = f"{database}.{sql_name(folder)}"
     location = join_path(lake_root, folder)
     if folder == MEASUREMENT_TABLE:
         columns, parts = f"{TABLE_DDL[folder]}, {HOUR_COLUMNS_DDL}", "year, month, day, hour"
@@ -101,8 +106,10 @@ def run_sql_avg_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_stream_records(spark, data_dir)
     cut = F.to_timestamp(F.lit("2026-03-06 00:00:00 +0000"), "yyyy-MM-dd HH:mm:ss Z")
     before, after = records.filter(F.col("arrival_ts") < cut), records.filter(F.col("arrival_ts") >= cut)
+    # Registrations of an earlier run point at its folders; external tables
+    # drop without touching any file.
     for folder in (KPI_TABLE, STATUS_TABLE, MEASUREMENT_TABLE):
-        spark.sql(f"DROP TABLE IF EXISTS {sql_name(folder)}")
+        spark.sql(f"DROP TABLE IF EXISTS {LAKE_DATABASE}.{sql_name(folder)}")
     write_kpi_backfill(before, lake_root)
     write_measurements(clean_measurements(decode_records(before)), lake_root)
     names = [register_table(spark, lake_root, f) for f in (KPI_TABLE, STATUS_TABLE, MEASUREMENT_TABLE)]
@@ -110,4 +117,4 @@ def run_sql_avg_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     write_measurements(clean_measurements(decode_records(after)), lake_root)
     for name in names:
         refresh_table(spark, name)
-    return spark.sql(AVG_SIGNAL_SQL.format(table=sql_name(MEASUREMENT_TABLE)))
+    return spark.sql(AVG_SIGNAL_SQL.format(table=f"{LAKE_DATABASE}.{sql_name(MEASUREMENT_TABLE)}"))
