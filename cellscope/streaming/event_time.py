@@ -131,7 +131,13 @@ class EventTimeJob:
         self._write_windows(agg, "end-of-input")
 
     def read_windows(self) -> DataFrame:
-        return self.spark.read.parquet(join_path(self.out_root, "windows")).drop("label")
+        """Final windows.  A window written at an end of input and again after the
+        stream resumed keeps its later, fuller row (the one with more rows)."""
+        df = self.spark.read.parquet(join_path(self.out_root, "windows"))
+        row = F.struct("rows", "avg_signal_strength", "avg_precision")
+        return df.groupBy("window_start", "operator").agg(F.max_by(row, "rows").alias("w")).select(
+            "window_start", "operator", "w.*"
+        )
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(join_path(self.out_root, "late-quarantine"))
