@@ -161,8 +161,9 @@ class CurrentKpiTable:
     Each merge writes a new snapshot version (copy-on-write) from the previous
     snapshot and the batch's KPI rows, then publishes it by creating a new
     pointer file; readers take the newest pointer, so a reader sees either the
-    old snapshot or the new one.  A row is replaced only by a strictly newer
-    batch, so replaying a batch changes nothing.  The table size is bounded by
+    old snapshot or the new one.  A row is replaced by a batch at least as new
+    as its own and counted only for a strictly newer one, so replaying a batch
+    changes nothing.  The table size is bounded by
     the number of keys, not by time.
     """
 
@@ -218,12 +219,15 @@ class CurrentKpiTable:
         old = self._version()
         prev = self.read()
         seen = prev.select(*keys, F.col("updated_at").alias("prev_at"))
+        # The same batch again (a replay, or a batch completed after an end-of-input
+        # write) refreshes its values but is not counted twice.
         newer = updates.join(seen, keys, "left").filter(
-            F.col("prev_at").isNull() | (F.col("batch_start") > F.col("prev_at"))
+            F.col("prev_at").isNull() | (F.col("batch_start") >= F.col("prev_at"))
         )
+        is_new = F.col("prev_at").isNull() | (F.col("batch_start") > F.col("prev_at"))
         latest = newer.groupBy(*keys).agg(
             F.max_by(F.struct("avg_signal_strength", "avg_precision", "batch_start"), "batch_start").alias("r"),
-            F.count_distinct("batch_start").alias("new_batches"),
+            F.count_distinct(F.when(is_new, F.col("batch_start"))).alias("new_batches"),
         )
         merged = prev.join(latest, keys, "full_outer").select(
             *keys,
