@@ -13,6 +13,7 @@ from cellscope.functions.numbers import number_rule_sql, parse_number
 from cellscope.functions.text import canonical_name, has_non_blank
 from cellscope.functions.timeparts import parse_event_time, utc_hour
 from cellscope.operators.cleaning import clean_measurements
+from cellscope.session import ship_package
 from cellscope.sources.stream import decode_records
 from cellscope.sources.tables import (
     RAW_LOGS_SQL, read_raw_logs, read_stream_records, read_table, with_null_token_as_null,
@@ -64,6 +65,7 @@ def canonical_operator_kpis(clean: DataFrame) -> DataFrame:
     # A canonical name is empty exactly when the spelling is all white space;
     # testing that on the JVM first keeps any filter on the Python helper's
     # output from being pushed below the partial aggregate.
+    ship_package(clean.sparkSession)
     partial = clean.filter(has_non_blank("operator")).groupBy("operator", "postal_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(_wide("signal")).alias("s_signal"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.numbers import finite_or_null, is_bad_number, number_rule_sql, parse_number
 from cellscope.functions.text import canonical_name, has_non_blank, is_blank
 from cellscope.schema import LOG_TEXT_COLUMNS, NULL_TOKEN
+from cellscope.session import ship_package
 from cellscope.sources.tables import RAW_LOGS_SQL, read_raw_logs, read_table
 
 PROFILED_COLUMNS = ["network", "operator", "activity"]
@@ -104,6 +105,7 @@ def operator_name_variants(logs: DataFrame) -> DataFrame:
     Rows are first counted per raw spelling; the canonical-name helper then
     runs once per distinct spelling, never per row.
     """
+    ship_package(logs.sparkSession)
     spellings = (
         logs.filter(F.col("operator").isNotNull() & has_non_blank("operator"))
         .groupBy(F.col("operator").alias("spelling"))

@@ -1,6 +1,7 @@
 """Spark session settings and the shared work folder of a run."""
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -61,3 +62,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     path = os.path.join(work_root(spark), "cellscope-runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python inside tasks (the name normaliser, the re-send
+    filter's state function) need ``cellscope`` on the workers' path; the
+    package is zipped once per application and added with ``addPyFile``,
+    which copies it to each executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cellscope-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "cellscope"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cellscope.functions.timeparts import utc_date
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.schema import STREAM_RECORD_SCHEMA
+from cellscope.session import ship_package
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
 
@@ -111,6 +112,7 @@ def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=
     only weighs on its own bucket.  The watermark on the arrival clock prunes
     payloads older than the horizon, which bounds the state.
     """
+    ship_package(records.sparkSession)
     bucketed = records.withColumn("bucket", F.pmod(F.xxhash64("data"), F.lit(buckets)))
     kept = bucketed.withWatermark("arrival_ts", "0 seconds").groupBy("bucket").applyInPandasWithState(
         _resend_filter, KEPT_SCHEMA, RESEND_STATE, "append", GroupStateTimeout.EventTimeTimeout
