@@ -176,7 +176,8 @@ def score_languages(docs: DataFrame, model: LanguageModel, steady_chars: int = 5
     """``docs`` with ``lang_pred``, ``score``, ``entropy`` and ``accepted`` in place of equally named columns.
 
     ``score`` is the language's posterior, with the evidence of at most
-    ``steady_chars`` characters, as neighbouring characters tell much the same.
+    ``steady_chars`` characters, as neighbouring characters tell much the same. Texts
+    shorter than that are too short to be rejected.
     """
     added = ("lang_pred", "score", "entropy", "accepted")
     known = docs.drop(*added)
@@ -195,7 +196,7 @@ def score_languages(docs: DataFrame, model: LanguageModel, steady_chars: int = 5
                 least = cost.min(axis=1)
                 odds = np.exp((least[:, None] - cost) * np.minimum(n, steady_chars)[:, None]).sum(axis=1)
                 out.iloc[at[a:b]] = pd.DataFrame({
-                    "lang_pred": langs[best], "score": 1 / odds, "entropy": least, "accepted": least <= model.limits[best]})
+                    "lang_pred": langs[best], "score": 1 / odds, "entropy": least, "accepted": (least <= model.limits[best]) | (n < steady_chars)})
             yield out
 
     judge = F.pandas_udf(score, "lang_pred string, score double, entropy double, accepted boolean")
@@ -204,7 +205,7 @@ def score_languages(docs: DataFrame, model: LanguageModel, steady_chars: int = 5
     return held.select(*[held[c] for c in known.columns], *[F.col(f"judged__.{c}").alias(c) for c in added])
 
 
-def train_language_model(labelled: DataFrame, most_docs: int = 2000, slack: float = 0.5) -> LanguageModel:
+def train_language_model(labelled: DataFrame, most_docs: int = 2000, slack: float = 1.0) -> LanguageModel:
     """Learn every non-NULL ``lang`` of ``labelled`` (``doc_id, text, lang``).
 
     The model is fitted on a sample of about ``most_docs`` documents a language,
@@ -255,6 +256,20 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "entropy", "accepted")
 
 
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, with the prediction as their ``lang``.
+
+    Rejected are NULL texts, texts without a letter and those that fit no language.
+    If no language can be learned, every text with a letter stays as it is.
+    """
+    model = train_language_model(training_rows(docs).select("doc_id", "text", "lang"))
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    text = F.struct(*docs.columns).alias("row__")
+    scored = score_languages(docs.select(text, "text"), model).where("accepted")
+    return scored.select(*[F.col("lang_pred" if c == "lang" else f"row__.{c}").alias(c) for c in docs.columns])
+
+
 def run_identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every text of the ``documents`` table, learned from three quarters of them."""
     return identify_languages(read_table(spark, data_dir, "documents"))
