@@ -7,10 +7,11 @@ the few substrings that could match them, and only what meets there is compared
 by edit distance, within a band of that width.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import WorkTables
+from cellscope.sources.tables import read_table
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -89,3 +90,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 2
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("dropped_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return joined.select(*docs.columns)
+
+
+def run_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table without lines that occurred before."""
+    return without_repeated_lines(read_table(spark, data_dir, "documents"))
