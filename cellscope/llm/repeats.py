@@ -20,14 +20,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import WorkTables
-from cellscope.llm.text_hashes import KeySieve, PartHasher, text_chunks
+from cellscope.llm.text_hashes import KeySieve, PartHasher, mixed, text_chunks
 from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
 LENGTH = 400
 REACH = 256
 CORE = LENGTH - REACH + 1
-BLOCK = 16
+BLOCK = 32
 
 
 def tied_windows(hasher: PartHasher, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -76,6 +76,14 @@ def _repeated_here(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return n[back] > 1, leads
 
 
+def _runs(text: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join runs of windows that follow each other in the same text."""
+    order = np.argsort(low, kind="stable")
+    text, low, high = text[order], low[order], high[order]
+    new = np.flatnonzero(np.concatenate([[True], (low[1:] > high[:-1] + 1) | (text[1:] != text[:-1])])[:len(low)])
+    return text[new], low[new], high[np.concatenate([new[1:] - 1, [len(low) - 1]])[:len(new)]]
+
+
 def _cores(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = PartHasher()
@@ -91,8 +99,8 @@ def _block_rows(docs: DataFrame, repeated: KeySieve) -> DataFrame:
     """Blocks of windows near repeated cores.
 
     ``common`` names the bytes that all windows of the block share, ``whole`` those
-    that they cover together. ``sure`` blocks were met twice in one stretch; only
-    the one that ``leads`` then needs comparing with others.
+    that they cover together within the text. Of blocks met twice in one stretch only
+    the first is listed, as ``sure``; where they all are is told by rows without names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
@@ -106,20 +114,33 @@ def _block_rows(docs: DataFrame, repeated: KeySieve) -> DataFrame:
                 index, low, high, top = _blocks(places[keep], first[keep], last[keep])
                 text = text[keep][index]
                 common = hasher.parts(top, top - BLOCK + 1 + LENGTH)
-                inside = (top - BLOCK + 1 >= starts[text]) & (top + LENGTH <= starts[text + 1])
-                whole = hasher.parts(np.where(inside, top - BLOCK + 1, low), np.where(inside, top, low) + LENGTH)
-                whole = np.where(inside, whole, np.uint64(0))
-                sure, leads = _repeated_here(np.where(inside, whole, np.arange(len(whole), dtype=np.uint64)))
-                yield pa.record_batch({
-                    "text_id": ids[at + text], "low": low - starts[text], "high": high - starts[text],
-                    "common": common.view(np.int64), "whole": pa.array(whole.view(np.int64), mask=~inside),
-                    "sure": sure & inside, "leads": leads | ~inside})
-
-    return docs.mapInArrow(find, "text_id long, low long, high long, common long, whole long, sure boolean, leads boolean")
+                begin = np.maximum(top - BLOCK + 1, starts[text])
+                end = np.minimum(top + LENGTH, starts[text + 1])
+                cut = (begin - top + BLOCK) * (2 * LENGTH) + end - top
+                whole = mixed(hasher.parts(begin, end) + cut.astype(np.uint64))
+                sure, leads = _repeated_here(whole)
+                yield _with_runs(ids[at + text], text, low, high, starts, sure, leads, common=common, whole=whole)
+
+    return docs.mapInArrow(find, "text_id long, low long, high long, sure boolean, common long, whole long")
+
+
+def _with_runs(ids, text, low, high, starts, sure, leads, **names) -> pa.RecordBatch:
+    """Rows to compare with other stretches, and the runs of those that are sure already."""
+    id_of = dict(zip(text.tolist(), ids.tolist(), strict=True))
+    in_text, first, last = _runs(text[sure], low[sure], high[sure])
+    known = np.fromiter((id_of[t] for t in in_text.tolist()), np.int64, len(in_text))
+    columns = {
+        "text_id": np.concatenate([ids[leads], known]),
+        "low": np.concatenate([(low - starts[text])[leads], first - starts[in_text]]),
+        "high": np.concatenate([(high - starts[text])[leads], last - starts[in_text]]),
+        "sure": np.concatenate([sure[leads], np.ones(len(known), bool)])}
+    for name, values in names.items():
+        columns[name] = pa.concat_arrays([pa.array(values[leads].view(np.int64)), pa.nulls(len(known), pa.int64())])
+    return pa.record_batch(columns)
 
 
 def _single_windows(docs: DataFrame, repeated: KeySieve, open_blocks: KeySieve) -> DataFrame:
-    """Single windows of the blocks that are repeated in part: ``text_id, low, bytes, sure, leads``."""
+    """Single windows of the blocks that are repeated in part, listed like blocks and named by ``bytes``."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((repeated, open_blocks))
 
@@ -138,29 +159,28 @@ def _single_windows(docs: DataFrame, repeated: KeySieve, open_blocks: KeySieve)
                 text = np.repeat(text, n)
                 found = hasher.parts(windows, windows + LENGTH)
                 sure, leads = _repeated_here(found)
-                yield pa.record_batch({"text_id": ids[at + text], "low": windows - starts[text],
-                                       "bytes": found.view(np.int64), "sure": sure, "leads": leads})
+                yield _with_runs(ids[at + text], text, windows, windows, starts, sure, leads, bytes=found)
 
-    return docs.mapInArrow(find, "text_id long, low long, bytes long, sure boolean, leads boolean")
+    return docs.mapInArrow(find, "text_id long, low long, high long, sure boolean, bytes long")
 
 
 def repeated_windows(docs: DataFrame, work: WorkTables) -> DataFrame:
-    """Runs of window starts whose LENGTH bytes also start elsewhere: ``text_id, low, high``."""
+    """Runs of window starts whose LENGTH bytes also start elsewhere: ``text_id, runs`` of ``low, high``."""
     repeated = KeySieve(_cores(docs), "core")
     blocks = work.keep(_block_rows(docs, repeated), "blocks")
     same, near = W.partitionBy("common", "whole"), W.partitionBy("common")
-    judged = blocks.where("leads").repartition("common").withColumn(
-        "found", F.col("sure") | (F.col("whole").isNotNull() & (F.count("*").over(same) > 1)))
+    judged = blocks.where("common is not null").repartition("common").withColumn("found", F.col("sure") | (F.count("*").over(same) > 1))
     judged = judged.withColumns({"n": F.count("*").over(near), "all_found": F.min("found").over(near)}).where("found or n > 1")
     judged = work.keep(judged.select("text_id", "low", "high", "common", "found", "all_found"), "judged")
-    open_blocks = KeySieve(judged.where("not all_found").select("common").distinct(), "common")
+    open_blocks = KeySieve(judged.where("not all_found").select("common"), "common")
     singles = work.keep(_single_windows(docs, repeated, open_blocks), "singles")
-    twice = singles.where("leads").withColumn("found", F.col("sure") | (F.count("*").over(W.partitionBy("bytes")) > 1))
-    runs = [blocks.where("not leads").select("text_id", "low", "high"),
-            judged.where("found").select("text_id", "low", "high"),
-            singles.where("not leads").select("text_id", "low", F.col("low").alias("high")),
-            twice.where("found").select("text_id", "low", F.col("low").alias("high"))]
-    return runs[0].union(runs[1]).union(runs[2]).union(runs[3]).distinct()
+    twice = singles.where("bytes is not null").withColumn("n", F.count("*").over(W.partitionBy("bytes"))).where("n > 1")
+    found = [blocks.where("common is null"), judged.where("found"), singles.where("bytes is null"), twice]
+    found = [rows.select("text_id", F.struct("low", "high").alias("run")) for rows in found]
+    runs = found[0].union(found[1]).union(found[2]).union(found[3]).groupBy("text_id").agg(F.sort_array(F.collect_set("run")).alias("runs"))
+    runs = work.keep(runs, "runs")
+    work.drop("blocks", "judged", "singles")
+    return runs
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -176,7 +196,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     ship_package(spark)
     work = WorkTables(spark, "repeats")
     texts = docs.select(F.xxhash64("text").alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_windows(texts, work).groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("runs"))
+    runs = repeated_windows(texts, work)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
