@@ -113,12 +113,31 @@ def _may_link(left: str, right: str) -> Column:
     return 9 * (F.least(i, j) + F.least(n - i, m - j)) >= 4 * (n + m)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _enough_met(met: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that met under enough of their first shingles to link.
+
+    ``met`` has a row per shingle with the structs ``one`` and ``two``. What a set has
+    past its first shingles is under 80% of it, so the rest must have been met.
+    """
+    swap = F.col("one.id") > F.col("two.id")
+    low, high = F.when(swap, F.col("two")).otherwise(F.col("one")), F.when(swap, F.col("one")).otherwise(F.col("two"))
+    pairs = met.select(low.alias("a"), high.alias("b")).groupBy("a.id", F.col("b.id").alias("other")).agg(
+        F.count("*").alias("met"), F.min("a.n").alias("n"), F.min("b.n").alias("m"))
+    largest = F.greatest("n", "m")
+    return pairs.where(9 * (F.col("met") + F.floor((4 * largest + 4) / 5) - 1) >= 4 * (F.col("n") + F.col("m"))).select(
+        F.col("id").alias("a"), F.col("other").alias("b"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, work: WorkTables, name: str) -> DataFrame:
     """The pairs ``a, b`` of sets whose intersection holds at least 80% of their union."""
-    left, right = sets.toDF("a", "in_a"), sets.toDF("b", "in_b")
-    both = pairs.distinct().join(left, "a").join(right, "b")
+    pairs = work.keep(pairs, f"{name}-pairs")
+    wanted = KeySieve(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    sets = work.keep(_whole_sets(docs, wanted), f"{name}-sets")
+    both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
     shared = F.size(F.array_intersect("in_a", "in_b"))
-    return both.where(9 * shared >= 4 * (F.size("in_a") + F.size("in_b"))).select("a", "b")
+    links = work.keep(both.where(9 * shared >= 4 * (F.size("in_a") + F.size("in_b"))).select("a", "b"), name)
+    work.drop(f"{name}-pairs", f"{name}-sets")
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, common_from: int = 32) -> DataFrame:
@@ -142,13 +161,9 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 32) -> DataFrame:
     entry, order = F.struct("id", "n", "at"), W.partitionBy("shingle").orderBy("n", "id")
     lists = entries.select("shingle", entry.alias("own"), F.lag(entry).over(order).alias("last"), F.lead("id").over(order).alias("next"))
     lists = work.keep(lists.where("last.id <> own.id or next <> own.id"), "lists")
-    sets = work.keep(_whole_sets(docs, KeySieve(lists.select("own.id"), "id")), "sets")
-
-    def pair(left, right):
-        return F.least(left, right).alias("a"), F.greatest(left, right).alias("b")
 
     near = lists.where(F.col("last.id") != F.col("own.id")).where(_may_link("own", "last"))
-    links = work.keep(_linked(near.select(*pair("own.id", "last.id")), sets), "links")
+    links = _linked(_enough_met(near.select(F.col("own").alias("one"), F.col("last").alias("two"))), docs, work, "links")
     groups = connected_components(links, work, "groups")
 
     # Only pairs between different groups can still add something.
@@ -159,7 +174,8 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 32) -> DataFrame:
                            .where("low < high").select("shingle", "own", "group"), "open-lists")
     left, right = open_lists.toDF("shingle", "one", "group_one"), open_lists.toDF("shingle", "two", "group_two")
     across = left.join(right, "shingle").where("group_one < group_two").where(_may_link("one", "two"))
-    more = work.keep(_linked(across.select(*pair("one.id", "two.id")), sets), "more-links")
+    more = _linked(_enough_met(across.select("one", "two")), docs, work, "more-links")
+    work.drop("lists", "open-lists")
     if not more.isEmpty():
         groups = connected_components(links.union(more), work, "all-groups")
 
