@@ -140,7 +140,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, work: WorkTables, name: str) -> D
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, common_from: int = 32) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, common_from: int = 16) -> DataFrame:
     """Group texts that links of 80% common five-word shingles connect: ``doc_id, n_shingles, component_id``.
 
     One row per input row. Words are runs of anything but ASCII white space, A to Z
@@ -158,12 +158,13 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 32) -> DataFrame:
     # The index lists: every shingle's sets by size. Lists of one set can't link anything.
     entries = texts.where("first is not null").select(
         F.col("text_set").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
-    entry, order = F.struct("id", "n", "at"), W.partitionBy("shingle").orderBy("n", "id")
-    lists = entries.select("shingle", entry.alias("own"), F.lag(entry).over(order).alias("last"), F.lead("id").over(order).alias("next"))
-    lists = work.keep(lists.where("last.id <> own.id or next <> own.id"), "lists")
+    entry, order = F.struct("id", "n", "at"), W.partitionBy("shingle").orderBy("id", "n")
+    lists = entries.select("shingle", entry.alias("own"), F.first(entry).over(order).alias("pivot"),
+                           F.lag("id").over(order).alias("last"), F.lead("id").over(order).alias("next"))
+    lists = work.keep(lists.where("last <> own.id or next <> own.id"), "lists")
 
-    near = lists.where(F.col("last.id") != F.col("own.id")).where(_may_link("own", "last"))
-    links = _linked(_enough_met(near.select(F.col("own").alias("one"), F.col("last").alias("two"))), docs, work, "links")
+    near = lists.where("pivot.id <> own.id").where(_may_link("own", "pivot"))
+    links = _linked(_enough_met(near.select(F.col("own").alias("one"), F.col("pivot").alias("two"))), docs, work, "links")
     groups = connected_components(links, work, "groups")
 
     # Only pairs between different groups can still add something.
