@@ -49,7 +49,7 @@ class CachedTokenizer:
     splits look further, are encoded in one piece.
     """
 
-    def __init__(self, path: str, most_kept: int = 1_000_000):
+    def __init__(self, path: str, most_kept: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
@@ -84,7 +84,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenize, end = CachedTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (b[i:i + 500] for b in batches for i in range(0, len(b), 500)):
             out = []
             for row_id, doc_id, text in batch.itertuples(index=False):
                 ids = tokenize(text or "") + end
