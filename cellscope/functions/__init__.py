@@ -1,23 +1 @@
 """Column expressions: the number rule, text tests, payload codecs and time parts."""
-
-from cellscope.functions.codec import decode_measurement, encode_measurement, payload_text
-from cellscope.functions.numbers import (
-    finite_or_null, is_bad_number, is_missing_measure, is_number_text, nan_to_null, parse_number,
-)
-from cellscope.functions.text import (
-    canonical_name, canonical_name_py, has_non_blank, is_blank, null_token_to_null,
-    space_trimmed_length, strip_ws, table_name_from_key,
-)
-from cellscope.functions.timeparts import (
-    floor_seconds, folder_time, interval_number, parse_event_time, seconds_between,
-    time_folder_values, utc_date, utc_hour,
-)
-
-__all__ = [
-    "canonical_name", "canonical_name_py", "decode_measurement", "encode_measurement",
-    "finite_or_null", "floor_seconds", "folder_time", "has_non_blank", "interval_number",
-    "is_bad_number", "is_blank", "is_missing_measure", "is_number_text", "nan_to_null",
-    "null_token_to_null", "parse_event_time", "parse_number", "payload_text",
-    "seconds_between", "space_trimmed_length", "strip_ws", "table_name_from_key",
-    "time_folder_values", "utc_date", "utc_hour",
-]

@@ -87,9 +87,9 @@ def postal_code_damage(logs_raw: DataFrame) -> DataFrame:
     cls = (
         F.when(p.isNull() | (p == F.lit(NULL_TOKEN)), F.lit("missing"))
         .when(~has_non_blank(p), F.lit("blank"))
-        .when(p.rlike(r"^[0-9]{5}$"), F.lit("valid"))
-        .when(p.rlike(r"^[0-9]{1,4}$"), F.lit("lost_zero"))
-        .when(p.rlike(r"^[0-9]{1,5}\.0$"), F.lit("float_text"))
+        .when(p.rlike(r"^[0-9]{5}\z"), F.lit("valid"))
+        .when(p.rlike(r"^[0-9]{1,4}\z"), F.lit("lost_zero"))
+        .when(p.rlike(r"^[0-9]{1,5}\.0\z"), F.lit("float_text"))
         .when(F.lower(p) == F.lit("nan"), F.lit("nan"))
         .otherwise(F.lit("other"))
     )

@@ -40,7 +40,7 @@ def _round_stats(values: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def iterative_outlier_trim(clean: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def iterative_outlier_trim(clean: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """kept, removed, rounds, mean and std per operator after trimming to convergence."""
     ensure_checkpoint_dir(clean.sparkSession)
     sig = finite_or_null(F.col("signal").cast("double"))
@@ -54,7 +54,7 @@ def iterative_outlier_trim(clean: DataFrame, sigmas: float = 3.0, max_rounds: in
         F.lit(0).alias("rounds"),
     ).checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    while True:
         kept, stats = _round_stats(values, bounds)
         near = F.abs(F.col("v") - F.col("mean")) <= F.lit(sigmas) * F.col("std")
         step = kept.join(stats.select("operator", "mean", "std"), "operator").groupBy("operator").agg(

@@ -7,6 +7,8 @@ written with dynamic partition overwrite, so a rerun of the same input
 replaces its partitions and never duplicates rows.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +38,25 @@ def _hour_text(ts):
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH")
 
 
-def ingest_csv(spark: SparkSession, csv_path: str, table_root: str) -> None:
-    """Validate, quarantine and write one export into the measurement table."""
+def ingest_csv(spark: SparkSession, csv_path: str, table_root: str, export: str | None = None) -> None:
+    """Validate, quarantine and write one export into the measurement table.
+
+    ``export`` names the export, by default after its path. Ingesting it again
+    replaces its own rows and leaves those of other exports alone.
+    """
+    export = export or re.sub(r"[^0-9A-Za-z._-]+", "-", csv_path).strip("-")
     logs = read_csv_text(spark, csv_path)
     m = measurements(logs).withColumn("event_hour_utc", _hour_text(F.col("event_hour")))
     (
         # Range partitioning on (hour, log_id) splits a busy hour over several
         # tasks and keeps each task to a few hours, so files stay large and few.
-        m.drop("event_hour").repartitionByRange("event_hour_utc", "log_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("event_hour_utc")
+        m.drop("event_hour").withColumn("export", F.lit(export)).repartitionByRange("event_hour_utc", "log_id").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("export", "event_hour_utc")
         .parquet(join_path(table_root, "measurements"))
     )
     (
-        publish_rejects(logs).coalesce(1).write.mode("overwrite")
+        publish_rejects(logs).withColumn("export", F.lit(export)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("export")
         .parquet(join_path(table_root, "quarantine"))
     )
 
@@ -63,4 +71,5 @@ def read_measurements(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(join_path(table_root, "quarantine"))
+    return spark.read.schema("log_id bigint, reason string, value string, export string").parquet(
+        join_path(table_root, "quarantine")).drop("export")

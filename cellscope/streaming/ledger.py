@@ -55,8 +55,8 @@ def clocks_for(spark: SparkSession, ledger_root: str, batch_ids, label: str, clo
             now = now.replace(tzinfo=dt.timezone.utc)
         entries = [(b, now, _day_of_batch(b, batch_seconds), label) for b in missing]
         (
-            spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day", "label").parquet(ledger_root)
+            spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append")
+            .partitionBy("day", "label").parquet(ledger_root)
         )
         known.update({b: now for b in missing})
     return known
