@@ -65,8 +65,8 @@ def decode_quarantine(records: DataFrame) -> DataFrame:
     )
 
 
-def drop_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataFrame:
-    """Remove re-read rows (same seq_no) and producer re-sends within the horizon.
+def flag_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataFrame:
+    """Records (one per seq_no) with ``resend``: whether a producer sent them again within the horizon.
 
     A record is a re-send when an earlier record (smaller seq_no; arrival
     never decreases with seq_no) with byte-identical data arrived at most
@@ -75,8 +75,7 @@ def drop_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataF
     time instead of landing in one task; the one look-back across a bucket
     edge comes from the previous bucket's last arrival.
     """
-    once = records.dropDuplicates(["seq_no"])
-    bucketed = once.withColumn("bucket", F.floor(F.unix_micros("arrival_ts") / (horizon_s * 1_000_000)).cast("long"))
+    bucketed = records.withColumn("bucket", F.floor(F.unix_micros("arrival_ts") / (horizon_s * 1_000_000)).cast("long"))
     w = Window.partitionBy("data", "bucket").orderBy("seq_no")
     with_prev = bucketed.withColumn("prev_arrival", F.lag("arrival_ts").over(w))
     last_per_bucket = bucketed.groupBy("data", "bucket").agg(F.max("arrival_ts").alias("edge_arrival")).select(
@@ -84,8 +83,14 @@ def drop_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataF
     )
     joined = with_prev.join(last_per_bucket, ["data", "bucket"], "left")
     earlier = F.coalesce("prev_arrival", "edge_arrival")
-    resend = earlier.isNotNull() & (seconds_between("arrival_ts", earlier) <= horizon_s)
-    return joined.filter(~resend).select("seq_no", "shard_id", "partition_key", "arrival_ts", "data")
+    resend = F.coalesce(seconds_between("arrival_ts", earlier) <= horizon_s, F.lit(False))
+    return joined.withColumn("resend", resend).drop("bucket", "prev_arrival", "edge_arrival")
+
+
+def drop_resends(records: DataFrame, horizon_s: int = RESEND_HORIZON_S) -> DataFrame:
+    """Remove re-read rows (same seq_no) and producer re-sends within the horizon."""
+    kept = flag_resends(records.dropDuplicates(["seq_no"]), horizon_s).where("not resend")
+    return kept.select("seq_no", "shard_id", "partition_key", "arrival_ts", "data")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

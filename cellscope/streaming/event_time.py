@@ -2,25 +2,28 @@
 
 Rows arriving more than ten minutes after their measurement time are left
 out explicitly (and land in the quarantine side table), so lateness is a
-property of each row rather than of how the stream was cut.  A window can
-then only change until arrivals pass ``window_end + lateness``.  The stream
-is aggregated on the JVM with a watermark on ``close_ts = window_end +
-lateness``; a watermark delay of ``window + lateness + clock_skew`` keeps the
-watermark behind the arrival clock, so no kept row is ever dropped as late
-and a window is emitted, once, only after no later row can change it.
+property of each row rather than of how the stream was cut.  Each trigger
+stores its partial sums per window, and readers add them up: no row is lost to
+a watermark, whatever order rows arrive in and however far ahead a device's
+clock runs.  A window is closed once the arrival clock has passed its end by
+the allowed lateness.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.timeparts import parse_event_time, seconds_between
+from cellscope.functions.timeparts import floor_seconds, parse_event_time, seconds_between, utc_date
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
-from cellscope.streaming.ledger import has_state
+from cellscope.streaming.batch_table import BatchTable, batch_label
 
 WINDOW_S = 300
 LATENESS_S = 600
+WINDOW_SCHEMA = (
+    "window_start timestamp, operator string, rows bigint, s_signal double, s_precision double, last_arrival timestamp"
+)
+QUARANTINE_SCHEMA = "seq_no bigint, arrival_ts timestamp, event_time timestamp, lateness_s bigint, reason string"
 
 
 def with_event_time(clean: DataFrame) -> DataFrame:
@@ -45,99 +48,58 @@ def on_time(timed: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
     return timed.filter(F.col("event_time").isNotNull() & (F.col("lag_s") <= lateness_s))
 
 
-def window_aggregate(rows: DataFrame, window_s: int = WINDOW_S, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Rows, mean signal and mean precision per event-time window and operator."""
-    w = F.window("event_time", f"{window_s} seconds")
-    keyed = rows.withColumn("window", w).withColumn(
-        "close_ts", F.col("window.end") + F.expr(f"INTERVAL {lateness_s} SECONDS")
-    )
-    return keyed, ["window", "close_ts", "operator"]
-
-
-def _aggregates():
-    return [
+def window_sums(rows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """Count and sums per event-time window and operator, and the latest arrival among them."""
+    return rows.groupBy(floor_seconds("event_time", window_s).alias("window_start"), "operator").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("signal").cast("double")).alias("s_signal"),
         F.sum(F.col("precision").cast("double")).alias("s_precision"),
-    ]
-
-
-def _finish(agg: DataFrame) -> DataFrame:
-    return agg.select(
-        F.col("window.start").alias("window_start"), "operator", "rows",
-        (F.col("s_signal") / F.col("rows")).alias("avg_signal_strength"),
-        (F.col("s_precision") / F.col("rows")).alias("avg_precision"),
+        F.max("arrival_ts").alias("last_arrival"),
     )
 
 
-def event_time_kpis(clean: DataFrame, window_s: int = WINDOW_S, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Bounded form of the windowed KPIs (the same rows and groups as the stream)."""
-    keyed, keys = window_aggregate(on_time(with_event_time(clean), lateness_s), window_s, lateness_s)
-    return _finish(keyed.groupBy(*keys).agg(*_aggregates()))
-
-
 class EventTimeJob:
-    """Streaming job writing final windows (append) and the quarantine side table."""
+    """Streaming job writing partial sums of windows and the quarantine side table."""
 
-    def __init__(self, spark: SparkSession, out_root: str, checkpoint_root: str,
-                 window_s: int = WINDOW_S, lateness_s: int = LATENESS_S, clock_skew_s: int = 300):
-        self.spark = spark
-        self.out_root = out_root
-        self.checkpoint_root = checkpoint_root
+    def __init__(self, spark: SparkSession, out_root: str, checkpoint_dir: str,
+                 window_s: int = WINDOW_S, lateness_s: int = LATENESS_S):
+        self.checkpoint_dir = checkpoint_dir
         self.window_s = window_s
         self.lateness_s = lateness_s
-        self.delay_s = window_s + lateness_s + clock_skew_s
-
-    def _windows_ck(self):
-        return join_path(self.checkpoint_root, "windows")
+        self.windows = BatchTable(spark, join_path(out_root, "windows"), WINDOW_SCHEMA)
+        self.quarantine = BatchTable(spark, join_path(out_root, "late-quarantine"), QUARANTINE_SCHEMA)
 
     def start(self, records: DataFrame, trigger=None):
-        timed = with_event_time(clean_measurements(decode_records(records)))
-        keyed, keys = window_aggregate(on_time(timed, self.lateness_s), self.window_s, self.lateness_s)
-        agg = keyed.withWatermark("close_ts", f"{self.delay_s} seconds").groupBy(*keys).agg(*_aggregates())
-        trigger = trigger or {"processingTime": "30 seconds"}
-        windows = (
-            agg.writeStream.outputMode("append")
-            .option("checkpointLocation", self._windows_ck())
-            .foreachBatch(lambda df, epoch: self._write_windows(df, f"epoch-{epoch}"))
-            .trigger(**trigger).start()
-        )
-        quarantine = (
-            late_quarantine(timed, self.lateness_s).writeStream.format("parquet")
-            .option("path", join_path(self.out_root, "late-quarantine"))
-            .option("checkpointLocation", join_path(self.checkpoint_root, "quarantine"))
-            .trigger(**trigger).start()
+        return (
+            records.writeStream.option("checkpointLocation", self.checkpoint_dir).foreachBatch(self.process_batch)
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start()
         )
-        return windows, quarantine
 
-    def _write_windows(self, agg: DataFrame, label: str) -> None:
-        (
-            _finish(agg).withColumn("label", F.lit(label)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("label")
-            .parquet(join_path(self.out_root, "windows"))
-        )
-
-    def flush_open_windows(self) -> None:
-        """Once input has ended, write the windows still open in the state store."""
-        if not has_state(self.spark, self._windows_ck()):
-            return
-        state = self.spark.read.format("statestore").load(self._windows_ck())
-        value = F.col("value").cast("struct<rows:bigint,s_signal:double,s_precision:double>")
-        agg = state.select(
-            F.col("key.window").alias("window"), F.col("key.operator").alias("operator"),
-            value.getField("rows").alias("rows"), value.getField("s_signal").alias("s_signal"),
-            value.getField("s_precision").alias("s_precision"),
-        )
-        self._write_windows(agg, "end-of-input")
-
-    def read_windows(self) -> DataFrame:
-        """Final windows.  A window written at an end of input and again after the
-        stream resumed keeps its later, fuller row (the one with more rows)."""
-        df = self.spark.read.parquet(join_path(self.out_root, "windows"))
-        row = F.struct("rows", "avg_signal_strength", "avg_precision")
-        return df.groupBy("window_start", "operator").agg(F.max_by(row, "rows").alias("w")).select(
-            "window_start", "operator", "w.*"
+    def process_batch(self, records: DataFrame, epoch_id: int) -> None:
+        timed = with_event_time(clean_measurements(decode_records(records))).select(
+            "seq_no", "arrival_ts", "event_time", "lag_s", "operator", "signal", "precision").persist()
+        try:
+            sums = window_sums(on_time(timed, self.lateness_s), self.window_s)
+            self.windows.write(sums.withColumn("day", utc_date("window_start")), batch_label(epoch_id))
+            late = late_quarantine(timed, self.lateness_s)
+            self.quarantine.write(late.withColumn("day", utc_date("arrival_ts")), batch_label(epoch_id))
+        finally:
+            timed.unpersist()
+
+    def read_windows(self, closed_only: bool = False) -> DataFrame:
+        """Windows of all rows so far, or only those that no later arrival can change."""
+        sums = self.windows.read()
+        merged = sums.groupBy("window_start", "operator").agg(
+            F.sum("rows").alias("rows"), F.sum("s_signal").alias("s_signal"), F.sum("s_precision").alias("s_precision"))
+        if closed_only:
+            now = sums.agg(F.unix_micros(F.max("last_arrival"))).first()[0] or 0
+            open_us = (self.window_s + self.lateness_s) * 1_000_000
+            merged = merged.where(F.unix_micros("window_start") + open_us < now)
+        return merged.select(
+            "window_start", "operator", "rows",
+            (F.col("s_signal") / F.col("rows")).alias("avg_signal_strength"),
+            (F.col("s_precision") / F.col("rows")).alias("avg_precision"),
         )
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(join_path(self.out_root, "late-quarantine"))
+        return self.quarantine.read().drop("day", "label")

@@ -5,19 +5,15 @@ A micro-batch of the job is every record whose arrival time falls in one
 number and ``batch_start`` its start.  The plan:
 
 1. decode payloads with the fixed nine-field schema and flag clean rows;
-2. a watermarked tumbling-window aggregation on ``arrival_ts`` counts and
-   sums per (interval, operator, postal_code, status) on the JVM, combining
-   map-side, and keeps open intervals in the checkpointed state store;
-3. append mode emits an interval once, when the watermark passes its end,
-   however Spark cut the stream into triggers;
-4. ``foreachBatch`` derives both KPI tables and the audit row of every
-   emitted interval and writes them under the hour folder of the batch
-   clock, replacing only that batch's folders.
-
-Replays therefore rewrite identical folders, and a restart resumes from the
-checkpoint.  A bounded run (``availableNow``) ends with intervals still open
-in state; ``flush_open_intervals`` reads them from the state store and
-writes them the same way.
+2. count and sum per (interval, operator, postal_code, status) and store these
+   partial sums under the trigger's label;
+3. derive both KPI tables and the audit row of every interval the trigger
+   touched from all partial sums stored for it, and write them under the hour
+   folder of the batch clock, replacing only that batch's folders.
+
+So it does not matter how Spark cuts the stream into triggers, or in which order
+records arrive: a late record completes its interval.  A retried trigger rewrites
+identical folders, and a restart resumes from the checkpoint.
 """
 
 import datetime as dt
@@ -27,16 +23,21 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.timeparts import interval_number
+from cellscope.functions.timeparts import interval_number, utc_date
 from cellscope.operators.cleaning import is_clean
 from cellscope.schema import BATCH_SECONDS, KPI_TABLE, STATUS_TABLE
 from cellscope.sources.lake import join_path, write_batches
 from cellscope.sources.stream import decode_records
-from cellscope.streaming.ledger import clocks_for, has_state, utc_now
+from cellscope.streaming.batch_table import BatchTable, batch_label
+from cellscope.streaming.ledger import record_clocks, utc_now
 
 log = logging.getLogger(__name__)
 
 FINE_KEYS = ["operator", "postal_code", "status"]
+PARTIAL_SCHEMA = (
+    "batch_id bigint, clean boolean, operator string, postal_code string, status string, "
+    "n bigint, s_signal double, s_precision double"
+)
 
 
 def fine_rows(records: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def fine_rows(records: DataFrame) -> DataFrame:
 
 
 def fine_aggregate(rows: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Count and sums per interval and fine key (works on bounded and streaming rows)."""
-    return rows.groupBy(
-        F.window("arrival_ts", f"{batch_seconds} seconds").alias("window"), "clean", *FINE_KEYS
+    """Count and sums per interval and fine key."""
+    return rows.where("arrival_ts is not null").groupBy(
+        interval_number("arrival_ts", batch_seconds).alias("batch_id"), "clean", *FINE_KEYS
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("signal").alias("s_signal"),
@@ -64,11 +65,8 @@ def fine_aggregate(rows: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataF
 
 
 def interval_outputs(fine: DataFrame, batch_seconds: int = BATCH_SECONDS):
-    """(kpi, status, metrics) frames of emitted intervals, keyed by batch_id."""
-    base = fine.withColumns({
-        "batch_start": F.col("window.start"),
-        "batch_id": interval_number(F.col("window.start"), batch_seconds),
-    })
+    """(kpi, status, metrics) frames of whole intervals, from one or more partial sums of each key."""
+    base = fine.withColumn("batch_start", F.timestamp_seconds(F.col("batch_id") * batch_seconds))
     clean = base.filter(F.col("clean"))
     kpi = clean.groupBy("batch_id", "batch_start", "operator", "postal_code").agg(
         (F.sum("s_signal") / F.sum("n")).alias("avg_signal_strength"),
@@ -94,16 +92,13 @@ class KpiStreamJob:
     restart) or ``"skip"`` (the failure is recorded in the audit table and the
     stream goes on).  ``after_kpi_write`` is called between the two table
     writes of a batch, which lets operators test recovery from a crash there.
-    ``lateness`` is how far arrival times may run backwards in the source
-    (zero for a stream delivered in arrival order); an interval is emitted
-    that much later, and a record arriving later still would be dropped by
-    the watermark.  ``current_table``, if given, is merged with each batch's
+    ``current_table``, if given, is merged with each batch's
     KPI rows after the lake writes.
     """
 
     def __init__(self, spark: SparkSession, lake_root: str, checkpoint_dir: str, audit_root: str,
                  clock=utc_now, on_error: str = "raise", batch_seconds: int = BATCH_SECONDS,
-                 lateness: str = "0 seconds", after_kpi_write=None, current_table=None):
+                 after_kpi_write=None, current_table=None):
         if on_error not in ("raise", "skip"):
             raise ValueError("on_error must be 'raise' or 'skip'")
         self.spark = spark
@@ -111,26 +106,21 @@ class KpiStreamJob:
         self.checkpoint_dir = checkpoint_dir
         self.audit_root = audit_root
         self.ledger_root = join_path(audit_root, "batch-clock")
+        self.partials = BatchTable(spark, join_path(audit_root, "partial-sums"), PARTIAL_SCHEMA)
         self.clock = clock
         self.on_error = on_error
         self.batch_seconds = batch_seconds
-        self.lateness = lateness
         self.after_kpi_write = after_kpi_write
         self.current_table = current_table
 
-    # -------------------------------------------------------------- plan
-    def plan(self, records: DataFrame) -> DataFrame:
-        """The streaming aggregation whose appended output ``foreachBatch`` writes."""
+    # -------------------------------------------------------------- start
+    def start(self, records: DataFrame, trigger=None, query_name=None):
+        """Start the query; ``trigger`` defaults to one batch every 30 seconds."""
         missing = {"arrival_ts", "data"} - set(records.columns)
         if missing:
             raise ValueError(f"record stream lacks columns {sorted(missing)}")
-        rows = fine_rows(records).withWatermark("arrival_ts", self.lateness)
-        return fine_aggregate(rows, self.batch_seconds)
-
-    def start(self, records: DataFrame, trigger=None, query_name=None):
-        """Start the query; ``trigger`` defaults to one batch every 30 seconds."""
         writer = (
-            self.plan(records).writeStream.outputMode("append")
+            records.select("arrival_ts", "data").writeStream
             .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self.process_batch)
         )
@@ -140,47 +130,48 @@ class KpiStreamJob:
         return writer.start()
 
     # -------------------------------------------------------------- batch
-    def process_batch(self, fine: DataFrame, epoch_id: int) -> None:
+    def process_batch(self, records: DataFrame, epoch_id: int) -> None:
         try:
-            self.write_intervals(fine, f"epoch-{epoch_id}")
+            self.write_intervals(records, batch_label(epoch_id))
         except Exception as exc:
             if self.on_error == "raise":
                 raise
             log.error("batch %s failed: %s", epoch_id, exc)
             self._record_failure(epoch_id, exc)
 
-    def write_intervals(self, fine: DataFrame, label: str) -> None:
-        """Write the KPI tables and audit rows of the intervals in ``fine``."""
-        fine = fine.persist()
+    def write_intervals(self, records: DataFrame, label: str) -> None:
+        """Add the records to their intervals and write the KPI tables and audit rows of these."""
+        day = utc_date(F.timestamp_seconds(F.col("batch_id") * self.batch_seconds))
+        self.partials.write(fine_aggregate(fine_rows(records), self.batch_seconds).withColumn("day", day), label)
+        own = self.partials.read().where(F.col("label") == label)
+        first, last = own.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        touched = own.select("batch_id", "day").distinct()
+        fine = self.partials.read(first, last).where(F.col("label") <= label).join(
+            touched.select("batch_id"), "batch_id", "left_semi").persist()
         try:
-            ids = [r.batch_id for r in fine.select(
-                interval_number(F.col("window.start"), self.batch_seconds).alias("batch_id")
-            ).distinct().collect()]
-            if not ids:
-                return
-            clocks = clocks_for(self.spark, self.ledger_root, ids, label, self.clock, self.batch_seconds)
-            clock_df = self.spark.createDataFrame(
-                [(b, c) for b, c in clocks.items()], "batch_id bigint, batch_clock timestamp"
-            )
+            clocks = record_clocks(touched, self.ledger_root, self.clock, first, last)
             kpi, status, metrics = interval_outputs(fine, self.batch_seconds)
-            status = status.join(clock_df, "batch_id").drop("batch_start")
-            write_batches(kpi.join(clock_df, "batch_id").drop("batch_start"), join_path(self.lake_root, KPI_TABLE))
+            write_batches(kpi.join(clocks, "batch_id").drop("batch_start"), join_path(self.lake_root, KPI_TABLE))
             if self.after_kpi_write is not None:
                 self.after_kpi_write(label)
-            write_batches(status, join_path(self.lake_root, STATUS_TABLE))
+            write_batches(status.join(clocks, "batch_id").drop("batch_start"), join_path(self.lake_root, STATUS_TABLE))
             (
-                metrics.withColumn("label", F.lit(label)).coalesce(1).write.mode("overwrite")
+                metrics.withColumn("label", F.lit(label)).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("label")
                 .parquet(join_path(self.audit_root, "batch-metrics"))
             )
             if self.current_table is not None:
-                self.current_table.merge(kpi, label)
+                keys = ["batch_id", "operator", "postal_code"]
+                seen = fine.where("clean").groupBy(*keys).agg((F.min("label") == label).alias("is_new"))
+                self.current_table.merge(kpi.join(seen, keys), label)
         finally:
             fine.unpersist()
 
     def _record_failure(self, epoch_id: int, exc: Exception) -> None:
-        row = [(int(epoch_id), dt.datetime.now(dt.timezone.utc), type(exc).__name__, str(exc)[:4000],
-                traceback.format_exc()[-4000:])]
+        row = [(int(epoch_id), dt.datetime.now(dt.timezone.utc), type(exc).__name__, str(exc),
+                traceback.format_exc())]
         (
             self.spark.createDataFrame(
                 row, "epoch_id bigint, failed_at timestamp, error_type string, message string, trace string"
@@ -188,21 +179,6 @@ class KpiStreamJob:
             .parquet(join_path(self.audit_root, "failed-batches"))
         )
 
-    # -------------------------------------------------------------- end of input
-    def flush_open_intervals(self) -> None:
-        """Write the intervals still open in the state store once input has ended."""
-        if not has_state(self.spark, self.checkpoint_dir):
-            return
-        state = self.spark.read.format("statestore").load(self.checkpoint_dir)
-        value = F.col("value").cast("struct<n:bigint,s_signal:double,s_precision:double>")
-        fine = state.select(
-            F.col("key.window").alias("window"), F.col("key.clean").alias("clean"),
-            *[F.col(f"key.{k}").alias(k) for k in FINE_KEYS],
-            value.getField("n").alias("n"), value.getField("s_signal").alias("s_signal"),
-            value.getField("s_precision").alias("s_precision"),
-        )
-        self.write_intervals(fine, "end-of-input")
-
     # -------------------------------------------------------------- read back
     def read_kpis(self) -> DataFrame:
         return read_kpi_lake(self.spark, self.lake_root, self.batch_seconds)
@@ -211,8 +187,7 @@ class KpiStreamJob:
         return read_status_lake(self.spark, self.lake_root, self.batch_seconds)
 
     def read_metrics(self) -> DataFrame:
-        """One audit row per batch.  A batch written again after more of its rows
-        arrived (input resumed after an end-of-input write) keeps its fullest row."""
+        """One audit row per batch: the fullest, if more of its rows arrived later."""
         df = self.spark.read.parquet(join_path(self.audit_root, "batch-metrics"))
         row = F.struct("rows", "clean_rows", "kpi_rows", "status_rows")
         df = df.groupBy("batch_id").agg(F.max_by(row, "rows").alias("m")).select("batch_id", "m.*")
@@ -249,13 +224,6 @@ def read_status_lake(spark: SparkSession, lake_root: str, batch_seconds: int = B
     )
 
 
-def run_bounded(job: KpiStreamJob, records: DataFrame, timeout_s: int = 3600) -> None:
-    """Process everything the source holds now, then write the intervals left open."""
-    query = job.start(records, trigger={"availableNow": True})
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError("bounded stream run did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
-    job.flush_open_intervals()
+def run_bounded(job: KpiStreamJob, records: DataFrame) -> None:
+    """Process everything the source holds now."""
+    job.start(records, trigger={"availableNow": True}).awaitTermination()

@@ -1,70 +1,42 @@
 """Batch clock ledger: the clock time of each micro-batch, fixed on first write.
 
 Lake folders carry the processing time of a batch.  A retried batch, or one
-written again after a restart, must land in the same folder, so its clock
-time is recorded before any data is written and looked up on every later
-attempt.  The ledger is a small Parquet table partitioned by the batch's UTC
-day, so a lookup lists one day of entries at most.
+written again when more of its records arrive, must land in the same folder,
+so its clock time is recorded before any data is written and looked up on
+every later attempt.  Entries are only ever added; the earliest one counts.
 """
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType(), False),
-    T.StructField("clock", T.TimestampType(), False),
-    T.StructField("day", T.StringType(), False),
-    T.StructField("label", T.StringType(), False),
-])
+from cellscope.streaming.batch_table import path_exists
+
+LEDGER_SCHEMA = "batch_id bigint, clock timestamp, day date"
 
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _day_of_batch(batch_id: int, batch_seconds: int) -> str:
-    return dt.datetime.fromtimestamp(batch_id * batch_seconds, dt.timezone.utc).strftime("%Y-%m-%d")
-
+def _recorded(spark: SparkSession, ledger_root: str, first, last) -> DataFrame:
+    if not path_exists(spark, ledger_root):
+        return spark.createDataFrame([], "batch_id bigint, batch_clock timestamp")
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
+    return entries.where(F.col("day").between(F.lit(first), F.lit(last))).groupBy("batch_id").agg(
+        F.min("clock").alias("batch_clock"))
 
-def clocks_for(spark: SparkSession, ledger_root: str, batch_ids, label: str, clock,
-               batch_seconds: int) -> dict:
-    """Clock time per batch id: recorded ones are reused, new ones get ``clock()``."""
-    batch_ids = sorted(set(int(b) for b in batch_ids))
-    if not batch_ids:
-        return {}
-    days = sorted({_day_of_batch(b, batch_seconds) for b in batch_ids})
-    known = {}
-    try:
-        rows = (
-            spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
-            .filter(F.col("day").isin(days) & F.col("batch_id").isin(batch_ids))
-            .groupBy("batch_id").agg(F.min("clock").alias("clock"))
-            .collect()
-        )
-        known = {r.batch_id: r.clock for r in rows}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    missing = [b for b in batch_ids if b not in known]
-    if missing:
-        now = clock()
-        if now.tzinfo is None:
-            now = now.replace(tzinfo=dt.timezone.utc)
-        entries = [(b, now, _day_of_batch(b, batch_seconds), label) for b in missing]
-        (
-            spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append")
-            .partitionBy("day", "label").parquet(ledger_root)
-        )
-        known.update({b: now for b in missing})
-    return known
 
+def record_clocks(batches: DataFrame, ledger_root: str, clock, first, last) -> DataFrame:
+    """``batch_id, batch_clock`` of the given ``batch_id, day`` rows; unrecorded ones get ``clock()``.
 
-def has_state(spark: SparkSession, checkpoint_dir: str) -> bool:
-    """True when a streaming checkpoint holds committed operator state."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(checkpoint_dir.rstrip("/") + "/state")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    ``first`` and ``last`` are the days that the batches span.
+    """
+    spark = batches.sparkSession
+    now = clock()
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=dt.timezone.utc)
+    new = batches.join(_recorded(spark, ledger_root, first, last), "batch_id", "left_anti")
+    new.select("batch_id", F.lit(now).alias("clock"), "day").write.mode("append").partitionBy("day").parquet(ledger_root)
+    return _recorded(spark, ledger_root, first, last)

@@ -15,21 +15,13 @@ from cellscope.sources.tables import table_path
 from cellscope.streaming.event_time import EventTimeJob
 from cellscope.streaming.kpi_job import KpiStreamJob, run_bounded
 from cellscope.streaming.state_jobs import (
-    CurrentKpiTable, read_raw_archive, read_status_totals, start_dedup, start_raw_archive,
+    CurrentKpiTable, read_deduplicated, read_raw_archive, read_status_totals, start_dedup, start_raw_archive,
     start_status_totals,
 )
 
 BOUNDED = {"availableNow": True}
 
 
-def _await(query, timeout_s: int = 3600) -> None:
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError("bounded stream run did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, "stream_records"))
 
@@ -65,10 +57,7 @@ def run_stream_kpi_current_upsert(spark: SparkSession, data_dir: str) -> DataFra
 def event_time_run(spark: SparkSession, data_dir: str) -> EventTimeJob:
     root = new_run_dir(spark, "event-time")
     job = EventTimeJob(spark, join_path(root, "out"), join_path(root, "checkpoint"))
-    windows, quarantine = job.start(records_stream(spark, data_dir), trigger=BOUNDED)
-    _await(windows)
-    _await(quarantine)
-    job.flush_open_windows()
+    job.start(records_stream(spark, data_dir), trigger=BOUNDED).awaitTermination()
     return job
 
 
@@ -82,20 +71,20 @@ def run_stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "status-totals")
-    _await(start_status_totals(records_stream(spark, data_dir), join_path(root, "out"),
-                               join_path(root, "checkpoint"), trigger=BOUNDED))
+    start_status_totals(records_stream(spark, data_dir), join_path(root, "out"), join_path(root, "checkpoint"),
+                        trigger=BOUNDED).awaitTermination()
     return read_status_totals(spark, join_path(root, "out"))
 
 
 def run_stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "dedup")
     out = join_path(root, "out")
-    _await(start_dedup(records_stream(spark, data_dir), out, join_path(root, "checkpoint"), trigger=BOUNDED))
-    return spark.read.parquet(out)
+    start_dedup(records_stream(spark, data_dir), out, join_path(root, "checkpoint"), trigger=BOUNDED).awaitTermination()
+    return read_deduplicated(spark, out)
 
 
 def run_stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "raw-archive")
     out = join_path(root, "out")
-    _await(start_raw_archive(records_stream(spark, data_dir), out, join_path(root, "checkpoint"), trigger=BOUNDED))
+    start_raw_archive(records_stream(spark, data_dir), out, join_path(root, "checkpoint"), trigger=BOUNDED).awaitTermination()
     return read_raw_archive(spark, out)

@@ -1,28 +1,26 @@
 """Stateful stream jobs: running totals, re-send removal, raw archive, current KPIs.
 
-Each keeps its state in a Structured Streaming checkpoint, so a restart
+Each keeps its progress in a Structured Streaming checkpoint, so a restart
 continues where the last committed batch ended and a replayed batch is
-applied once.
+applied once.  What earlier batches brought is looked up in the stored table,
+so records may arrive late and in any order.
 """
 
 import time
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellscope.functions.timeparts import utc_date
 from cellscope.operators.cleaning import clean_measurements
-from cellscope.schema import STREAM_RECORD_SCHEMA
-from cellscope.session import ship_package
+from cellscope.operators.stream_audit import RESEND_HORIZON_S, flag_resends
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
+from cellscope.streaming.batch_table import BatchTable, batch_label
 
-RESEND_HORIZON_S = 120
+RECORD_COLUMNS = ["seq_no", "shard_id", "partition_key", "arrival_ts", "data"]
+RECORD_DDL = "seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, data binary"
 
 
 # ------------------------------------------------------------------ running totals
@@ -59,94 +57,76 @@ def read_status_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ re-send removal
 
-KEPT_SCHEMA = T.StructType([f for f in STREAM_RECORD_SCHEMA.fields])
-RESEND_STATE = "payloads array<binary>, last_seq array<bigint>, last_arrival_us array<bigint>"
-RESEND_BUCKETS = 256
+def _seen_records(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, f"{RECORD_DDL}, resend boolean", day="arrival_date")
 
 
-def _resend_filter(key, frames, state):
-    """One hash bucket of payloads: drop re-reads and re-sends, remember recent payloads.
+def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None):
+    """Mark re-sends and leave out re-read rows; ``read_deduplicated`` gives what is kept.
 
-    The state holds, for each payload seen in the bucket during the last
-    horizon, its bytes, last seq_no and last arrival; payloads are compared
-    byte for byte, the bucket only spreads the work.
+    A batch is compared with itself and with the stored records that arrived up to
+    120 seconds before or after it, so a look-back never grows with the stream.
+    A record that arrives late is judged against its neighbours like any other;
+    what was stored before it keeps its verdict.
     """
-    horizon_us = RESEND_HORIZON_S * 1_000_000
-    recent = {}
-    if state.exists:
-        payloads, seqs, arrivals = state.get
-        recent = {bytes(p): (q, a) for p, q, a in zip(payloads, seqs, arrivals)}
-    kept = []
-    pdf = pd.concat(list(frames), ignore_index=True) if not state.hasTimedOut else None
-    if pdf is not None and not pdf.empty:
-        pdf = pdf.sort_values("seq_no", kind="stable")
-        arrival_us = pdf["arrival_ts"].astype("datetime64[us]").astype("int64").to_numpy()
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i, (data, seq) in enumerate(zip(pdf["data"], pdf["seq_no"])):
-            data = bytes(data)
-            prev = recent.get(data)
-            if prev is not None and prev[0] == seq:
-                continue
-            keep[i] = prev is None or arrival_us[i] - prev[1] > horizon_us
-            recent[data] = (int(seq), int(arrival_us[i]))
-        kept = pdf[keep]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    recent = {p: v for p, v in recent.items() if v[1] + horizon_us >= watermark_us}
-    if recent:
-        items = list(recent.items())
-        state.update(([p for p, _ in items], [v[0] for _, v in items], [v[1] for _, v in items]))
-        state.setTimeoutTimestamp(min(v[1] for _, v in items) // 1000 + RESEND_HORIZON_S * 1000 + 1)
-    else:
-        state.remove()
-    if len(kept):
-        yield kept[["seq_no", "shard_id", "partition_key", "arrival_ts", "data"]]
-
-
-def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None,
-                buckets: int = RESEND_BUCKETS):
-    """Drop re-read rows and re-sends; a payload is remembered for 120 s after its last arrival.
-
-    Records are grouped into ``buckets`` by a hash of their payload, so a
-    batch costs at most that many Python calls however many payloads it
-    holds, and a payload repeated all over the stream (an empty one, say)
-    only weighs on its own bucket.  The watermark on the arrival clock prunes
-    payloads older than the horizon, which bounds the state.
-    """
-    ship_package(records.sparkSession)
-    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64("data"), F.lit(buckets)))
-    kept = bucketed.withWatermark("arrival_ts", "0 seconds").groupBy("bucket").applyInPandasWithState(
-        _resend_filter, KEPT_SCHEMA, RESEND_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    seen = _seen_records(records.sparkSession, out_path)
+
+    def process(batch, epoch):
+        low, high = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+        if low is None:
+            return
+        first, last = (F.timestamp_micros(F.lit(us)) for us in
+                       (low - RESEND_HORIZON_S * 1_000_000, high + RESEND_HORIZON_S * 1_000_000))
+        near = seen.read(utc_date(first), utc_date(last)).where(
+            F.col("arrival_ts").between(first, last) & (F.col("label") != batch_label(epoch)))
+        new = batch.select(*RECORD_COLUMNS).dropDuplicates(["seq_no"]).join(near.select("seq_no"), "seq_no", "left_anti")
+        both = new.withColumn("is_new", F.lit(True)).unionByName(
+            near.select(*RECORD_COLUMNS, F.lit(False).alias("is_new")))
+        judged = flag_resends(both).where("is_new").select(
+            *RECORD_COLUMNS, "resend", utc_date("arrival_ts").alias("arrival_date"))
+        seen.write(judged, batch_label(epoch))
+
+    return _each_batch(records, process, checkpoint_dir, trigger)
+
+
+def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
+    return _seen_records(spark, out_path).read().where(~F.col("resend")).select(*RECORD_COLUMNS)
+
+
+def _each_batch(records: DataFrame, process, checkpoint_dir: str, trigger):
     return (
-        kept.writeStream.format("parquet").option("path", out_path)
-        .option("checkpointLocation", checkpoint_dir).outputMode("append")
+        records.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
         .trigger(**(trigger or {"processingTime": "30 seconds"})).start()
     )
 
 
 # ------------------------------------------------------------------ raw archive
 
-def start_raw_archive(records: DataFrame, out_path: str, checkpoint_dir: str,
-                      trigger=None, repeat_horizon: str = "10 minutes"):
+def _archive(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, RECORD_DDL, day="arrival_date")
+
+
+def start_raw_archive(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None):
     """Land raw records once per seq_no, partitioned by UTC arrival date.
 
-    Re-reads of one record share its arrival time, so de-duplication state
-    only needs to live for ``repeat_horizon``; the file sink's commit log
-    makes replayed batches exactly-once.
+    Re-reads of one record share its arrival time, so a batch is compared with
+    the stored records of its own arrival dates only.
     """
-    once = records.withWatermark("arrival_ts", repeat_horizon).dropDuplicatesWithinWatermark(["seq_no"])
-    dated = once.withColumn("arrival_date", utc_date("arrival_ts"))
-    return (
-        dated.writeStream.format("parquet").option("path", out_path)
-        .option("checkpointLocation", checkpoint_dir).partitionBy("arrival_date")
-        .trigger(**(trigger or {"processingTime": "30 seconds"})).start()
-    )
+    archive = _archive(records.sparkSession, out_path)
+
+    def process(batch, epoch):
+        dated = batch.select(*RECORD_COLUMNS, utc_date("arrival_ts").alias("arrival_date"))
+        first, last = dated.agg(F.min("arrival_date"), F.max("arrival_date")).first()
+        if first is None:
+            return
+        stored = archive.read(first, last).where(F.col("label") != batch_label(epoch)).select("seq_no")
+        archive.write(dated.dropDuplicates(["seq_no"]).join(stored, "seq_no", "left_anti"), batch_label(epoch))
+
+    return _each_batch(records, process, checkpoint_dir, trigger)
 
 
 def read_raw_archive(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(
-        "seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, data binary, arrival_date date"
-    ).parquet(out_path)
+    return _archive(spark, out_path).read().drop("label")
 
 
 # ------------------------------------------------------------------ current KPI table
@@ -164,9 +144,9 @@ class CurrentKpiTable:
     snapshot and the batch's KPI rows, then publishes it by creating a new
     pointer file; readers take the newest pointer, so a reader sees either the
     old snapshot or the new one.  A row is replaced by a batch at least as new
-    as its own and counted only for a strictly newer one, so replaying a batch
-    changes nothing.  The table size is bounded by
-    the number of keys, not by time.
+    as its own; a batch that was the last to be merged is not merged again, so
+    replaying it changes nothing.  The table size is bounded by the number of
+    keys, not by time.
     """
 
     POINTER = "_pointer-"
@@ -216,26 +196,24 @@ class CurrentKpiTable:
         return self.spark.read.schema(CURRENT_SCHEMA).parquet(join_path(self.root, version))
 
     def merge(self, updates: DataFrame, version: str) -> None:
-        """Merge per-batch KPI rows (operator, postal_code, averages, batch_start)."""
+        """Merge per-batch KPI rows (operator, postal_code, averages, batch_start, is_new).
+
+        ``is_new`` is false where an earlier merge has counted the batch for the pair.
+        """
         keys = ["operator", "postal_code"]
         old = self._version()
-        prev = self.read()
-        seen = prev.select(*keys, F.col("updated_at").alias("prev_at"))
-        # The same batch again (a replay, or a batch completed after an end-of-input
-        # write) refreshes its values but is not counted twice.
-        newer = updates.join(seen, keys, "left").filter(
-            F.col("prev_at").isNull() | (F.col("batch_start") >= F.col("prev_at"))
-        )
-        is_new = F.col("prev_at").isNull() | (F.col("batch_start") > F.col("prev_at"))
-        latest = newer.groupBy(*keys).agg(
+        if old is not None and old.startswith(f"v={version}-"):
+            return
+        latest = updates.groupBy(*keys).agg(
             F.max_by(F.struct("avg_signal_strength", "avg_precision", "batch_start"), "batch_start").alias("r"),
-            F.count_distinct(F.when(is_new, F.col("batch_start"))).alias("new_batches"),
+            F.count_if("is_new").alias("new_batches"),
         )
-        merged = prev.join(latest, keys, "full_outer").select(
+        newer = F.col("r").isNotNull() & (F.col("updated_at").isNull() | (F.col("r.batch_start") >= F.col("updated_at")))
+        merged = self.read().join(latest, keys, "full_outer").select(
             *keys,
-            F.coalesce("r.avg_signal_strength", "avg_signal_strength").alias("avg_signal_strength"),
-            F.coalesce("r.avg_precision", "avg_precision").alias("avg_precision"),
-            F.coalesce("r.batch_start", "updated_at").alias("updated_at"),
+            *[F.when(newer, F.col(f"r.{new}")).otherwise(F.col(name)).alias(name) for name, new in (
+                ("avg_signal_strength", "avg_signal_strength"), ("avg_precision", "avg_precision"),
+                ("updated_at", "batch_start"))],
             (F.coalesce("batches", F.lit(0)) + F.coalesce("new_batches", F.lit(0))).cast("long").alias("batches"),
         )
         target = f"v={version}-{uuid.uuid4().hex[:8]}"
