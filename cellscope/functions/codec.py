@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from cellscope.schema import MEASUREMENT_SCHEMA
 
-# from_json options: bare NaN / Infinity are numbers; malformed text gives NULL fields.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# from_json options: bare NaN / Infinity are numbers, strings take double quotes only.
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+FLOAT_FIELDS = [f.name for f in MEASUREMENT_SCHEMA.fields if f.dataType.typeName() == "float"]
+TEXT_FIELDS = [f.name for f in MEASUREMENT_SCHEMA.fields if f.name not in FLOAT_FIELDS]
+# A number as the value of a text field, and a string as the value of a float field.
+NUMBER_IN_TEXT = (
+    rf'([{{,]\s*"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*)'
+    r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+STRING_IN_FLOAT = rf'([{{,]\s*"(?:{"|".join(FLOAT_FIELDS)})"\s*:\s*)"(?:[^"\\]++|\\.)*+"(?=\s*[,}}])'
 
 
 def _col(c) -> Column:
@@ -18,14 +27,31 @@ def payload_text(data) -> Column:
     return F.make_valid_utf8(_col(data).cast("string"))
 
 
+def json_object(text, fields: str = "") -> Column:
+    """The struct of ``fields`` (DDL) that ``text`` holds; NULL unless the text is exactly one JSON object.
+
+    The JSON reader stops after the first value, so the text is read as the first
+    of two array elements: only if the second one arrives, with the text's length,
+    did the first end where the text does.
+    """
+    text = _col(text)
+    closed = F.concat(F.lit("["), text, F.lit(',{"text_length":'), F.length(text).cast("string"), F.lit("}]"))
+    names = ", ".join(x for x in (fields, "text_length int") if x)
+    parsed = F.from_json(closed, f"array<struct<{names}>>", DECODE_OPTIONS)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField("text_length") == F.length(text))
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
 def decode_measurement(text) -> Column:
     """Struct of the nine measurement fields parsed from JSON text.
 
-    Field names are case-sensitive, extra fields are ignored, a quoted number
-    in a float field gives NULL for that field only, and text that is not one
-    JSON object gives NULL in every field.
+    Field names are case-sensitive, extra fields are ignored, a number in a text
+    field is kept as written, a quoted number in a float field gives NULL for that
+    field only, and text that is not exactly one JSON object gives NULL.
     """
-    return F.from_json(_col(text), MEASUREMENT_SCHEMA, DECODE_OPTIONS)
+    text = F.regexp_replace(_col(text), NUMBER_IN_TEXT, r'$1"$2"')
+    text = F.regexp_replace(text, STRING_IN_FLOAT, r"$1null")
+    return json_object(text, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MEASUREMENT_SCHEMA.fields))
 
 
 def encode_measurement(fields: dict) -> Column:

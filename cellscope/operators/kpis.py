@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.numbers import number_rule_sql, parse_number
 from cellscope.functions.text import canonical_name, has_non_blank
-from cellscope.functions.timeparts import parse_event_time, utc_hour
+from cellscope.functions.timeparts import parse_event_time, utc_date, utc_hour
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.session import ship_package
 from cellscope.sources.stream import decode_records
@@ -82,6 +82,25 @@ def canonical_operator_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
+def operator_signal_trend(clean: DataFrame) -> DataFrame:
+    """Mean signal per canonical operator, postal code and day, and its change from the day before.
+
+    ``change`` is NULL unless the pair has rows on the calendar day before.
+    Names are made canonical on partial rows, as in ``canonical_operator_kpis``.
+    """
+    ship_package(clean.sparkSession)
+    timed = clean.filter(has_non_blank("operator")).withColumn("day", utc_date(parse_event_time("timestamp")))
+    partial = timed.filter(F.col("day").isNotNull()).groupBy("operator", "postal_code", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_wide("signal")).alias("s_signal"))
+    daily = partial.withColumn("canonical", canonical_name(F.col("operator"))).groupBy(
+        "canonical", "postal_code", "day").agg(
+        F.sum("n").alias("rows"), (F.sum("s_signal") / F.sum("n")).alias("avg_signal_strength"))
+    before = Window.partitionBy("canonical", "postal_code").orderBy("day")
+    follows = F.lag("day").over(before) == F.date_sub("day", 1)
+    change = F.when(follows, F.col("avg_signal_strength") - F.lag("avg_signal_strength").over(before))
+    return daily.withColumn("change", change)
+
+
 def hourly_operator_kpis(clean: DataFrame) -> DataFrame:
     """Mean signal and precision per UTC measurement hour and exact operator."""
     timed = clean.withColumn("event_time", parse_event_time("timestamp")).filter(
@@ -189,6 +208,10 @@ def run_canonical_operator_kpis(spark: SparkSession, data_dir: str) -> DataFrame
     return canonical_operator_kpis(clean_stream(spark, data_dir))
 
 
+def run_operator_signal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_signal_trend(clean_stream(spark, data_dir))
+
+
 def run_signal_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_quality_bands(clean_stream(spark, data_dir))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.codec import DECODE_OPTIONS
+from cellscope.functions.codec import json_object
 from cellscope.functions.timeparts import parse_event_time, seconds_between, utc_hour
 from cellscope.operators.quantiles import group_stats, interpolated, positions_at
 from cellscope.sources.stream import decode_records
@@ -35,7 +35,7 @@ def arrival_lag_profile(decoded: DataFrame) -> DataFrame:
         F.max("lag_s").alias("max_lag"),
         (F.count_if(F.col("lag_s") > 600) / F.count(F.lit(1))).alias("late_share"),
     )
-    stats = group_stats(lags, ["arrival_hour"], value="lag_s").cache()
+    stats = group_stats(lags, ["arrival_hour"], value="lag_s")
     positions = positions_at(stats, ["arrival_hour"], [
         ("p50", (F.col("n") - 1) * F.lit(0.5)), ("p95", (F.col("n") - 1) * F.lit(0.95)),
     ])
@@ -48,17 +48,14 @@ def arrival_lag_profile(decoded: DataFrame) -> DataFrame:
 def decode_quarantine(records: DataFrame) -> DataFrame:
     """Records whose payload is not one JSON object, with the reason.
 
-    'empty' for no bytes, 'not_utf8' for invalid UTF-8, 'not_object' when the
-    JSON reader the decoder uses cannot read one object from the text.
+    'empty' for no bytes, 'not_utf8' for invalid UTF-8, 'not_object' for any
+    other text than exactly one JSON object.
     """
     text = F.col("data").cast("string")
-    probe = F.from_json(
-        text, "struct<_corrupt_record:string>", {**DECODE_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
     reason = (
         F.when(F.length("data") == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(probe.isNull() | probe.getField("_corrupt_record").isNotNull(), F.lit("not_object"))
+        .when(json_object(text).isNull(), F.lit("not_object"))
     )
     return records.select("seq_no", "arrival_ts", "partition_key", "data", reason.alias("reason")).filter(
         F.col("reason").isNotNull()

@@ -11,15 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.codec import decode_measurement, payload_text
-from cellscope.schema import STREAM_RECORD_SCHEMA
+from cellscope.schema import MEASUREMENT_SCHEMA, STREAM_RECORD_SCHEMA
 
 
-def broker_stream(spark: SparkSession, fmt: str, options: dict, payload_column: str = "data") -> DataFrame:
-    """Subscribe to a record stream of an installed format; payload renamed to ``data``."""
-    df = spark.readStream.format(fmt).options(**options).load()
-    if payload_column != "data":
-        df = df.withColumnRenamed(payload_column, "data")
-    return df
+KAFKA_COLUMNS = {
+    "seq_no": "offset", "shard_id": "partition", "partition_key": "key", "arrival_ts": "timestamp", "data": "value",
+}
+
+
+def as_records(rows: DataFrame, columns: dict) -> DataFrame:
+    """Broker rows as stream records; ``columns`` maps record columns to the broker's.
+
+    A broker that numbers each partition by itself repeats ``seq_no`` across
+    partitions; jobs that compare sequence numbers need one stream per partition.
+    """
+    return rows.select(*[F.col(columns.get(f.name, f.name)).cast(f.dataType).alias(f.name)
+                         for f in STREAM_RECORD_SCHEMA.fields])
+
+
+def broker_stream(spark: SparkSession, fmt: str, options: dict, columns: dict = KAFKA_COLUMNS) -> DataFrame:
+    """Subscribe to a record stream of an installed format."""
+    return as_records(spark.readStream.format(fmt).options(**options).load(), columns)
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger=None) -> DataFrame:
@@ -39,7 +51,7 @@ def decode_records(records: DataFrame, keep=("seq_no", "arrival_ts", "partition_
     One output row per input row (repeats included); the kept record columns
     come first.  Works on bounded and streaming frames alike.
     """
-    # inline(array(struct)) parses each payload once; selecting the struct's
-    # fields one by one would let the optimizer copy the parse into every field.
-    parsed = decode_measurement(payload_text("data"))
-    return records.select(*keep, F.inline(F.array(parsed)))
+    # Lambda variables and inline(array(struct)) keep each payload's parse in one place;
+    # selecting the struct's fields one by one would copy it into every field.
+    parsed = F.transform(F.array(payload_text("data")), decode_measurement)
+    return records.select(*keep, F.inline(parsed)).select(*keep, *MEASUREMENT_SCHEMA.fieldNames())

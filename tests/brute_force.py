@@ -9,9 +9,6 @@ import pyarrow.parquet as pq
 
 TEXT_FIELDS = ["timestamp", "operator", "network", "provider", "activity", "postal_code", "status"]
 FLOAT_FIELDS = ["signal", "precision"]
-SPECIAL_FLOATS = {"NaN": math.nan, "+NaN": math.nan, "-NaN": math.nan, "Infinity": math.inf,
-                  "+Infinity": math.inf, "Inf": math.inf, "+Inf": math.inf, "-Infinity": -math.inf,
-                  "-Inf": -math.inf}
 
 
 def load(data_dir, table):
@@ -37,11 +34,7 @@ def _text(v):
 
 
 def _float32(v):
-    if isinstance(v, bool) or v is None:
-        return None
-    if isinstance(v, str):
-        return SPECIAL_FLOATS.get(v)
-    if isinstance(v, (int, float)):
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
         return float(np.float32(v))
     return None
 
