@@ -41,6 +41,25 @@ class WorkTables:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def with_hits(df: DataFrame, column: str, wanted: DataFrame, key: str) -> DataFrame:
+    """Add ``hit``: false only where the hash in ``column`` is not among the hashes ``key`` of ``wanted``.
+
+    The hashes are marked in a bitmap of at most 2**18 words of 64 bits, so what is
+    broadcast stays under some ten megabytes. A few other rows pass as well, so an
+    exact join has to follow; it then shuffles little else than what it needs.
+    """
+    def word(x: Column) -> Column:
+        return F.shiftrightunsigned(x, 46)
+
+    def bit(x: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))
+
+    marks = wanted.groupBy(word(F.col(key)).alias("word__")).agg(F.bit_or(bit(F.col(key))).alias("bits__"))
+    met = df.join(F.broadcast(marks), word(F.col(column)) == F.col("word__"), "left")
+    hit = F.coalesce(F.col("bits__").bitwiseAND(bit(F.col(column))) != 0, F.lit(False))
+    return met.withColumn("hit", hit).drop("word__", "bits__")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, UPPER, UPPER.lower())

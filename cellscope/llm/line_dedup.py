@@ -1,48 +1,56 @@
-"""Removing lines that a corpus has had before, even with an edit.
-
-Lines that differ by at most ``edits`` characters share at least one of
-``edits + 1`` segments, at a place that the edits can only have moved a little.
-So each line's segments are indexed with the line's length, other lines look up
-the few substrings that could match them, and only what meets there is compared
-by edit distance, within a band of that width.
+"""Removing lines that a corpus has had before, even with one character edited.
+
+An edit damages one place, so of two segments of a line the other one stays whole.
+Each line is indexed by its length and by what is left without either segment, and
+a longer line looks itself up as if one character were too many. Lines that meet
+there are cut into finer segments and looked up again, so templates that share
+half a line don't all meet each other. What still meets is compared by edit
+distance.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm.common import WorkTables
+from cellscope.llm.common import WorkTables, with_hits
 from cellscope.sources.tables import read_table
 
+FINE_SEGMENTS = 32
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and size of each segment of a line of that length; the last ones are the longer ones."""
-    n = edits + 1
-    size, longer = F.floor(length / n).cast("int"), (length % n).cast("int")
-    return [(size * i + F.greatest(longer - (n - i), F.lit(0)), size + (F.lit(i) >= n - longer).cast("int")) for i in range(n)]
 
+def segment_keys(line: Column, segments: int, surplus: int = 0) -> Column:
+    """For each segment of a line a key of the line's length and of the line without that segment.
 
-def index_keys(line: Column, edits: int) -> Column:
-    """Keys under which a line is found: segment number, line length and segment."""
-    length = F.length(line)
-    return F.array(*[F.xxhash64(F.lit(i), length, F.substr(line, start + 1, size))
-                     for i, (start, size) in enumerate(_segments(length, edits))])
+    With ``surplus`` 1 the keys are those of the lines that one inserted character made this one.
+    """
+    length = F.length(line) - surplus
 
+    def key(i):
+        start, end = (F.floor(length * (i + k) / segments).cast("int") for k in (0, 1))
+        return F.xxhash64(i, length, F.substr(line, F.lit(1), start), F.substr(line, end + surplus + 1, length - end))
 
-def probe_keys(line: Column, edits: int) -> Column:
-    """Keys under which a line finds all lines of its length or up to ``edits`` characters shorter.
+    return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), key)
 
-    Edits before a segment and edits after it both bound how far it can have moved.
-    """
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.length(line) - shorter
-        for i, (start, size) in enumerate(_segments(length, edits)):
-            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), length, F.substr(line, start + move + 1, size)))
-    return F.array(*keys)
+
+def _near_lines(lines: DataFrame, known: DataFrame, work: WorkTables) -> DataFrame:
+    """``line_id`` of the lines that differ by one edit from a line with an earlier first place."""
+    keys = known.select("line_id", F.explode("keys").alias("key"))
+    met = keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b")
+    open_lines = with_hits(keys, "key", met, "key").where("hit").select("line_id")
+    open_lines = work.keep(open_lines.distinct(), "open")
+    texts = with_hits(lines, "line_id", open_lines, "line_id").where("hit").groupBy("line_id").agg(
+        F.min("line").alias("line"), F.min("place").alias("first"))
+    texts = work.keep(texts, "texts")
+
+    listed = texts.select(F.col("line_id").alias("a"), F.explode(segment_keys(F.col("line"), FINE_SEGMENTS)).alias("key"))
+    longer = texts.select(F.col("line_id").alias("b"), F.explode(segment_keys(F.col("line"), FINE_SEGMENTS, 1)).alias("key"))
+    equal = listed.join(listed.withColumnRenamed("a", "b"), "key").where("a < b")
+    pairs = equal.union(listed.join(longer, "key").where("a <> b")).select("a", "b").distinct()
+    one, two = texts.toDF("a", "line_a", "first_a"), texts.toDF("b", "line_b", "first_b")
+    near = pairs.join(one, "a").join(two, "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
+    return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """Lines that an earlier one equals or nearly equals: ``doc_id, text_id, dropped`` (line numbers from 0).
 
     Lines come in order of ``doc_id``, then of place. Lines under ``least_chars``
@@ -50,30 +58,20 @@ def repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> Da
     """
     work = WorkTables(docs.sparkSession, "line-dedup")
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= least_chars).withColumn("line_id", F.xxhash64("line"))
-    place = F.struct("doc_id", "text_id", "place")
+    lines = lines.where(F.length("line") >= least_chars).select(
+        "doc_id", "text_id", F.struct("doc_id", "text_id", "place").alias("place"), "line", F.xxhash64("line").alias("line_id"))
+    keys = F.concat(segment_keys(F.col("line"), 2), segment_keys(F.col("line"), 2, 1))
     known = work.keep(lines.groupBy("line_id").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"),
-        F.min(F.struct(index_keys(F.col("line"), edits).alias("index"), probe_keys(F.col("line"), edits).alias("probe"))).alias("keys")), "lines")
-
-    listed = known.select(F.col("line_id").alias("a"), F.col("first").alias("first_a"), F.explode("keys.index").alias("key"))
-    asked = known.select(F.col("line_id").alias("b"), F.col("first").alias("first_b"), F.explode("keys.probe").alias("key"))
-    met = listed.join(asked, "key").where("a <> b").select(
-        F.when(F.col("first_a") < F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("early"),
-        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("late")).distinct()
-    met = work.keep(met, "met")
-    wanted = met.select(F.explode(F.array("early", "late")).alias("line_id")).distinct()
-    texts = work.keep(lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line")), "texts")
-    near = met.join(texts.toDF("early", "early_line"), "early").join(texts.toDF("late", "late_line"), "late")
-    near = near.where(F.levenshtein("early_line", "late_line", edits) >= 0).select(F.col("late").alias("line_id")).distinct()
+        F.min("place").alias("first"), F.count("*").alias("n"), F.min(keys).alias("keys")), "lines")
 
+    near = _near_lines(lines, known, work)
     repeated = known.join(near.withColumn("near", F.lit(True)), "line_id", "left").where("n > 1 or near")
     found = lines.select("line_id", "doc_id", "text_id", "place").join(repeated.select("line_id", "first", "near"), "line_id")
-    late = found.where(F.col("near").isNotNull() | ~F.col("first").eqNullSafe(place))
-    return late.groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("dropped"))
+    late = found.where(F.col("near").isNotNull() | ~F.col("first").eqNullSafe(F.col("place")))
+    return work.keep(late.groupBy("doc_id", "text_id").agg(F.collect_set("place.place").alias("dropped")), "repeated")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """The documents without lines that an earlier document or line has had.
 
     The first of several equal or nearly equal lines stays. A document of which
@@ -81,15 +79,20 @@ def without_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 2
     with the same ``doc_id`` and text count as one document. ``n_chars``, if there
     is one, follows the new text; other columns stay.
     """
-    lines = repeated_lines(docs, edits, least_chars).select(
+    lines = repeated_lines(docs, least_chars).select(
         F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"), F.col("dropped").alias("dropped_lines"))
-    same = docs["doc_id"].eqNullSafe(lines["in_doc"]) & (F.xxhash64(docs["text"]) == lines["in_text"])
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("dropped_lines"), i)), "\n")
-    joined = docs.join(lines, same, "left").withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
-    joined = joined.where(F.col("dropped_lines").isNull() | F.col("text").rlike(r"\S"))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("dropped_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return joined.select(*docs.columns)
+    # Only texts that may have such lines are shuffled.
+    columns = docs.columns
+    docs = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", F.xxhash64("text")).alias("id"))
+    docs = with_hits(docs, "id", lines.select(F.xxhash64("in_doc", "in_text").alias("id")), "id")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("doc.text") == F.col("in_text"))
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains(F.col("dropped_lines"), i)), "\n")
+    joined = docs.where("hit").join(lines, same, "left").withColumn("kept", F.when(F.col("dropped_lines").isNotNull(), kept))
+    joined = joined.where(F.col("dropped_lines").isNull() | F.col("kept").rlike(r"\S"))
+    joined = joined.withColumn("doc", F.col("doc").withField("text", F.coalesce("kept", "doc.text")))
+    if "n_chars" in columns:
+        joined = joined.withColumn("doc", F.col("doc").withField("n_chars", F.coalesce(F.length("kept").cast("long"), "doc.n_chars")))
+    return docs.where("not hit").select("doc.*").union(joined.select("doc.*"))
 
 
 def run_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

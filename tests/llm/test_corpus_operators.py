@@ -113,8 +113,10 @@ def test_every_single_edit_is_found(spark):
     edited = [line[:i] + line[i + 1:] for i in range(len(line))] + [line[:i] + "#" + line[i:] for i in range(len(line) + 1)]
     edited += [line[:i] + "#" + line[i + 1:] for i in range(len(line))]
     df = spark.createDataFrame([(line, e) for e in edited], "a string, b string")
-    longer, shorter = F.when(F.length("a") >= F.length("b"), F.col("a")).otherwise(F.col("b")), F.when(F.length("a") >= F.length("b"), F.col("b")).otherwise(F.col("a"))
-    assert df.where(~F.arrays_overlap(line_dedup.probe_keys(longer, 1), line_dedup.index_keys(shorter, 1))).count() == 0
+    shorter, longer = (F.when(F.length("a") < F.length("b"), F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
+    for n in (2, line_dedup.FINE_SEGMENTS):
+        asked = F.when(F.length("a") == F.length("b"), line_dedup.segment_keys(longer, n)).otherwise(line_dedup.segment_keys(longer, n, 1))
+        assert df.where(~F.arrays_overlap(asked, line_dedup.segment_keys(shorter, n))).count() == 0
 
 
 def test_personal_data_keeps_fixed_kinds(spark):
