@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellscope.sources.lake import (
     hour_range_read, list_parquet_files, read_lake_table, read_parquet_tolerant, read_table_history, write_batches,
 )
-from cellscope.plans.maintenance import compact_table
+from cellscope.plans.maintenance import compact_table, read_compacted_table
 from compare import assert_same_rows, spark_rows
 
 ROWS = [("a", "04410", -80.0, 5.0, 7, dt.datetime(2024, 3, 5, 7, 0, 0)),
@@ -78,3 +78,34 @@ def test_compaction_swaps_hour_folders(spark, scratch):
                      F.year("batch_clock").alias("year"), F.month("batch_clock").alias("month"),
                      F.dayofmonth("batch_clock").alias("day"), F.hour("batch_clock").alias("hour"))
     assert_same_rows(spark_rows(back), spark_rows(want), back.columns)
+
+
+KPI_DATA = "operator string, postal_code string, avg_signal_strength double, avg_precision double"
+
+
+def test_partly_compacted_table_reads_in_full_and_rewritten_batches_count_once(spark, scratch):
+    more = [("c", "04410", -70.0, 2.0, 9, dt.datetime(2024, 3, 5, 7, 40, 0))]
+    df, root = spark.createDataFrame(ROWS + more, SCHEMA), f"{scratch}/kpi-operator"
+    write_batches(df, root)
+    assert len(compact_table(spark, root, KPI_DATA)) == 1
+    write_batches(df.where("batch_id = 9"), root)
+    back = read_compacted_table(spark, root, KPI_DATA)
+    assert sorted((r.operator, r.batch_id, r.hour) for r in back.collect()) == [("a", 7, 7), ("b", 8, 8), ("c", 9, 7)]
+    assert len(compact_table(spark, root, KPI_DATA)) == 1
+    assert read_compacted_table(spark, root, KPI_DATA).count() == 3
+
+
+def test_hours_still_open_are_not_compacted(spark, scratch):
+    root = f"{scratch}/kpi-operator"
+    write_batches(spark.createDataFrame(ROWS, SCHEMA), root)
+    assert len(compact_table(spark, root, KPI_DATA, min_files=1, before=dt.datetime(2024, 3, 5, 8, 30))) == 1
+
+
+def test_at_most_one_compacted_file_is_below_the_target_size(spark, scratch):
+    rows = spark.range(20_000).selectExpr("uuid() operator", "'04410' postal_code", "rand() avg_signal_strength", "rand() avg_precision",
+                                          "id % 9 batch_id", "timestamp'2024-03-05 07:00:00' batch_clock")
+    root = f"{scratch}/kpi-operator"
+    write_batches(rows, root)
+    compact_table(spark, root, KPI_DATA, target_file_bytes=300_000)
+    sizes = [r.length for r in list_parquet_files(spark, root).collect()]
+    assert len(sizes) > 1 and sum(size < 300_000 for size in sizes) <= 1
