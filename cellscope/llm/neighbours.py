@@ -4,6 +4,8 @@ Vectors are grouped around centroids fitted on a sample. A vector between severa
 centroids stands in the lists of all of them. A search finds the nearest centroids
 by walking a graph that links each to its neighbours, skips lists that are much
 farther than the nearest, and compares the query with every vector of the rest.
+How many lists that takes depends on the vectors and grows with their number, so
+it is measured on some queries whose true neighbours are known.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
 SAMPLE = 20_000
+TRIALS = 200
 
 
 def balanced_centroids(points: np.ndarray, size: int) -> np.ndarray:
@@ -47,8 +50,18 @@ class CentroidGraph:
     def nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` nearest centroids found for each vector and their squared distances, nearest first."""
         count = min(count, len(self.points))
-        kept = np.tile(self.entries, (len(vectors), 1))
         norms = (self.points ** 2).sum(axis=1)
+        if count * self.links.shape[1] >= len(self.points):  # a walk would see about all of them
+            far = norms - 2 * vectors @ self.points.T
+            best = np.argsort(far, axis=1, kind="stable")[:, :count]
+            return best, np.maximum(np.take_along_axis(far, best, 1) + (vectors ** 2).sum(axis=1)[:, None], 0)
+        # The vectors of a walk's candidates are copied, so few queries walk at a time.
+        step = max(1, (1 << 22) // (count * self.links.shape[1] * vectors.shape[1]))
+        parts = [self._walk(vectors[i:i + step], count, norms) for i in range(0, len(vectors), step)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+    def _walk(self, vectors: np.ndarray, count: int, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.tile(self.entries, (len(vectors), 1))
         while True:
             seen = np.zeros((len(vectors), len(self.points)), bool)
             rows = np.arange(len(vectors))[:, None]
@@ -67,11 +80,21 @@ def _matrix(column) -> np.ndarray:
     return np.array(column.to_pylist() if isinstance(column, pa.Array) else list(column), np.float64)
 
 
-def _listed(vectors: DataFrame, graph: CentroidGraph, norm: float, count: int, ratio: float, query: bool) -> DataFrame:
+def _near_enough(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Which lists are at most ``ratio`` times as far as the nearest, from squared distances, nearest first."""
+    return far / ratio ** 2 <= far[:, :1] + 1e-12
+
+
+def _as_queries(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x / np.sqrt((x ** 2).sum(axis=1))[:, None], np.zeros(len(x))])
+
+
+def _listed(vectors: DataFrame, graph: CentroidGraph, norm: float, count: int, ratio: float, query: bool, beam: int = 0) -> DataFrame:
     """Lists of each vector: ``list, key, vector``; those over ``ratio`` times as far as the nearest are left out.
 
     A further coordinate brings all stored vectors to one length, so that the
-    nearest is that with the largest inner product; it is 0 for queries.
+    nearest is that with the largest inner product; it is 0 for queries. The graph
+    is searched for ``beam`` centroids if that is more than ``count``.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
@@ -79,21 +102,71 @@ def _listed(vectors: DataFrame, graph: CentroidGraph, norm: float, count: int, r
         for whole in batches:
             for batch in (whole.slice(i, 512) for i in range(0, whole.num_rows, 512)):
                 x = _matrix(batch.column(1))
-                length = np.sqrt((x ** 2).sum(axis=1))
                 if query:
-                    x = np.column_stack([x / length[:, None], np.zeros(len(x))])
+                    x = _as_queries(x)
                 else:
-                    x = np.column_stack([x / norm, np.sqrt(np.maximum(1 - (length / norm) ** 2, 0))])
-                lists, far = shared.value.nearest(x, count)
-                row, rank = np.nonzero(far <= ratio ** 2 * far[:, :1] + 1e-12)
+                    x = np.column_stack([x / norm, np.sqrt(np.maximum(1 - (x ** 2).sum(axis=1) / norm ** 2, 0))])
+                lists, far = (found[:, :count] for found in shared.value.nearest(x, max(count, beam)))
+                row, rank = np.nonzero(_near_enough(far, ratio))
                 yield pa.record_batch({"list": lists[row, rank], "key": batch.column(0).take(pa.array(row)),
                                        "vector": batch.column(1).take(pa.array(row))})
 
     return vectors.mapInArrow(assign, "list long, key long, vector array<double>")
 
 
+def _true_neighbours(distinct: DataFrame, asked: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The ``k`` best of all vectors for each query but itself, by comparing all: ``query, key``."""
+    shared = distinct.sparkSession.sparkContext.broadcast((asked, queries))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, queries = shared.value
+        keys, scores = np.zeros((len(asked), 0), np.int64), np.zeros((len(asked), 0))
+        for whole in batches:
+            for batch in (whole.slice(i, 4096) for i in range(0, whole.num_rows, 4096)):
+                own = batch.column(0).to_numpy()
+                fresh = np.where(own == asked[:, None], -np.inf, queries @ _matrix(batch.column(1)).T)
+                keys = np.column_stack([keys, np.broadcast_to(own, fresh.shape)])
+                scores = np.column_stack([scores, fresh])
+                best = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+                keys, scores = np.take_along_axis(keys, best, 1), np.take_along_axis(scores, best, 1)
+        yield pa.record_batch({"query": np.repeat(asked, keys.shape[1]), "key": keys.ravel(), "score": scores.ravel()})
+
+    place = F.row_number().over(W.partitionBy("query").orderBy(F.desc("score"), "key"))
+    found = distinct.mapInArrow(compare, "query long, key long, score double").where(F.col("score") > float("-inf"))
+    return found.withColumn("place", place).where(F.col("place") <= k).select("query", "key")
+
+
+def _search_width(distinct: DataFrame, asking: DataFrame, stored: DataFrame, graph: CentroidGraph,
+                  k: int, probes: int, ratio: float, recall: float) -> tuple[int, float]:
+    """``probes`` and ``ratio``, widened until some queries find the share ``recall`` of their true neighbours.
+
+    The share has to be reached by two standard errors. The widest search takes all lists.
+    """
+    trials = asking.orderBy("key").limit(TRIALS).collect()
+    if not trials:
+        return probes, ratio
+    asked, queries = np.array([row["key"] for row in trials]), _matrix([row["vector"] for row in trials])
+    truth = _true_neighbours(distinct, asked, queries, k)
+    homes = stored.join(truth, "key").groupBy("query", "key").agg(F.collect_set("list").alias("lists")).collect()
+    places, x = {key: i for i, key in enumerate(asked.tolist())}, _as_queries(queries)
+    while True:
+        lists, far = graph.nearest(x, probes)
+        searched = [set(own[near].tolist()) for own, near in zip(lists, _near_enough(far, ratio), strict=True)]
+        met, total = np.zeros(len(asked)), np.zeros(len(asked))
+        for row in homes:
+            total[places[row["query"]]] += 1
+            met[places[row["query"]]] += not searched[places[row["query"]]].isdisjoint(row["lists"])
+        shares = met[total > 0] / total[total > 0]
+        if not len(shares) or shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+            return probes, ratio
+        if probes >= len(graph.points):
+            return probes, float("inf")
+        probes, ratio = probes + probes // 2 + 1, 1.25 * ratio
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, list_size: int = 500, most_lists: int = 16_384,
-                       copies: int = 3, copy_ratio: float = 1.05, probes: int = 48, probe_ratio: float = 1.6) -> DataFrame:
+                       copies: int = 3, copy_ratio: float = 1.05, probes: int = 48, probe_ratio: float = 1.6,
+                       recall: float = 0.9) -> DataFrame:
     """The ``k`` rows with the largest inner product with each query row, other than itself.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on them.
@@ -101,7 +174,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, list_size: int
     that are NULL, zero, hold NULL or non-finite components or differ in length
     from most take no part. Rows that repeat a ``vec_id`` and vector count once, and
     an empty table gives an empty result. Centroids are fitted on at most about
-    20,000 vectors; every vector is indexed.
+    20,000 vectors; every vector is indexed. A query searches ``probes`` lists, or as
+    many more as it takes to find the share ``recall`` of the true neighbours.
 
     Equal vectors are searched once, and of each only the ``k + 1`` smallest ids are
     kept, as no others can be among the nearest. Lists are cut into blocks, so a
@@ -129,8 +203,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, list_size: int
     lists = min(most_lists, -(-n // list_size) or 1)
     graph = CentroidGraph(balanced_centroids(points, max(1, -(-len(points) // lists))) if len(points) else np.zeros((1, points.shape[1])))
 
-    stored = work.keep(_listed(distinct, graph, norm, copies, copy_ratio, False), "lists")
+    stored = work.keep(_listed(distinct, graph, norm, copies, copy_ratio, False, beam=probes), "lists")
     asking = rows.where("asks").groupBy("key").agg(F.first("vector").alias("vector"))
+    probes, probe_ratio = _search_width(distinct, asking, stored, graph, k, probes, probe_ratio, recall)
     asked = _listed(asking, graph, norm, probes, probe_ratio, True)
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / (4 * list_size)).cast("int").alias("blocks"))
     stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).drop("blocks")

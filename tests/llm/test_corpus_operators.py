@@ -187,6 +187,17 @@ def test_neighbours_find_what_all_pairs_find(spark):
     assert len(found & want) >= 0.9 * len(want)
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    x = np.random.default_rng(4).normal(size=(4000, 32))
+    x /= np.sqrt((x ** 2).sum(axis=1))[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, list_size=8).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    want = {(q, i) for q in range(0, 4000, 20) for i in np.argsort(-(x @ x[q]))[1:21].tolist()}
+    assert len(got) == len(want)
+    assert len(found & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("apply", [
     mixing.mix_sources, mixing.mixed_documents, jaccard_join.near_duplicate_groups, repeats.remove_repeats,
     line_dedup.without_repeated_lines, personal_data.find_personal_data, language.identify_languages,
