@@ -54,13 +54,15 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """Lines that an earlier one equals or nearly equals: ``doc_id, text_id, dropped`` (line numbers from 0).
 
     Lines come in order of ``doc_id``, then of place. Lines under ``least_chars``
-    characters are left alone. ``text_id`` is a hash of the text.
+    characters go only if they are equal, blank lines never. ``text_id`` is a hash
+    of the text.
     """
     work = WorkTables(docs.sparkSession, "line-dedup")
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= least_chars).select(
+    lines = lines.where(F.col("line").rlike(r"\S")).select(
         "doc_id", "text_id", F.struct("doc_id", "text_id", "place").alias("place"), "line", F.xxhash64("line").alias("line_id"))
     keys = F.concat(segment_keys(F.col("line"), 2), segment_keys(F.col("line"), 2, 1))
+    keys = F.when(F.length("line") >= least_chars, keys)
     known = work.keep(lines.groupBy("line_id").agg(
         F.min("place").alias("first"), F.count("*").alias("n"), F.min(keys).alias("keys")), "lines")
 
@@ -75,7 +77,7 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """The documents without lines that an earlier document or line has had.
 
     The first of several equal or nearly equal lines stays. A document of which
-    nothing is left is dropped; NULL, empty and short texts stay as they are. Rows
+    nothing is left is dropped; NULL, empty and blank texts stay as they are. Rows
     with the same ``doc_id`` and text count as one document. ``n_chars``, if there
     is one, follows the new text; other columns stay.
     """

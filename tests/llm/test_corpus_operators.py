@@ -108,6 +108,12 @@ def test_lines_go_once_they_occurred(spark):
     assert got == {1: line + "\nfirst", 2: "second", 4: None, 5: ""}
 
 
+def test_short_lines_go_if_equal(spark):
+    docs = spark.createDataFrame([(1, "short\n\none"), (2, "short\n\nshorn"), (3, "\n"), (4, "one")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {1: "short\n\none", 2: "\nshorn", 3: "\n"}
+
+
 def test_every_single_edit_is_found(spark):
     line = "0123456789abcdefghijklmnop"
     edited = [line[:i] + line[i + 1:] for i in range(len(line))] + [line[:i] + "#" + line[i:] for i in range(len(line) + 1)]
