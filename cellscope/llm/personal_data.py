@@ -175,6 +175,24 @@ def _score(spans: DataFrame, precision: float) -> Column:
     return reduce(lambda a, b: a + b, [_tree_column(t, names) for t in trees]) >= float(min(passing)) - 1e-9
 
 
+def _apart(spans: DataFrame) -> DataFrame:
+    """``row_id, start, end`` of spans that don't overlap, longer ones first."""
+    # Spans that overlap, directly or through others, form one island.
+    line = W.partitionBy("row_id").orderBy("start", "end", "kind")
+    reach = F.max("end").over(line.rowsBetween(W.unboundedPreceding, -1))
+    spans = spans.withColumn("first", (F.coalesce(reach, F.lit(-1)) <= F.col("start")).cast("int"))
+    spans = spans.withColumn("island", F.sum("first").over(line.rowsBetween(W.unboundedPreceding, 0)))
+    islands = spans.groupBy("row_id", "island").agg(F.sort_array(F.collect_list(F.struct(
+        (F.col("start") - F.col("end")).alias("size"), "start", "end"))).alias("all"))
+
+    def add(kept, span):
+        met = F.exists(kept, lambda k: (k.start < span.end) & (span.start < k.end))
+        return F.when(met, kept).otherwise(F.concat(kept, F.array(span)))
+
+    kept = F.aggregate("all", F.slice("all", 1, 1), add)
+    return islands.select("row_id", F.inline(kept)).select("row_id", "start", "end")
+
+
 def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """Personal data of every row: ``row_id, doc_id, spans`` with ``kind, start, end`` by start, then kind.
 
@@ -187,21 +205,19 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     found = work.keep(find_matches(docs), "found")
     spans = placed_spans(found).withColumn("fixed", F.col("kind").isin(*BASE))
     spans = spans.where(~F.col("fixed") | valid_span(F.col("kind"), F.col("found")))
-    # Spans that overlap, directly or through others, form one island.
-    line = W.partitionBy("row_id").orderBy("start", "end", "kind")
-    reach = F.max("end").over(line.rowsBetween(W.unboundedPreceding, -1))
-    spans = spans.withColumn("first", (F.coalesce(reach, F.lit(-1)) <= F.col("start")).cast("int"))
-    spans = spans.withColumn("island", F.sum("first").over(line.rowsBetween(W.unboundedPreceding, 0)))
-    whole = W.partitionBy("row_id", "island")
-    spans = spans.withColumn("holds_fixed", F.max("fixed").over(whole))
+    line = W.partitionBy("row_id").orderBy("start", "end", "kind").rowsBetween(W.unboundedPreceding, -1)
+    back = W.partitionBy("row_id").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(W.unboundedPreceding, -1)
+    spans = spans.withColumns({"past": F.max(F.when(F.col("fixed"), F.col("end"))).over(line),
+                               "ahead": F.min(F.when(F.col("fixed"), F.col("start"))).over(back)})
+    meets_fixed = F.coalesce(F.col("past") > F.col("start"), F.lit(False)) | F.coalesce(F.col("ahead") < F.col("end"), F.lit(False))
+    spans = spans.withColumn("meets_fixed", meets_fixed).drop("past", "ahead")
     declared = F.concat("before", "found").rlike(DECLARED)
-    spans = work.keep(spans.withColumns(_features() | {"known": F.col("holds_fixed") | declared}).drop("before", "first"), "spans")
-    chosen = spans.withColumn("picked", F.col("fixed") | (~F.col("holds_fixed") & _score(spans, precision)))
-    longest = F.row_number().over(whole.orderBy(F.col("picked").desc(), (F.col("start") - F.col("end")), "start", "kind"))
-    chosen = chosen.withColumn("rank", longest).where("fixed or picked and rank = 1")
-    order = F.when(F.col("fixed"), F.array_position(F.array(*map(F.lit, BASE)), F.col("kind"))).otherwise(len(BASE) + 1)
-    listed = chosen.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct(
-        "start", order.alias("order"), "end", F.when(F.col("fixed"), F.col("kind")).otherwise("other").alias("kind")))).alias("spans"))
+    spans = work.keep(spans.withColumns(_features() | {"known": F.col("meets_fixed") | declared}).drop("before"), "spans")
+    added = _apart(spans.where("not fixed and not meets_fixed").where(_score(spans, precision)))
+    order = F.array_position(F.array(*map(F.lit, BASE)), F.col("kind"))
+    chosen = spans.where("fixed").select("row_id", "start", order.alias("order"), "end", "kind").union(
+        added.select("row_id", "start", F.lit(len(BASE) + 1).cast("long"), "end", F.lit("other")))
+    listed = chosen.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "order", "end", "kind"))).alias("spans"))
     return found.select("row_id", "doc_id").join(listed, "row_id", "left")
 
 

@@ -134,6 +134,16 @@ def test_personal_data_keeps_fixed_kinds(spark):
     assert spans == [("email", "a.b@c.example"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (202) 555-0100")]
 
 
+def test_secrets_beside_fixed_kinds_are_found(spark):
+    # Made-up addresses and secrets.
+    texts = [f"http://10.0.0.{i}/login?user=a&token={sha256(str(i).encode()).hexdigest()[:16]}" for i in range(60)]
+    got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        text = texts[r.doc_id]
+        assert [(s.kind, text[s.start:s.end]) for s in r.spans if s.kind in ("ip", "other")] == [
+            ("ip", f"10.0.0.{r.doc_id}"), ("other", text[text.index("token="):])]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     made = {"aa": ["lorka", "mirel", "tosan", "velu"], "bb": ["xyqu", "wozzi", "jukk", "qaxx"]}
