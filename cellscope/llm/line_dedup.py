@@ -1,11 +1,11 @@
-"""Removing lines that a corpus has had before, even with one character edited.
-
-An edit damages one place, so of two segments of a line the other one stays whole.
-Each line is indexed by its length and by what is left without either segment, and
-a longer line looks itself up as if one character were too many. Lines that meet
-there are cut into finer segments and looked up again, so templates that share
-half a line don't all meet each other. What still meets is compared by edit
-distance.
+"""Removing lines that a corpus has had before, even with a few characters edited.
+
+A line is cut into one segment more than the edits allowed, so one segment stays
+whole. With so many edits before it as there are segments before it, it can only
+have moved a little, and so a line looks up the few substrings that may be another
+line's segment. Only lines that meet somewhere are paired, and pairs are compared
+by edit distance. The edits allowed grow with the root of a line's length, which
+keeps the number of lookups in proportion to the text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,43 +14,82 @@ from pyspark.sql import functions as F
 from cellscope.llm.common import WorkTables, with_hits
 from cellscope.sources.tables import read_table
 
-FINE_SEGMENTS = 32
+COUNTED = "etaonis "
 
 
-def segment_keys(line: Column, segments: int, surplus: int = 0) -> Column:
-    """For each segment of a line a key of the line's length and of the line without that segment.
+def allowed_edits(length: Column, edits: int | None = None) -> Column:
+    """Edits by which a line may differ from one of that length: ``edits``, or half the root of the length."""
+    return F.lit(edits) if edits is not None else F.floor(F.sqrt(length) / 2).cast("int")
 
-    With ``surplus`` 1 the keys are those of the lines that one inserted character made this one.
-    """
-    length = F.length(line) - surplus
 
-    def key(i):
-        start, end = (F.floor(length * (i + k) / segments).cast("int") for k in (0, 1))
-        return F.xxhash64(i, length, F.substr(line, F.lit(1), start), F.substr(line, end + surplus + 1, length - end))
+def _shape(length: Column, edits: int | None) -> Column:
+    """Number of edits and size of the segments for lines of that length; near lengths mostly share them."""
+    most = allowed_edits(length, edits)
+    size = F.greatest(F.floor(length / (most + 1)).cast("int"), F.lit(1))
+    return F.struct(most.alias("edits"), F.when(size < 16, size).otherwise(size - size % 4).alias("size"))
+
+
+def _key(line: Column, shape: Column, i: Column, move) -> Column:
+    """Key of segment ``i``, moved; the first half is placed from the line's start, the rest from its end."""
+    start = F.when(2 * i <= shape.edits, i * shape.size).otherwise(F.length(line) - (shape.edits + 1 - i) * shape.size)
+    return F.xxhash64(shape.edits, shape.size, i, F.substr(line, start + move + 1, shape.size))
+
+
+def index_keys(line: Column, edits: int | None = None) -> Column:
+    """Keys under which a line is found, one for each segment."""
+    own = F.array(_shape(F.length(line), edits))
+    return F.flatten(F.transform(own, lambda shape: F.transform(
+        F.sequence(F.lit(0), shape.edits), lambda i: _key(line, shape, i, F.lit(0)))))
+
+
+def probe_keys(line: Column, edits: int | None = None) -> Column:
+    """Keys under which a line finds those as long or shorter; its own ``index_keys`` are among them."""
+    length = F.length(line)
+    shapes = F.array_distinct(F.transform(
+        F.sequence(F.lit(0), allowed_edits(length, edits)), lambda shorter: _shape(length - shorter, edits)))
+
+    def moved(shape, i):
+        reach = F.least(i, shape.edits - i)
+        return F.transform(F.sequence(-reach, reach), lambda move: _key(line, shape, i, move))
+
+    return F.flatten(F.transform(shapes, lambda shape: F.flatten(F.transform(
+        F.sequence(F.lit(0), shape.edits), lambda i: moved(shape, i)))))
+
 
-    return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), key)
+def _letter_counts(line: Column) -> Column:
+    """Counts of some letters, up to 255, a byte each; an edit changes at most two of them by one."""
+    counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c))), F.lit(255)).cast("long") for c in COUNTED]
+    return sum((F.shiftleft(n, 8 * i) for i, n in enumerate(counts[1:], 1)), counts[0])
 
 
-def _near_lines(lines: DataFrame, known: DataFrame, work: WorkTables) -> DataFrame:
-    """``line_id`` of the lines that differ by one edit from a line with an earlier first place."""
-    keys = known.select("line_id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a <> b")
-    open_lines = with_hits(keys, "key", met, "key").where("hit").select("line_id")
-    open_lines = work.keep(open_lines.distinct(), "open")
+def _near_lines(lines: DataFrame, work: WorkTables, edits: int | None) -> DataFrame:
+    """``line_id`` of the lines that differ by few edits from a line with an earlier first place."""
+    keys = lines.select("line_id", F.explode(probe_keys(F.col("line"), edits)).alias("key"))
+    # Half of an id is enough to tell whether several lines have a key.
+    half = F.shiftright("line_id", 32).cast("int")
+    met = keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a <> b")
+    met = work.keep(met.select("key"), "met")
+    open_lines = work.keep(with_hits(keys, "key", met, "key").where("hit").select("line_id").distinct(), "open")
     texts = with_hits(lines, "line_id", open_lines, "line_id").where("hit").groupBy("line_id").agg(
         F.min("line").alias("line"), F.min("place").alias("first"))
     texts = work.keep(texts, "texts")
 
-    listed = texts.select(F.col("line_id").alias("a"), F.explode(segment_keys(F.col("line"), FINE_SEGMENTS)).alias("key"))
-    longer = texts.select(F.col("line_id").alias("b"), F.explode(segment_keys(F.col("line"), FINE_SEGMENTS, 1)).alias("key"))
-    equal = listed.join(listed.withColumnRenamed("a", "b"), "key").where("a < b")
-    pairs = equal.union(listed.join(longer, "key").where("a <> b")).select("a", "b").distinct()
+    own = F.struct(F.col("line_id").alias("id"), F.length("line").alias("n"), _letter_counts(F.col("line")).alias("letters"))
+    listed = texts.select(own.alias("a"), F.explode(index_keys(F.col("line"), edits)).alias("key"))
+    asked = texts.select(own.alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("key"))
+    most = allowed_edits(F.col("a.n"), edits)
+    apart = sum(F.abs(F.shiftrightunsigned("a.letters", 8 * i).bitwiseAND(255) - F.shiftrightunsigned("b.letters", 8 * i).bitwiseAND(255))
+                for i in range(len(COUNTED)))
+    order = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id")))
+    pairs = listed.join(asked, "key").where(order & (F.col("b.n") - F.col("a.n") <= most) & (apart <= 2 * most))
+    pairs = work.keep(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
     one, two = texts.toDF("a", "line_a", "first_a"), texts.toDF("b", "line_b", "first_b")
-    near = pairs.join(one, "a").join(two, "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
+    distance = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(F.length("line_a"), edits))
+    near = pairs.join(one, "a").join(two, "b").where(distance >= 0)
     return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 20, edits: int | None = None) -> DataFrame:
     """Lines that an earlier one equals or nearly equals: ``doc_id, text_id, dropped`` (line numbers from 0).
 
     Lines come in order of ``doc_id``, then of place. Lines under ``least_chars``
@@ -61,27 +100,26 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).select(
         "doc_id", "text_id", F.struct("doc_id", "text_id", "place").alias("place"), "line", F.xxhash64("line").alias("line_id"))
-    keys = F.concat(segment_keys(F.col("line"), 2), segment_keys(F.col("line"), 2, 1))
-    keys = F.when(F.length("line") >= least_chars, keys)
     known = work.keep(lines.groupBy("line_id").agg(
-        F.min("place").alias("first"), F.count("*").alias("n"), F.min(keys).alias("keys")), "lines")
+        F.min("place").alias("first"), F.count("*").alias("n")), "lines")
 
-    near = _near_lines(lines, known, work)
+    near = _near_lines(lines.where(F.length("line") >= least_chars), work, edits)
     repeated = known.join(near.withColumn("near", F.lit(True)), "line_id", "left").where("n > 1 or near")
     found = lines.select("line_id", "doc_id", "text_id", "place").join(repeated.select("line_id", "first", "near"), "line_id")
     late = found.where(F.col("near").isNotNull() | ~F.col("first").eqNullSafe(F.col("place")))
     return work.keep(late.groupBy("doc_id", "text_id").agg(F.collect_set("place.place").alias("dropped")), "repeated")
 
 
-def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_chars: int = 20, edits: int | None = None) -> DataFrame:
     """The documents without lines that an earlier document or line has had.
 
-    The first of several equal or nearly equal lines stays. A document of which
+    The first of several equal or nearly equal lines stays. Nearly equal lines differ
+    by at most ``edits`` characters, by default more in longer lines. A document of which
     nothing is left is dropped; NULL, empty and blank texts stay as they are. Rows
     with the same ``doc_id`` and text count as one document. ``n_chars``, if there
     is one, follows the new text; other columns stay.
     """
-    lines = repeated_lines(docs, least_chars).select(
+    lines = repeated_lines(docs, least_chars, edits).select(
         F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"), F.col("dropped").alias("dropped_lines"))
     # Only texts that may have such lines are shuffled.
     columns = docs.columns

@@ -118,11 +118,29 @@ def test_every_single_edit_is_found(spark):
     line = "0123456789abcdefghijklmnop"
     edited = [line[:i] + line[i + 1:] for i in range(len(line))] + [line[:i] + "#" + line[i:] for i in range(len(line) + 1)]
     edited += [line[:i] + "#" + line[i + 1:] for i in range(len(line))]
-    df = spark.createDataFrame([(line, e) for e in edited], "a string, b string")
-    shorter, longer = (F.when(F.length("a") < F.length("b"), F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
-    for n in (2, line_dedup.FINE_SEGMENTS):
-        asked = F.when(F.length("a") == F.length("b"), line_dedup.segment_keys(longer, n)).otherwise(line_dedup.segment_keys(longer, n, 1))
-        assert df.where(~F.arrays_overlap(asked, line_dedup.segment_keys(shorter, n))).count() == 0
+    assert missed_pairs(spark, [(line, e) for e in edited], 1) == missed_pairs(spark, [(line, e) for e in edited], None) == 0
+
+
+def missed_pairs(spark, pairs, edits):
+    """How many pairs of lines don't meet under any key."""
+    df = spark.createDataFrame([sorted(p, key=len) for p in pairs], "a string, b string")
+    return df.where(~F.arrays_overlap(line_dedup.probe_keys(F.col("b"), edits), line_dedup.index_keys(F.col("a"), edits))).count()
+
+
+def test_longer_lines_may_have_more_edits(spark):
+    rng, pairs = random.Random(6), []
+    for _ in range(3000):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(30, 400)))
+        other = line
+        for _ in range(int((len(line) - 12) ** 0.5 / 2)):
+            i = rng.randrange(len(other))
+            other = other[:i] + rng.choice(["", "#", "##"]) + other[i + 1:]
+        pairs.append((line, other))
+    assert missed_pairs(spark, pairs, None) == 0
+    line = "the committee met on monday to discuss the new budget for schools and roads in the northern district"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("monday", "friday")), (3, line.upper())], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()} == {1, 3}
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(docs, edits=1).collect()} == {1, 2, 3}
 
 
 def test_personal_data_keeps_fixed_kinds(spark):
