@@ -27,31 +27,42 @@ def payload_text(data) -> Column:
     return F.make_valid_utf8(_col(data).cast("string"))
 
 
-def json_object(text, fields: str = "") -> Column:
-    """The struct of ``fields`` (DDL) that ``text`` holds; NULL unless the text is exactly one JSON object.
+def _json_objects(texts: Column, fields: str = "") -> Column:
+    """Each text's struct of ``fields`` (DDL); NULL for a text that is not exactly one JSON object.
 
-    The JSON reader stops after the first value, so the text is read as the first
-    of two array elements: only if the second one arrives, with the text's length,
-    did the first end where the text does.
+    The JSON reader stops after the first value, so a text is read as the first of
+    two array elements: only if the second one arrives, with the text's length, did
+    the first end where the text does. Spark repeats an expression wherever it is
+    mentioned, but not a lambda's argument, so each step is one ``transform``.
     """
-    text = _col(text)
-    closed = F.concat(F.lit("["), text, F.lit(',{"text_length":'), F.length(text).cast("string"), F.lit("}]"))
     names = ", ".join(x for x in (fields, "text_length int") if x)
-    parsed = F.from_json(closed, f"array<struct<{names}>>", DECODE_OPTIONS)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField("text_length") == F.length(text))
-    return F.when(whole, F.get(parsed, F.lit(0)))
 
+    def read(text: Column) -> Column:
+        closed = F.concat(F.lit("["), text, F.lit(',{"text_length":'), F.length(text).cast("string"), F.lit("}]"))
+        return F.struct(F.length(text).alias("n"), F.from_json(closed, f"array<struct<{names}>>", DECODE_OPTIONS).alias("values"))
 
-def decode_measurement(text) -> Column:
-    """Struct of the nine measurement fields parsed from JSON text.
+    def first(read: Column) -> Column:
+        whole = (F.size(read["values"]) == 2) & (F.get(read["values"], F.lit(1)).getField("text_length") == read["n"])
+        return F.when(whole, F.get(read["values"], F.lit(0)))
+
+    return F.transform(F.transform(texts, read), first)
+
+
+def json_object(text) -> Column:
+    """An empty struct if ``text`` is exactly one JSON object, else NULL."""
+    return F.get(_json_objects(F.array(_col(text))), F.lit(0))
+
+
+def decode_measurements(texts) -> Column:
+    """Structs of the nine measurement fields, parsed from an array of JSON texts.
 
     Field names are case-sensitive, extra fields are ignored, a number in a text
     field is kept as written, a quoted number in a float field gives NULL for that
     field only, and text that is not exactly one JSON object gives NULL.
     """
-    text = F.regexp_replace(_col(text), NUMBER_IN_TEXT, r'$1"$2"')
-    text = F.regexp_replace(text, STRING_IN_FLOAT, r"$1null")
-    return json_object(text, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MEASUREMENT_SCHEMA.fields))
+    texts = F.transform(_col(texts), lambda t: F.regexp_replace(
+        F.regexp_replace(t, NUMBER_IN_TEXT, r'$1"$2"'), STRING_IN_FLOAT, r"$1null"))
+    return _json_objects(texts, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in MEASUREMENT_SCHEMA.fields))
 
 
 def encode_measurement(fields: dict) -> Column:

@@ -7,9 +7,10 @@ replaces its own folder and never duplicates rows.
 """
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +97,13 @@ def list_parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
         return spark.createDataFrame([], LISTING_SCHEMA)
 
 
+def table_folder(path, lake_root: str) -> Column:
+    """Name of the table that a file below the lake's root belongs to: its first folder."""
+    root = re.sub("^file:/+", "/", lake_root).rstrip("/") + "/"
+    plain = F.regexp_replace(path, "^file:/+", "/")
+    return F.split_part(F.substring(plain, len(root) + 1, 1 << 30), F.lit("/"), F.lit(1))
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add the object key of each row's file and the row's position in it."""
     return df.select("*", F.col("_metadata.file_path").alias("_file_path"),

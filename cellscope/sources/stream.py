@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.codec import decode_measurement, payload_text
+from cellscope.functions.codec import decode_measurements, payload_text
 from cellscope.schema import MEASUREMENT_SCHEMA, STREAM_RECORD_SCHEMA
 
 
@@ -51,7 +51,5 @@ def decode_records(records: DataFrame, keep=("seq_no", "arrival_ts", "partition_
     One output row per input row (repeats included); the kept record columns
     come first.  Works on bounded and streaming frames alike.
     """
-    # Lambda variables and inline(array(struct)) keep each payload's parse in one place;
-    # selecting the struct's fields one by one would copy it into every field.
-    parsed = F.transform(F.array(payload_text("data")), decode_measurement)
-    return records.select(*keep, F.inline(parsed)).select(*keep, *MEASUREMENT_SCHEMA.fieldNames())
+    # Selecting the struct's fields one by one would copy the parse into every field.
+    return records.select(*keep, F.inline(decode_measurements(F.array(payload_text("data"))))).select(*keep, *MEASUREMENT_SCHEMA.fieldNames())

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.functions.codec import decode_measurement, encode_measurement
+from cellscope.functions.codec import decode_measurements, encode_measurement
 from cellscope.functions.numbers import is_bad_number, parse_number
 from cellscope.functions.text import canonical_name_py
 from cellscope.operators import kpis, stats
@@ -52,7 +52,7 @@ def test_json_edge_cases(spark):
         ('[{"operator":"x"}]', None, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
-    rows = df.select(decode_measurement("t").alias("m")).collect()
+    rows = df.select(F.get(decode_measurements(F.array("t")), F.lit(0)).alias("m")).collect()
     for (text, op, sig), row in zip(cases, rows):
         m = row.m
         assert (m.operator if m else None) == op, text
@@ -128,7 +128,7 @@ def test_encode_decode_round_trip(spark):
     df = spark.range(1).select(encode_measurement(fields).alias("data"))
     text = df.select(F.col("data").cast("string")).first()[0]
     assert '"signal":NaN' in text and '"precision":-Infinity' in text and '"network":null' in text
-    m = df.select(decode_measurement(F.col("data").cast("string")).alias("m")).first().m
+    m = df.select(F.get(decode_measurements(F.array(F.col("data").cast("string"))), F.lit(0)).alias("m")).first().m
     assert m.operator == " Ö op\t" and m.network is None and math.isnan(m.signal) and m.precision == -math.inf
 
 
