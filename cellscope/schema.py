@@ -50,6 +50,10 @@ KPI_TABLE = "kpi-operator"
 STATUS_TABLE = "network-status"
 LAKE_PREFIX = "processed-data/"
 
+# Their columns, without folder values.
+KPI_DDL = "operator string, postal_code string, avg_signal_strength double, avg_precision double"
+STATUS_DDL = "postal_code string, status string, status_count bigint"
+
 # Folder levels of a lake table: processing-time hour, then the micro-batch.
 TIME_PARTITIONS = ["year", "month", "day", "hour"]
 LAKE_PARTITIONS = TIME_PARTITIONS + ["batch_id"]

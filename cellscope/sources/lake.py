@@ -3,9 +3,13 @@
 Layout: ``<root>/<table>/year=YYYY/month=MM/day=DD/hour=HH/batch_id=N/``,
 Snappy Parquet.  Folder times are processing (clock) times in UTC.  A batch
 is written with dynamic partition overwrite, so writing a batch again
-replaces its own folder and never duplicates rows.
+replaces its own folder and never duplicates rows.  In a compacted hour, the
+folder ``batch_id=__HIVE_DEFAULT_PARTITION__`` holds the rows of many batches,
+with each row's batch in the column ``compacted_batch_id``; ``read_batches`` and
+``hour_range_read`` read both kinds of hour as one table.
 """
 
+import datetime as dt
 import os
 import re
 
@@ -14,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellscope.functions.timeparts import folder_time, time_folder_values
+from cellscope.functions.timeparts import time_folder_values
 from cellscope.schema import LAKE_PARTITIONS, TIME_PARTITIONS
 
+COMPACTED_BATCH = "compacted_batch_id"
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), True),
     T.StructField("length", T.LongType(), True),
+    T.StructField("modificationTime", T.TimestampType(), True),
 ])
 
 
@@ -65,22 +71,60 @@ def read_lake_table(spark: SparkSession, table_root: str, data_schema: T.StructT
     return reader.parquet(table_root)
 
 
-def hour_range_read(spark: SparkSession, table_root: str, start: str, end: str,
-                    data_schema: T.StructType = None) -> DataFrame:
-    """Rows whose folder time lies in [start, end) UTC; only those folders are scanned.
+def in_one_layout(rows: DataFrame) -> DataFrame:
+    """Rows of compacted and other hours alike, with ``batch_id`` from the column or the folder.
 
-    The predicate references folder columns alone, so Spark prunes the
-    partitions before listing files (``PartitionFilters`` in the plan).
+    A batch that was written again after its hour was compacted has a folder of its
+    own there, which replaces its compacted rows.
     """
-    df = read_lake_table(spark, table_root, data_schema)
-    t = folder_time()
-    lo = F.to_timestamp(F.lit(start + " +0000"), "yyyy-MM-dd HH:mm Z")
-    hi = F.to_timestamp(F.lit(end + " +0000"), "yyyy-MM-dd HH:mm Z")
-    return df.filter((t >= lo) & (t < hi))
+    own = rows.where("batch_id is not null").drop(COMPACTED_BATCH)
+    compacted = rows.where("batch_id is null").withColumn("batch_id", F.col(COMPACTED_BATCH)).drop(COMPACTED_BATCH)
+    return own.unionByName(compacted.join(own.select(*LAKE_PARTITIONS).distinct(), LAKE_PARTITIONS, "left_anti"))
 
 
-def list_parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every ``.parquet`` file below ``prefix`` at any depth: path and length.
+def read_batches(spark: SparkSession, table_root: str, data_schema: str, folders: list = None,
+                 text_folders: bool = False) -> DataFrame:
+    """A table of batches, whichever of its hours are compacted: data columns, folder times, ``batch_id``.
+
+    ``folders`` limits the read to some hour folders; no other folder is listed.
+    """
+    times = ", ".join(f"{c} {'string' if text_folders else 'int'}" for c in TIME_PARTITIONS)
+    schema = f"{data_schema}, {COMPACTED_BATCH} bigint, {times}, batch_id bigint"
+    if folders == []:
+        return spark.createDataFrame([], schema).drop(COMPACTED_BATCH)
+    return in_one_layout(spark.read.schema(schema).option("basePath", table_root).parquet(*(folders or [table_root])))
+
+
+def hours_between(spark: SparkSession, table_root: str, start: dt.datetime, end: dt.datetime) -> list:
+    """Existing hour folders with a time in [start, end), found day by day."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs, found, day = path(table_root).getFileSystem(spark._jsc.hadoopConfiguration()), [], start.date()
+    while dt.datetime.combine(day, dt.time()) < end:
+        folders = fs.globStatus(path(f"{table_root}/year={day.year}/month={{{day:%m},{day.month}}}/day={{{day:%d},{day.day}}}/hour=*"))
+        for folder in {f.getPath().toString() for f in folders or []}:
+            hour = dt.datetime.combine(day, dt.time(int(folder.rsplit("=", 1)[1])))
+            if start <= hour < end:
+                found.append(folder)
+        day += dt.timedelta(days=1)
+    return sorted(found)
+
+
+def hour_range_read(spark: SparkSession, table_root: str, start: str, end: str, data_schema: str = None) -> DataFrame:
+    """Rows whose folder time lies in [start, end), as ``YYYY-MM-DD HH:MM`` in UTC; only those folders are listed.
+
+    Without ``data_schema`` the columns are those of the table's files.
+    """
+    low, high = (dt.datetime.strptime(text, "%Y-%m-%d %H:%M") for text in (start, end))
+    folders = hours_between(spark, table_root, low, high)
+    if data_schema is None:
+        found = spark.read.option("basePath", table_root).parquet(*(folders or [table_root])).schema
+        data_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found
+                                if f.name not in [*LAKE_PARTITIONS, COMPACTED_BATCH])
+    return read_batches(spark, table_root, data_schema, folders)
+
+
+def list_parquet_files(spark: SparkSession, prefix: str, *more: str) -> DataFrame:
+    """Every ``.parquet`` file below ``prefix`` at any depth: path, length and ``more`` columns of the listing.
 
     The listing is a distributed metadata scan (binary file source with the
     content column pruned); a prefix with nothing gives an empty frame.
@@ -92,9 +136,9 @@ def list_parquet_files(spark: SparkSession, prefix: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet")
             .load(prefix)
         )
-        return files.select("path", "length")
+        return files.select("path", "length", *more)
     except AnalysisException:
-        return spark.createDataFrame([], LISTING_SCHEMA)
+        return spark.createDataFrame([], LISTING_SCHEMA).select("path", "length", *more)
 
 
 def table_folder(path, lake_root: str) -> Column:

@@ -58,6 +58,12 @@ def window_sums(rows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     )
 
 
+def merged_windows(sums: DataFrame) -> DataFrame:
+    """Partial sums of the same window and operator added up."""
+    return sums.groupBy("window_start", "operator", "day").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "s_signal", "s_precision")], F.max("last_arrival").alias("last_arrival"))
+
+
 class EventTimeJob:
     """Streaming job writing partial sums of windows and the quarantine side table."""
 
@@ -66,7 +72,7 @@ class EventTimeJob:
         self.checkpoint_dir = checkpoint_dir
         self.window_s = window_s
         self.lateness_s = lateness_s
-        self.windows = BatchTable(spark, join_path(out_root, "windows"), WINDOW_SCHEMA)
+        self.windows = BatchTable(spark, join_path(out_root, "windows"), WINDOW_SCHEMA, merge=merged_windows)
         self.quarantine = BatchTable(spark, join_path(out_root, "late-quarantine"), QUARANTINE_SCHEMA)
 
     def start(self, records: DataFrame, trigger=None):
@@ -83,6 +89,8 @@ class EventTimeJob:
             self.windows.write(sums.withColumn("day", utc_date("window_start")), batch_label(epoch_id))
             late = late_quarantine(timed, self.lateness_s)
             self.quarantine.write(late.withColumn("day", utc_date("arrival_ts")), batch_label(epoch_id))
+            self.windows.fold()
+            self.quarantine.fold()
         finally:
             timed.unpersist()
 

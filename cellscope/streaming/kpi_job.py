@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from cellscope.functions.timeparts import interval_number, utc_date
 from cellscope.operators.cleaning import is_clean
-from cellscope.schema import BATCH_SECONDS, KPI_TABLE, STATUS_TABLE
-from cellscope.sources.lake import join_path, write_batches
+from cellscope.schema import BATCH_SECONDS, KPI_DDL, KPI_TABLE, LAKE_PARTITIONS, STATUS_DDL, STATUS_TABLE
+from cellscope.sources.lake import join_path, read_batches, write_batches
 from cellscope.sources.stream import decode_records
 from cellscope.streaming.batch_table import BatchTable, batch_label
 from cellscope.streaming.ledger import record_clocks, utc_now
@@ -64,6 +64,18 @@ def fine_aggregate(rows: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataF
     )
 
 
+def interval_sums(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Count and sums of raw records, with the ``day`` of their interval."""
+    day = utc_date(F.timestamp_seconds(F.col("batch_id") * batch_seconds))
+    return fine_aggregate(fine_rows(records), batch_seconds).withColumn("day", day)
+
+
+def merged_sums(fine: DataFrame) -> DataFrame:
+    """Partial sums of the same interval and keys added up."""
+    return fine.groupBy("batch_id", "clean", *FINE_KEYS, "day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "s_signal", "s_precision")])
+
+
 def interval_outputs(fine: DataFrame, batch_seconds: int = BATCH_SECONDS):
     """(kpi, status, metrics) frames of whole intervals, from one or more partial sums of each key."""
     base = fine.withColumn("batch_start", F.timestamp_seconds(F.col("batch_id") * batch_seconds))
@@ -71,6 +83,7 @@ def interval_outputs(fine: DataFrame, batch_seconds: int = BATCH_SECONDS):
     kpi = clean.groupBy("batch_id", "batch_start", "operator", "postal_code").agg(
         (F.sum("s_signal") / F.sum("n")).alias("avg_signal_strength"),
         (F.sum("s_precision") / F.sum("n")).alias("avg_precision"),
+        F.sum("n").cast("long").alias("row_count"),
     )
     status = clean.groupBy("batch_id", "batch_start", "postal_code", "status").agg(
         F.sum("n").cast("long").alias("status_count")
@@ -106,7 +119,7 @@ class KpiStreamJob:
         self.checkpoint_dir = checkpoint_dir
         self.audit_root = audit_root
         self.ledger_root = join_path(audit_root, "batch-clock")
-        self.partials = BatchTable(spark, join_path(audit_root, "partial-sums"), PARTIAL_SCHEMA)
+        self.partials = BatchTable(spark, join_path(audit_root, "partial-sums"), PARTIAL_SCHEMA, merge=merged_sums)
         self.clock = clock
         self.on_error = on_error
         self.batch_seconds = batch_seconds
@@ -141,17 +154,16 @@ class KpiStreamJob:
 
     def write_intervals(self, records: DataFrame, label: str) -> None:
         """Add the records to their intervals and write the KPI tables and audit rows of these."""
-        day = utc_date(F.timestamp_seconds(F.col("batch_id") * self.batch_seconds))
-        self.partials.write(fine_aggregate(fine_rows(records), self.batch_seconds).withColumn("day", day), label)
-        own = self.partials.read().where(F.col("label") == label)
-        first, last = own.agg(F.min("day"), F.max("day")).first()
-        if first is None:
-            return
-        touched = own.select("batch_id", "day").distinct()
-        fine = self.partials.read(first, last).where(F.col("label") <= label).join(
-            touched.select("batch_id"), "batch_id", "left_semi").persist()
+        sums = interval_sums(records, self.batch_seconds).persist()
+        fine = None
         try:
-            clocks = record_clocks(touched, self.ledger_root, self.clock, first, last)
+            days = self.partials.write(sums, label)
+            if not days:
+                return
+            touched = sums.select("batch_id", "day").distinct()
+            fine = self.partials.read(days).where(F.col("label") <= label).join(
+                touched.select("batch_id"), "batch_id", "left_semi").persist()
+            clocks = record_clocks(touched, self.ledger_root, self.clock, days)
             kpi, status, metrics = interval_outputs(fine, self.batch_seconds)
             write_batches(kpi.join(clocks, "batch_id").drop("batch_start"), join_path(self.lake_root, KPI_TABLE))
             if self.after_kpi_write is not None:
@@ -166,8 +178,11 @@ class KpiStreamJob:
                 keys = ["batch_id", "operator", "postal_code"]
                 seen = fine.where("clean").groupBy(*keys).agg((F.min("label") == label).alias("is_new"))
                 self.current_table.merge(kpi.join(seen, keys), label)
+            self.partials.fold()
         finally:
-            fine.unpersist()
+            sums.unpersist()
+            if fine is not None:
+                fine.unpersist()
 
     def _record_failure(self, epoch_id: int, exc: Exception) -> None:
         row = [(int(epoch_id), dt.datetime.now(dt.timezone.utc), type(exc).__name__, str(exc),
@@ -200,28 +215,19 @@ class KpiStreamJob:
         return self.spark.read.parquet(join_path(self.audit_root, "failed-batches"))
 
 
+def _with_batch_start(rows: DataFrame, batch_seconds: int) -> DataFrame:
+    start = F.timestamp_seconds(F.col("batch_id") * batch_seconds).alias("batch_start")
+    return rows.select(start, *[c for c in rows.columns if c not in LAKE_PARTITIONS])
+
+
 def read_kpi_lake(spark: SparkSession, lake_root: str, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """kpi-operator rows read back with batch_start from the batch folder."""
-    df = spark.read.schema(
-        "operator string, postal_code string, avg_signal_strength double, avg_precision double, "
-        "year string, month string, day string, hour string, batch_id bigint"
-    ).parquet(join_path(lake_root, KPI_TABLE))
-    return df.select(
-        F.timestamp_seconds(F.col("batch_id") * batch_seconds).alias("batch_start"),
-        "operator", "postal_code", "avg_signal_strength", "avg_precision",
-    )
+    """kpi-operator rows read back with the start of their batch."""
+    return _with_batch_start(read_batches(spark, join_path(lake_root, KPI_TABLE), KPI_DDL), batch_seconds)
 
 
 def read_status_lake(spark: SparkSession, lake_root: str, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """network-status rows read back with batch_start from the batch folder."""
-    df = spark.read.schema(
-        "postal_code string, status string, status_count bigint, "
-        "year string, month string, day string, hour string, batch_id bigint"
-    ).parquet(join_path(lake_root, STATUS_TABLE))
-    return df.select(
-        F.timestamp_seconds(F.col("batch_id") * batch_seconds).alias("batch_start"),
-        "postal_code", "status", "status_count",
-    )
+    """network-status rows read back with the start of their batch."""
+    return _with_batch_start(read_batches(spark, join_path(lake_root, STATUS_TABLE), STATUS_DDL), batch_seconds)
 
 
 def run_bounded(job: KpiStreamJob, records: DataFrame) -> None:

@@ -13,6 +13,7 @@ from cellscope.sources.lake import join_path
 from cellscope.sources.stream import file_stream
 from cellscope.sources.tables import table_path
 from cellscope.streaming.event_time import EventTimeJob
+from cellscope.streaming.kpi_history import KpiHistoryJob
 from cellscope.streaming.kpi_job import KpiStreamJob, run_bounded
 from cellscope.streaming.state_jobs import (
     CurrentKpiTable, read_deduplicated, read_raw_archive, read_status_totals, start_dedup, start_raw_archive,
@@ -45,6 +46,15 @@ def run_stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_job_run(spark, data_dir).read_metrics()
 
 
+def run_stream_day_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI rows of every batch from tables whose finished days are folded."""
+    root = new_run_dir(spark, "kpi-history")
+    job = KpiHistoryJob(spark, join_path(root, "tables"), join_path(root, "checkpoint"))
+    job.start(records_stream(spark, data_dir), trigger=BOUNDED).awaitTermination()
+    kpis, _, _ = job.read()
+    return kpis.select("batch_start", "operator", "postal_code", "avg_signal_strength", "avg_precision", "folded")
+
+
 def run_stream_kpi_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "kpi-current")
     current = CurrentKpiTable(spark, join_path(root, "current"))

@@ -6,6 +6,7 @@ applied once.  What earlier batches brought is looked up in the stored table,
 so records may arrive late and in any order.
 """
 
+import datetime as dt
 import time
 import uuid
 
@@ -19,6 +20,7 @@ from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
 from cellscope.streaming.batch_table import BatchTable, batch_label
 
+DAY_US = 86_400_000_000
 RECORD_COLUMNS = ["seq_no", "shard_id", "partition_key", "arrival_ts", "data"]
 RECORD_DDL = "seq_no bigint, shard_id string, partition_key string, arrival_ts timestamp, data binary"
 
@@ -58,7 +60,17 @@ def read_status_totals(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------------ re-send removal
 
 def _seen_records(spark: SparkSession, path: str) -> BatchTable:
-    return BatchTable(spark, path, f"{RECORD_DDL}, resend boolean", day="arrival_date")
+    return BatchTable(spark, join_path(path, "records"), f"{RECORD_DDL}, resend boolean", day="arrival_date")
+
+
+def _found_later(spark: SparkSession, path: str) -> BatchTable:
+    """Records whose earlier copy arrived after they had been stored."""
+    return BatchTable(spark, join_path(path, "found-later"), "seq_no bigint", day="arrival_date")
+
+
+def _dates(low_us: int, high_us: int) -> list:
+    """UTC dates that a range of microseconds touches."""
+    return [dt.date(1970, 1, 1) + dt.timedelta(days=n) for n in range(low_us // DAY_US, high_us // DAY_US + 1)]
 
 
 def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=None):
@@ -66,31 +78,36 @@ def start_dedup(records: DataFrame, out_path: str, checkpoint_dir: str, trigger=
 
     A batch is compared with itself and with the stored records that arrived up to
     120 seconds before or after it, so a look-back never grows with the stream.
-    A record that arrives late is judged against its neighbours like any other;
-    what was stored before it keeps its verdict.
+    A record that arrives late is judged against its neighbours like any other, and
+    so are they against it: those that turn out to be its re-sends are noted.
     """
-    seen = _seen_records(records.sparkSession, out_path)
+    seen, found_later = _seen_records(records.sparkSession, out_path), _found_later(records.sparkSession, out_path)
 
     def process(batch, epoch):
         low, high = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
         if low is None:
             return
-        first, last = (F.timestamp_micros(F.lit(us)) for us in
-                       (low - RESEND_HORIZON_S * 1_000_000, high + RESEND_HORIZON_S * 1_000_000))
-        near = seen.read(utc_date(first), utc_date(last)).where(
-            F.col("arrival_ts").between(first, last) & (F.col("label") != batch_label(epoch)))
+        low, high = low - RESEND_HORIZON_S * 1_000_000, high + RESEND_HORIZON_S * 1_000_000
+        near = seen.read(_dates(low, high)).where(
+            F.unix_micros("arrival_ts").between(low, high) & (F.col("label") != batch_label(epoch)))
         new = batch.select(*RECORD_COLUMNS).dropDuplicates(["seq_no"]).join(near.select("seq_no"), "seq_no", "left_anti")
-        both = new.withColumn("is_new", F.lit(True)).unionByName(
-            near.select(*RECORD_COLUMNS, F.lit(False).alias("is_new")))
-        judged = flag_resends(both).where("is_new").select(
-            *RECORD_COLUMNS, "resend", utc_date("arrival_ts").alias("arrival_date"))
-        seen.write(judged, batch_label(epoch))
+        both = new.withColumn("known", F.lit(None).cast("boolean")).unionByName(
+            near.select(*RECORD_COLUMNS, F.col("resend").alias("known")))
+        judged = flag_resends(both).withColumn("arrival_date", utc_date("arrival_ts")).persist()
+        try:
+            seen.write(judged.where("known is null").select(*RECORD_COLUMNS, "resend", "arrival_date"), batch_label(epoch))
+            found_later.write(judged.where("resend and not known").select("seq_no", "arrival_date"), batch_label(epoch))
+        finally:
+            judged.unpersist()
+        seen.fold()
+        found_later.fold()
 
     return _each_batch(records, process, checkpoint_dir, trigger)
 
 
 def read_deduplicated(spark: SparkSession, out_path: str) -> DataFrame:
-    return _seen_records(spark, out_path).read().where(~F.col("resend")).select(*RECORD_COLUMNS)
+    kept = _seen_records(spark, out_path).read().where(~F.col("resend")).select(*RECORD_COLUMNS)
+    return kept.join(_found_later(spark, out_path).read().select("seq_no"), "seq_no", "left_anti")
 
 
 def _each_batch(records: DataFrame, process, checkpoint_dir: str, trigger):
@@ -116,11 +133,12 @@ def start_raw_archive(records: DataFrame, out_path: str, checkpoint_dir: str, tr
 
     def process(batch, epoch):
         dated = batch.select(*RECORD_COLUMNS, utc_date("arrival_ts").alias("arrival_date"))
-        first, last = dated.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-        if first is None:
+        low, high = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+        if low is None:
             return
-        stored = archive.read(first, last).where(F.col("label") != batch_label(epoch)).select("seq_no")
+        stored = archive.read(_dates(low, high)).where(F.col("label") != batch_label(epoch)).select("seq_no")
         archive.write(dated.dropDuplicates(["seq_no"]).join(stored, "seq_no", "left_anti"), batch_label(epoch))
+        archive.fold()
 
     return _each_batch(records, process, checkpoint_dir, trigger)
 

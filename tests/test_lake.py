@@ -7,9 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope.sources.lake import (
-    hour_range_read, list_parquet_files, read_lake_table, read_parquet_tolerant, read_table_history, write_batches,
+    hour_range_read, list_parquet_files, read_batches, read_lake_table, read_parquet_tolerant, read_table_history,
+    write_batches,
 )
-from cellscope.plans.maintenance import compact_table, read_compacted_table
+from cellscope.plans.catalog import refresh_table, register_table, unregister_table
+from cellscope.plans.lake_schema import lake_schema_report
+from cellscope.plans.maintenance import compact_table
+from cellscope.schema import KPI_DDL
+from cellscope.streaming.kpi_job import read_kpi_lake
 from compare import assert_same_rows, spark_rows
 
 ROWS = [("a", "04410", -80.0, 5.0, 7, dt.datetime(2024, 3, 5, 7, 0, 0)),
@@ -66,39 +71,33 @@ def test_compaction_swaps_hour_folders(spark, scratch):
     df = spark.createDataFrame(ROWS + [("c", "04410", -70.0, 2.0, 9, dt.datetime(2024, 3, 5, 7, 40, 0))], SCHEMA)
     root = f"{scratch}/kpi-operator"
     write_batches(df, root)
-    done = compact_table(spark, root, "operator string, postal_code string, avg_signal_strength double, avg_precision double",
-                         min_files=1)
+    done = compact_table(spark, root, KPI_DDL, min_files=1)
     assert len(done) == 2
     visible = [n for n in os.listdir(f"{root}/year=2024/month=03/day=05/hour=07") if not n.startswith((".", "_"))]
-    assert len(visible) == 1 and visible[0].endswith(".parquet")
-    back = spark.read.schema(
-        "operator string, postal_code string, avg_signal_strength double, avg_precision double, batch_id long, "
-        "year int, month int, day int, hour int").parquet(root)
+    assert visible == ["batch_id=__HIVE_DEFAULT_PARTITION__"]
+    back = read_batches(spark, root, KPI_DDL)
     want = df.select("operator", "postal_code", "avg_signal_strength", "avg_precision", "batch_id",
                      F.year("batch_clock").alias("year"), F.month("batch_clock").alias("month"),
                      F.dayofmonth("batch_clock").alias("day"), F.hour("batch_clock").alias("hour"))
     assert_same_rows(spark_rows(back), spark_rows(want), back.columns)
 
 
-KPI_DATA = "operator string, postal_code string, avg_signal_strength double, avg_precision double"
-
-
 def test_partly_compacted_table_reads_in_full_and_rewritten_batches_count_once(spark, scratch):
     more = [("c", "04410", -70.0, 2.0, 9, dt.datetime(2024, 3, 5, 7, 40, 0))]
     df, root = spark.createDataFrame(ROWS + more, SCHEMA), f"{scratch}/kpi-operator"
     write_batches(df, root)
-    assert len(compact_table(spark, root, KPI_DATA)) == 1
+    assert len(compact_table(spark, root, KPI_DDL)) == 1
     write_batches(df.where("batch_id = 9"), root)
-    back = read_compacted_table(spark, root, KPI_DATA)
+    back = read_batches(spark, root, KPI_DDL)
     assert sorted((r.operator, r.batch_id, r.hour) for r in back.collect()) == [("a", 7, 7), ("b", 8, 8), ("c", 9, 7)]
-    assert len(compact_table(spark, root, KPI_DATA)) == 1
-    assert read_compacted_table(spark, root, KPI_DATA).count() == 3
+    assert len(compact_table(spark, root, KPI_DDL)) == 1
+    assert read_batches(spark, root, KPI_DDL).count() == 3
 
 
 def test_hours_still_open_are_not_compacted(spark, scratch):
     root = f"{scratch}/kpi-operator"
     write_batches(spark.createDataFrame(ROWS, SCHEMA), root)
-    assert len(compact_table(spark, root, KPI_DATA, min_files=1, before=dt.datetime(2024, 3, 5, 8, 30))) == 1
+    assert len(compact_table(spark, root, KPI_DDL, min_files=1, before=dt.datetime(2024, 3, 5, 8, 30))) == 1
 
 
 def test_at_most_one_compacted_file_is_below_the_target_size(spark, scratch):
@@ -106,6 +105,46 @@ def test_at_most_one_compacted_file_is_below_the_target_size(spark, scratch):
                                           "id % 9 batch_id", "timestamp'2024-03-05 07:00:00' batch_clock")
     root = f"{scratch}/kpi-operator"
     write_batches(rows, root)
-    compact_table(spark, root, KPI_DATA, target_file_bytes=300_000)
+    compact_table(spark, root, KPI_DDL, target_file_bytes=300_000)
     sizes = [r.length for r in list_parquet_files(spark, root).collect()]
     assert len(sizes) > 1 and sum(size < 300_000 for size in sizes) <= 1
+
+
+def test_every_reader_sees_compacted_and_open_hours_and_late_batches(spark, scratch):
+    root = f"{scratch}/kpi-operator"
+    late = spark.createDataFrame([("late", "1", -60.0, 1.0, 5, dt.datetime(2024, 3, 5, 7, 50, 0))], SCHEMA)
+    write_batches(spark.createDataFrame(ROWS, SCHEMA), root)
+    unregister_table(spark, "kpi-operator", "mixed_lake")
+    name = register_table(spark, scratch, "kpi-operator", "mixed_lake")
+    assert spark.table(name).count() == 2
+    compact_table(spark, root, KPI_DDL, min_files=1, before=dt.datetime(2024, 3, 5, 8))
+    write_batches(late, root)
+
+    def readers():
+        refresh_table(spark, name)
+        yield read_kpi_lake(spark, scratch)
+        yield spark.table(name)
+        yield hour_range_read(spark, root, "2024-03-05 07:00", "2024-03-05 08:00").union(
+            hour_range_read(spark, root, "2024-03-05 08:00", "2024-03-06 00:00", KPI_DDL))
+
+    for _ in range(2):
+        for rows in readers():
+            assert sorted(r.operator for r in rows.collect()) == ["a", "b", "late"]
+        compact_table(spark, root, KPI_DDL, min_files=1)
+    refresh_table(spark, name)
+    hours = {(r.batch_id, r.hour) for r in spark.table(name).collect()}
+    assert hours == {(5, "07"), (7, "07"), (8, "08")}
+    assert hour_range_read(spark, root, "2025-01-01 00:00", "2025-01-02 00:00").count() == 0
+
+
+def test_schema_report_counts_files_by_column(spark, scratch):
+    spark.createDataFrame([("x", 1)], "name string, n long").repartition(1).write.parquet(f"{scratch}/lake/t/hour=00")
+    spark.createDataFrame([("y", 2.0, "v2")], "name string, n double, job string").write.parquet(f"{scratch}/lake/t/hour=01")
+    spark.createDataFrame([(1.5,)], "value double").repartition(1).write.parquet(f"{scratch}/lake/an other table")
+    for name in ("part-9-empty.parquet", "notes.txt"):
+        with open(f"{scratch}/lake/t/hour=00/{name}", "w"):
+            pass
+    files = len([n for n in os.listdir(f"{scratch}/lake/t/hour=01") if n.endswith(".parquet")])
+    got = {tuple(r) for r in lake_schema_report(spark, f"{scratch}/lake").collect()}
+    assert got == {("t", "name", "string", True, 1 + files), ("t", "n", "bigint | double", True, 1 + files),
+                   ("t", "job", "string", True, files), ("an other table", "value", "double", True, 1)}

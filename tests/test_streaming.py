@@ -175,7 +175,7 @@ def test_sql_average_signal_sees_folders_written_after_registration(spark, data_
     expected = [{"operator": op, "avg_signal_strength": mean([r["signal"] for r in g])}
                 for op, g in group(clean, lambda r: r["operator"]).items()]
     assert_same_rows(spark_rows(df), expected, df.columns)
-    parts = spark.sql("SHOW PARTITIONS cellscope_lake.kpi_operator").count()
+    parts = spark.sql("SHOW PARTITIONS cellscope_lake.kpi_operator_files").count()
     assert parts > 0
 
 
