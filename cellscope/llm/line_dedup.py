@@ -3,18 +3,28 @@
 A line is cut into one segment more than the edits allowed, so one segment stays
 whole. With so many edits before it as there are segments before it, it can only
 have moved a little, and so a line looks up the few substrings that may be another
-line's segment. Only lines that meet somewhere are paired, and pairs are compared
-by edit distance. The edits allowed grow with the root of a line's length, which
-keeps the number of lookups in proportion to the text.
+line's segment. A long substring is looked up by the smallest hash of its pieces,
+which most of the moved substrings share. Only lines that meet somewhere are
+compared, first with the earliest line they meet, by banded edit distance. The edits
+allowed grow with the root of a line's length, which keeps the number of lookups in
+proportion to the text.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import WorkTables, with_hits
+from cellscope.llm.text_hashes import KeySieve, PartHasher, characters, mixed, text_chunks
+from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
 COUNTED = "etaonis "
+PIECE = 16
+STARS = 2
 
 
 def allowed_edits(length: Column, edits: int | None = None) -> Column:
@@ -22,38 +32,95 @@ def allowed_edits(length: Column, edits: int | None = None) -> Column:
     return F.lit(edits) if edits is not None else F.floor(F.sqrt(length) / 2).cast("int")
 
 
-def _shape(length: Column, edits: int | None) -> Column:
-    """Number of edits and size of the segments for lines of that length; near lengths mostly share them."""
-    most = allowed_edits(length, edits)
-    size = F.greatest(F.floor(length / (most + 1)).cast("int"), F.lit(1))
-    return F.struct(most.alias("edits"), F.when(size < 16, size).otherwise(size - size % 4).alias("size"))
-
-
-def _key(line: Column, shape: Column, i: Column, move) -> Column:
-    """Key of segment ``i``, moved; the first half is placed from the line's start, the rest from its end."""
-    start = F.when(2 * i <= shape.edits, i * shape.size).otherwise(F.length(line) - (shape.edits + 1 - i) * shape.size)
-    return F.xxhash64(shape.edits, shape.size, i, F.substr(line, start + move + 1, shape.size))
-
-
-def index_keys(line: Column, edits: int | None = None) -> Column:
-    """Keys under which a line is found, one for each segment."""
-    own = F.array(_shape(F.length(line), edits))
-    return F.flatten(F.transform(own, lambda shape: F.transform(
-        F.sequence(F.lit(0), shape.edits), lambda i: _key(line, shape, i, F.lit(0)))))
-
-
-def probe_keys(line: Column, edits: int | None = None) -> Column:
-    """Keys under which a line finds those as long or shorter; its own ``index_keys`` are among them."""
-    length = F.length(line)
-    shapes = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), allowed_edits(length, edits)), lambda shorter: _shape(length - shorter, edits)))
+def _shapes(lengths: np.ndarray, edits: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ways to cut the lines that may be near each line and no longer: line, number of edits, size of the segments.
 
-    def moved(shape, i):
-        reach = F.least(i, shape.edits - i)
-        return F.transform(F.sequence(-reach, reach), lambda move: _key(line, shape, i, move))
-
-    return F.flatten(F.transform(shapes, lambda shape: F.flatten(F.transform(
-        F.sequence(F.lit(0), shape.edits), lambda i: moved(shape, i)))))
+    Near lengths mostly share them.
+    """
+    def most(n: np.ndarray) -> np.ndarray:
+        return np.full(len(n), edits) if edits is not None else np.floor(np.sqrt(n) / 2).astype(np.int64)
+
+    allowed, last, found = most(lengths), np.full((2, len(lengths)), -1), []
+    for shorter in range(int(allowed.max(initial=-1)) + 1):
+        rows = np.flatnonzero((allowed >= shorter) & (lengths > shorter))
+        own = most(lengths[rows] - shorter)
+        size = np.maximum((lengths[rows] - shorter) // (own + 1), 1)
+        shape = np.array([own, np.where(size < PIECE, size, size - size % 4)])
+        new = (shape != last[:, rows]).any(axis=0)
+        last[:, rows] = shape
+        found.append([rows[new], *shape[:, new]])
+    return tuple(np.concatenate([part[i] for part in found] or [np.zeros(0, np.int64)]) for i in range(3))
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows that are repeated so many times: the row, and the number of the repetition."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _least_pieces(hasher: PartHasher, begins: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The smallest hash among ``counts`` pieces of 16 characters from each place on."""
+    at = np.arange(max(length - PIECE + 1, 0))
+    least, found, level = hasher.parts(at, at + PIECE), np.zeros(len(begins), np.uint64), np.log2(counts).astype(int)
+    for power in range(int(level.max(initial=-1)) + 1):
+        own = np.flatnonzero(level == power)
+        found[own] = np.minimum(least[begins[own]], least[begins[own] + counts[own] - (1 << power)])
+        least = np.minimum(least[:-(1 << power)], least[1 << power:])
+    return found
+
+
+def line_keys(lines: pa.Array, edits: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the lines, as (row, key) arrays; lines within the allowed edits share one."""
+    hasher = PartHasher()
+    for first, data, starts in text_chunks(lines):
+        codes, starts = characters(data, starts)
+        hasher.load(codes)
+        lengths = np.diff(starts)
+        line, most, size = _shapes(lengths, edits)
+        shape, segment = _numbered(most + 1)
+        reach = np.minimum(segment, most[shape] - segment)
+        # The first half is placed from the line's start, the rest from its end.
+        begin = np.where(2 * segment <= most[shape], segment * size[shape],
+                         lengths[line[shape]] - (most[shape] + 1 - segment) * size[shape])
+        slot, move = _numbered(2 * reach + 1)
+        begin = begin[slot] + move - reach[slot]
+        long = size[shape[slot]]
+        inside = (begin >= 0) & (begin + long <= lengths[line[shape[slot]]])
+        slot, begin, long = slot[inside], begin[inside], long[inside]
+        rows = line[shape[slot]]
+        begin = begin + starts[rows]
+        hashes = np.zeros(len(begin), np.uint64)
+        short = long <= PIECE
+        hashes[short] = hasher.parts(begin[short], begin[short] + long[short])
+        hashes[~short] = _least_pieces(hasher, begin[~short], long[~short] - PIECE + 1, len(codes))
+        place = mixed((most[shape[slot]] << 40 | segment[slot] << 20).astype(np.uint64) + long.astype(np.uint64))
+        keys = mixed(hashes + place)
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (slot[1:] != slot[:-1])
+        yield first + rows[new], keys[new]
+
+
+def _keyed(edits: int | None, wanted: KeySieve | None = None) -> Callable:
+    """Rows of an id and a line as rows of ``key`` and the id; only keys that may be wanted, if some are given."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, keys in line_keys(batch.column(1), edits):
+                if wanted is not None:
+                    held = wanted.holds(keys)
+                    rows, keys = rows[held], keys[held]
+                yield pa.record_batch({"key": keys.view(np.int64), "id": batch.column(0).take(pa.array(rows))})
+
+    return scan
+
+
+def _with_wanted_keys(edits: int | None, wanted: KeySieve) -> Callable:
+    """Those of the rows whose line, the second column, has a key that may be wanted."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [rows[wanted.holds(keys)] for rows, keys in line_keys(batch.column(1), edits)]
+            yield batch.take(pa.array(np.unique(np.concatenate(held or [np.zeros(0, np.int64)])), pa.int64()))
+
+    return scan
 
 
 def _letter_counts(line: Column) -> Column:
@@ -62,31 +129,56 @@ def _letter_counts(line: Column) -> Column:
     return sum((F.shiftleft(n, 8 * i) for i, n in enumerate(counts[1:], 1)), counts[0])
 
 
+def _near_pairs(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
+    """Those of the pairs ``a, b`` whose lines differ by no more edits than allowed."""
+    one, two = (texts.select(F.col("no").alias(x), F.struct("line", "letters").alias(f"of_{x}")) for x in "ab")
+    most = allowed_edits(F.least(F.length("of_a.line"), F.length("of_b.line")), edits)
+    apart = sum(F.abs(F.shiftrightunsigned("of_a.letters", 8 * i).bitwiseAND(255) - F.shiftrightunsigned("of_b.letters", 8 * i).bitwiseAND(255))
+                for i in range(len(COUNTED)))
+    close = (F.abs(F.length("of_a.line") - F.length("of_b.line")) <= most) & (apart <= 2 * most)
+    distance = F.when(close, F.call_function("levenshtein", F.col("of_a.line"), F.col("of_b.line"), most))
+    return pairs.join(one, "a").join(two, "b").where(distance >= 0).select("a", "b")
+
+
 def _near_lines(lines: DataFrame, work: WorkTables, edits: int | None) -> DataFrame:
-    """``line_id`` of the lines that differ by few edits from a line with an earlier first place."""
-    keys = lines.select("line_id", F.explode(probe_keys(F.col("line"), edits)).alias("key"))
+    """``line_id`` of the lines that differ by few edits from an earlier line that stays."""
+    ship_package(lines.sparkSession)
     # Half of an id is enough to tell whether several lines have a key.
-    half = F.shiftright("line_id", 32).cast("int")
-    met = keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a <> b")
-    met = work.keep(met.select("key"), "met")
-    open_lines = work.keep(with_hits(keys, "key", met, "key").where("hit").select("line_id").distinct(), "open")
-    texts = with_hits(lines, "line_id", open_lines, "line_id").where("hit").groupBy("line_id").agg(
-        F.min("line").alias("line"), F.min("place").alias("first"))
-    texts = work.keep(texts, "texts")
-
-    own = F.struct(F.col("line_id").alias("id"), F.length("line").alias("n"), _letter_counts(F.col("line")).alias("letters"))
-    listed = texts.select(own.alias("a"), F.explode(index_keys(F.col("line"), edits)).alias("key"))
-    asked = texts.select(own.alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("key"))
-    most = allowed_edits(F.col("a.n"), edits)
-    apart = sum(F.abs(F.shiftrightunsigned("a.letters", 8 * i).bitwiseAND(255) - F.shiftrightunsigned("b.letters", 8 * i).bitwiseAND(255))
-                for i in range(len(COUNTED)))
-    order = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id")))
-    pairs = listed.join(asked, "key").where(order & (F.col("b.n") - F.col("a.n") <= most) & (apart <= 2 * most))
-    pairs = work.keep(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
-    one, two = texts.toDF("a", "line_a", "first_a"), texts.toDF("b", "line_b", "first_b")
-    distance = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(F.length("line_a"), edits))
-    near = pairs.join(one, "a").join(two, "b").where(distance >= 0)
-    return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
+    keys = lines.select("line_id", "line").mapInArrow(_keyed(edits), "key long, id long")
+    half = F.shiftright("id", 32).cast("int")
+    met = work.keep(keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a <> b").select("key"), "met")
+    wanted = KeySieve(met, "key")
+    rows = lines.select("line_id", "line", "place")
+    open_lines = rows.mapInArrow(_with_wanted_keys(edits, wanted), rows.schema)
+    texts = open_lines.groupBy("line_id").agg(F.min("line").alias("line"), F.min("place").alias("first"))
+    texts = work.keep(texts.orderBy("first").select(
+        F.monotonically_increasing_id().alias("no"), "line", "line_id", _letter_counts(F.col("line")).alias("letters")), "texts")
+
+    members = texts.select("no", "line").mapInArrow(_keyed(edits, wanted), "key long, no long").join(met, "key")
+    members, gone = work.keep(members, "members"), []
+    # The earliest line under all its keys stays. Once its near lines are out, it has met all it could meet.
+    for turn in range(STARS):
+        earliest = members.groupBy("key").agg(F.min("no").alias("a"))
+        stars = work.keep(members.join(earliest, "key").select("a", F.col("no").alias("b")).distinct(), f"stars-{turn}")
+        stay = work.keep(stars.groupBy("b").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low = b and high = b").select(
+            F.col("b").alias("no")), f"stay-{turn}")
+        pairs = stars.where("a <> b").join(stay.toDF("a"), "a", "left_semi")
+        gone.append(work.keep(_near_pairs(pairs, texts, edits).select(F.col("b").alias("no")).distinct(), f"gone-{turn}"))
+        members = work.keep(members.join(stay.union(gone[-1]), "no", "left_anti"), f"members-{turn}")
+
+    one, two = members.toDF("key", "a"), members.toDF("key", "b")
+    pairs = one.join(two, "key").where("a < b").select("a", "b").distinct()
+    near = work.keep(_near_pairs(pairs, texts, edits), "near")
+    while not near.isEmpty():
+        turn = len(gone)
+        stay = near.select("a").distinct().join(near.select(F.col("b").alias("a")), "a", "left_anti")
+        gone.append(work.keep(near.join(stay, "a", "left_semi").select(F.col("b").alias("no")).distinct(), f"gone-{turn}"))
+        near = near.join(stay, "a", "left_anti").join(gone[-1].toDF("a"), "a", "left_anti").join(gone[-1].toDF("b"), "b", "left_anti")
+        near = work.keep(near.select("a", "b"), f"near-{turn}")
+    every = gone[0]
+    for more in gone[1:]:
+        every = every.union(more)
+    return texts.join(every, "no", "left_semi").select("line_id")
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 20, edits: int | None = None) -> DataFrame:

@@ -42,8 +42,20 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def characters(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes, a number each, and where each text starts among them."""
+    first = (data & 0xC0) != 0x80
+    begins = np.flatnonzero(first)
+    widths = np.diff(np.append(begins, len(data)))
+    codes = data[begins].astype(np.uint64)
+    for more in (1, 2, 3):
+        at = np.flatnonzero(widths > more)
+        codes[at] |= data[begins[at] + more].astype(np.uint64) << np.uint64(8 * more)
+    return codes, np.concatenate([[0], np.cumsum(first)])[starts]
+
+
 class PartHasher:
-    """Hashes any parts of a byte string after one pass over it."""
+    """Hashes any parts of a string of bytes or 64-bit numbers after one pass over it."""
 
     def __init__(self, fold_case: bool = False):
         self.values = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
@@ -58,7 +70,8 @@ class PartHasher:
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps, dtype=np.uint64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.values[data] * self.powers[:len(data)], out=self.sums[1:])
+        codes = self.values[data] if data.dtype == np.uint8 else mixed(data)
+        np.cumsum(codes * self.powers[:len(data)], out=self.sums[1:])
 
     def parts(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:stop]`` for each pair."""

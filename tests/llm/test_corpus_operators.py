@@ -6,6 +6,7 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -118,13 +119,52 @@ def test_every_single_edit_is_found(spark):
     line = "0123456789abcdefghijklmnop"
     edited = [line[:i] + line[i + 1:] for i in range(len(line))] + [line[:i] + "#" + line[i:] for i in range(len(line) + 1)]
     edited += [line[:i] + "#" + line[i + 1:] for i in range(len(line))]
-    assert missed_pairs(spark, [(line, e) for e in edited], 1) == missed_pairs(spark, [(line, e) for e in edited], None) == 0
+    assert missed_pairs([(line, e) for e in edited], 1) == missed_pairs([(line, e) for e in edited], None) == 0
 
 
-def missed_pairs(spark, pairs, edits):
+def missed_pairs(pairs, edits):
     """How many pairs of lines don't meet under any key."""
-    df = spark.createDataFrame([sorted(p, key=len) for p in pairs], "a string, b string")
-    return df.where(~F.arrays_overlap(line_dedup.probe_keys(F.col("b"), edits), line_dedup.index_keys(F.col("a"), edits))).count()
+    found = [set() for _ in range(2 * len(pairs))]
+    for rows, keys in line_dedup.line_keys(pa.array([line for pair in pairs for line in pair]), edits):
+        for row, key in zip(rows.tolist(), keys.tolist(), strict=True):
+            found[row].add(key)
+    return sum(one.isdisjoint(two) for one, two in zip(found[::2], found[1::2], strict=True))
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_near_a_line_that_stays_go(spark):
+    """Made-up documents, with chains of edited lines, against a comparison of each line with all that stay."""
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abcdefé ghij", k=rng.randint(15, 130))) for _ in range(25)]
+    for line in lines[:12] * 4:
+        for _ in range(rng.randint(1, 5)):
+            i = rng.randrange(len(line))
+            line = line[:i] + rng.choice(["", "#", "##"]) + line[i + 1:]
+        lines.append(line)
+    a = "the committee met on monday to discuss the new budget for schools and roads in the northern district"
+    lines += [a, a.replace("mond", "1234"), a.replace("mond", "1234").replace("road", "5678")]
+    docs = [(i, "\n".join(lines[at] for at in rng.sample(range(len(lines)), 5))) for i in range(30)] + [(30, "\n".join(lines[-3:]))]
+    stay, want = [], {}
+    for doc_id, text in docs:
+        kept = []
+        for line in text.split("\n"):
+            near = (max(0, int(min(len(line), len(s)) ** 0.5 / 2)) if min(len(line), len(s)) >= 20 else 0 for s in stay)
+            if any(s == line or abs(len(s) - len(line)) <= most and edit_distance(s, line) <= most for s, most in zip(stay, near, strict=True)):
+                continue
+            stay.append(line)
+            kept.append(line)
+        if kept:
+            want[doc_id] = "\n".join(kept)
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.text for r in got.collect()} == want
 
 
 def test_longer_lines_may_have_more_edits(spark):
@@ -136,7 +176,7 @@ def test_longer_lines_may_have_more_edits(spark):
             i = rng.randrange(len(other))
             other = other[:i] + rng.choice(["", "#", "##"]) + other[i + 1:]
         pairs.append((line, other))
-    assert missed_pairs(spark, pairs, None) == 0
+    assert missed_pairs(pairs, None) == 0
     line = "the committee met on monday to discuss the new budget for schools and roads in the northern district"
     docs = spark.createDataFrame([(1, line), (2, line.replace("monday", "friday")), (3, line.upper())], "doc_id long, text string")
     assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()} == {1, 3}
