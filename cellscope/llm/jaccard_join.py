@@ -1,12 +1,12 @@
 """Joining near-duplicate texts by the Jaccard similarity of their word shingles.
 
-A text's shingles are put in one order that all texts share, common shingles
+A text's shingles are put in one order that all texts share, the more common ones
 last. Two similar texts share one of their first shingles, so an index of just
 these finds every pair. Positions and sizes in the index rule out most pairs
-unseen. Texts that stand next to each other in an index list are compared first;
+unseen. The texts of an index list are compared with its first one before all others;
 what they link shares its answers, and only pairs between different groups are
-compared after that. So a list of a thousand near copies costs a thousand
-comparisons and not their square.
+compared after that, a few of each text at a time. So a list of a thousand near
+copies costs a thousand comparisons and not their square.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
 COUNTED_AT_ONCE = 4_000_000
+COMMON_FROM = 16
 
 
 def set_key(shingles: np.ndarray) -> int | None:
@@ -55,7 +56,7 @@ def _repeated_shingles(docs: DataFrame) -> DataFrame:
     return partial.groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-def _index_texts(docs: DataFrame, common: KeySieve) -> DataFrame:
+def _index_texts(docs: DataFrame, common: list[KeySieve]) -> DataFrame:
     """Each text's ``doc_id, n_shingles, text_set`` and its first shingles in the shared order.
 
     ``text_set`` identifies the set of shingles, NULL for none. A set's ``first``
@@ -74,8 +75,8 @@ def _index_texts(docs: DataFrame, common: KeySieve) -> DataFrame:
                     first = None
                     if n and key not in listed:
                         listed.add(key)
-                        late = common.holds(own)
-                        first = np.concatenate([own[~late], own[late]])[:n - (4 * n + 4) // 5 + 1].view(np.int64)
+                        order = np.argsort(sum(sieve.holds(own).astype(np.int8) for sieve in common), kind="stable")
+                        first = own[order[:n - (4 * n + 4) // 5 + 1]].view(np.int64)
                     sizes.append(n)
                     keys.append(key)
                     firsts.append(first)
@@ -88,7 +89,7 @@ def _index_texts(docs: DataFrame, common: KeySieve) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, wanted: KeySieve) -> DataFrame:
-    """Shingles of the sets in the sieve: ``text_set, items``, cut to 32 bits each."""
+    """Shingles of the sets in the sieve: ``text_set, items``."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +102,9 @@ def _whole_sets(docs: DataFrame, wanted: KeySieve) -> DataFrame:
                 given.update(keys)
                 yield pa.record_batch({
                     "text_set": pa.array(keys, pa.int64()),
-                    "items": pa.array([own[k].astype(np.uint32).view(np.int32) for k in keys], pa.list_(pa.int32()))})
+                    "items": pa.array([own[k].view(np.int64) for k in keys], pa.list_(pa.int64()))})
 
-    found = docs.select("text").mapInArrow(collect, "text_set long, items array<int>")
+    found = docs.select("text").mapInArrow(collect, "text_set long, items array<long>")
     return found.groupBy("text_set").agg(F.first("items").alias("items"))
 
 
@@ -128,19 +129,38 @@ def _enough_met(met: DataFrame) -> DataFrame:
         F.col("id").alias("a"), F.col("other").alias("b"))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, work: WorkTables, name: str) -> DataFrame:
-    """The pairs ``a, b`` of sets whose intersection holds at least 80% of their union."""
+def _link_groups(pairs: DataFrame, links: DataFrame, groups: DataFrame, docs: DataFrame, work: WorkTables,
+                 name: str) -> tuple[DataFrame, DataFrame]:
+    """Compare the pairs ``a, b`` of sets that no group joins yet; return all links and groups then known.
+
+    Two sets link if their intersection holds at least 80% of their union. In each
+    turn a set is compared with four times as many others as before, then pairs
+    that have come into one group are left out.
+    """
     pairs = work.keep(pairs, f"{name}-pairs")
     wanted = KeySieve(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    sets = work.keep(_whole_sets(docs, wanted), f"{name}-sets")
-    both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    shared = F.size(F.array_intersect("in_a", "in_b"))
-    links = work.keep(both.where(9 * shared >= 4 * (F.size("in_a") + F.size("in_b"))).select("a", "b"), name)
-    work.drop(f"{name}-pairs", f"{name}-sets")
-    return links
-
-
-def near_duplicate_groups(docs: DataFrame, common_from: int = 16) -> DataFrame:
+    sets, turn = work.keep(_whole_sets(docs, wanted), f"{name}-sets"), 0
+    while True:
+        for side in ("a", "b"):
+            own = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+            pairs = pairs.join(own, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+        nth = F.row_number().over(W.partitionBy("b").orderBy("a"))
+        pairs = work.keep(pairs.where("group_a <> group_b").select("a", "b", nth.alias("nth")), f"{name}-open-{turn}")
+        if pairs.isEmpty():
+            work.drop(f"{name}-sets")
+            return links, groups
+        now = pairs.where(F.col("nth") <= 4 ** turn).select("a", "b")
+        both = now.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
+        shared = F.size(F.array_intersect("in_a", "in_b"))
+        found = work.keep(both.where(9 * shared >= 4 * (F.size("in_a") + F.size("in_b"))).select("a", "b"), f"{name}-{turn}")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links, work, f"{name}-groups-{turn}")
+        pairs = pairs.where(F.col("nth") > 4 ** turn).select("a", "b")
+        turn += 1
+
+
+def near_duplicate_groups(docs: DataFrame, common_from: int = COMMON_FROM) -> DataFrame:
     """Group texts that links of 80% common five-word shingles connect: ``doc_id, n_shingles, component_id``.
 
     One row per input row. Words are runs of anything but ASCII white space, A to Z
@@ -152,8 +172,10 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 16) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     work = WorkTables(spark, "jaccard-join")
-    common = KeySieve(_repeated_shingles(docs).where(F.col("n") >= common_from), "shingle")
-    texts = work.keep(_index_texts(docs, common), "texts")
+    common = work.keep(_repeated_shingles(docs).where(F.col("n") >= common_from), "common")
+    sieves = [KeySieve(common, "shingle")]
+    sieves += [KeySieve(common.where(F.col("n") >= common_from * 4 ** i), "shingle", bits=24) for i in range(1, 6)]
+    texts = work.keep(_index_texts(docs, sieves), "texts")
 
     # The index lists: every shingle's sets by size. Lists of one set can't link anything.
     entries = texts.where("first is not null").select(
@@ -163,9 +185,10 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 16) -> DataFrame:
                            F.lag("id").over(order).alias("last"), F.lead("id").over(order).alias("next"))
     lists = work.keep(lists.where("last <> own.id or next <> own.id"), "lists")
 
+    nothing = spark.createDataFrame([], "a long, b long")
     near = lists.where("pivot.id <> own.id").where(_may_link("own", "pivot"))
-    links = _linked(_enough_met(near.select(F.col("own").alias("one"), F.col("pivot").alias("two"))), docs, work, "links")
-    groups = connected_components(links, work, "groups")
+    links, groups = _link_groups(_enough_met(near.select(F.col("own").alias("one"), F.col("pivot").alias("two"))),
+                                 nothing, nothing.toDF("node", "component"), docs, work, "near")
 
     # Only pairs between different groups can still add something.
     grouped = lists.select("shingle", "own", F.col("own.id").alias("node")).join(groups, "node", "left").select(
@@ -175,10 +198,7 @@ def near_duplicate_groups(docs: DataFrame, common_from: int = 16) -> DataFrame:
                            .where("low < high").select("shingle", "own", "group"), "open-lists")
     left, right = open_lists.toDF("shingle", "one", "group_one"), open_lists.toDF("shingle", "two", "group_two")
     across = left.join(right, "shingle").where("group_one < group_two").where(_may_link("one", "two"))
-    more = _linked(_enough_met(across.select("one", "two")), docs, work, "more-links")
-    work.drop("lists", "open-lists")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), work, "all-groups")
+    _, groups = _link_groups(_enough_met(across.select("one", "two")), links, groups, docs, work, "across")
 
     own = texts.select("doc_id", "n_shingles", F.col("text_set").alias("node")).join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))

@@ -81,11 +81,12 @@ def mixed_documents(docs: DataFrame, seed: int = 42, **options) -> DataFrame:
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(1)
     takes = takes.groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), F.col("size").alias("taken_size")).agg(
         F.sum(times).alias("times"), F.count("*").alias("rows"))
-    same = (F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source"))
-            & (count_words(F.col("text")) == F.col("taken_size")))
-    names = docs.columns
+    # As one struct, the documents' columns can't clash with those of the mix.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = (F.col("doc.doc_id").eqNullSafe(F.col("taken_id")) & F.col("doc.source").eqNullSafe(F.col("taken_source"))
+            & (count_words(F.col("doc.text")) == F.col("taken_size")))
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("times") / F.col("rows")))).alias("copy")
-    return docs.join(takes, same).where("times > 0").select(*[docs[c] for c in names], copies).select(*names)
+    return rows.join(takes, same).where("times > 0").select("doc", copies).select("doc.*")
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
