@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.codec import json_object
 from cellscope.functions.timeparts import parse_event_time, seconds_between, utc_hour
 from cellscope.operators.quantiles import group_stats, interpolated, positions_at
-from cellscope.session import new_run_dir
+from cellscope.session import stored
 from cellscope.sources.stream import decode_records
 from cellscope.sources.tables import read_stream_records
 
@@ -27,14 +27,11 @@ def arrival_lag_profile(decoded: DataFrame) -> DataFrame:
     Percentiles interpolate at 0-based position (n - 1) * p of the sorted
     lags, found by distributed rank selection rather than per-hour sorting.
     """
-    lags = decoded.select(
+    # The ranks take several passes, so the decoded lags are stored between them.
+    lags = stored(decoded.select(
         utc_hour("arrival_ts").alias("arrival_hour"),
         seconds_between("arrival_ts", parse_event_time("timestamp")).alias("lag_s"),
-    ).filter(F.col("lag_s").isNotNull())
-    # The ranks take several passes, so the decoded lags are stored between them.
-    path = new_run_dir(lags.sparkSession, "arrival-lags")
-    lags.write.parquet(path)
-    lags = lags.sparkSession.read.schema(lags.schema).parquet(path)
+    ).filter(F.col("lag_s").isNotNull()), "arrival-lags")
     base = lags.groupBy("arrival_hour").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("lag_s").alias("max_lag"),

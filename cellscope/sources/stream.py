@@ -22,15 +22,26 @@ KAFKA_COLUMNS = {
 def as_records(rows: DataFrame, columns: dict) -> DataFrame:
     """Broker rows as stream records; ``columns`` maps record columns to the broker's.
 
-    A broker that numbers each partition by itself repeats ``seq_no`` across
-    partitions; jobs that compare sequence numbers need one stream per partition.
+    ``data`` (the payload) and ``arrival_ts`` are all that the KPI jobs need; other
+    columns that a broker's layout lacks are left out. A broker that numbers each
+    partition by itself repeats ``seq_no`` across partitions; jobs that compare
+    sequence numbers need one stream per partition.
     """
-    return rows.select(*[F.col(columns.get(f.name, f.name)).cast(f.dataType).alias(f.name)
-                         for f in STREAM_RECORD_SCHEMA.fields])
+    names = {f.name: columns.get(f.name, f.name) for f in STREAM_RECORD_SCHEMA.fields}
+    missing = sorted(names[c] for c in ("arrival_ts", "data") if names[c] not in rows.columns)
+    if missing:
+        raise ValueError(f"the stream has no columns {missing}; its columns are {rows.columns}")
+    return rows.select(*[F.col(names[f.name]).cast(f.dataType).alias(f.name)
+                         for f in STREAM_RECORD_SCHEMA.fields if names[f.name] in rows.columns])
 
 
 def broker_stream(spark: SparkSession, fmt: str, options: dict, columns: dict = KAFKA_COLUMNS) -> DataFrame:
-    """Subscribe to a record stream of an installed format."""
+    """Subscribe to a record stream of an installed format.
+
+    ``options`` name the stream and its servers, as the format expects them. The first
+    start reads from the latest position, as streaming formats do by default; later
+    starts go on from the checkpoint.
+    """
     return as_records(spark.readStream.format(fmt).options(**options).load(), columns)
 
 

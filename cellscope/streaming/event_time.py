@@ -6,9 +6,12 @@ property of each row rather than of how the stream was cut.  Each trigger
 stores its partial sums per window, and readers add them up: no row is lost to
 a watermark, whatever order rows arrive in and however far ahead a device's
 clock runs.  A window is closed once the arrival clock has passed its end by
-the allowed lateness.
+the allowed lateness; the trigger that closes it appends it to the table of final
+windows, once.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ LATENESS_S = 600
 WINDOW_SCHEMA = (
     "window_start timestamp, operator string, rows bigint, s_signal double, s_precision double, last_arrival timestamp"
 )
+FINAL_SCHEMA = "window_start timestamp, operator string, rows bigint, avg_signal_strength double, avg_precision double"
 QUARANTINE_SCHEMA = "seq_no bigint, arrival_ts timestamp, event_time timestamp, lateness_s bigint, reason string"
 
 
@@ -71,8 +75,11 @@ class EventTimeJob:
                  window_s: int = WINDOW_S, lateness_s: int = LATENESS_S):
         self.checkpoint_dir = checkpoint_dir
         self.window_s = window_s
+        self.open_us = (window_s + lateness_s) * 1_000_000
+        self._clock = None
         self.lateness_s = lateness_s
         self.windows = BatchTable(spark, join_path(out_root, "windows"), WINDOW_SCHEMA, merge=merged_windows)
+        self.final = BatchTable(spark, join_path(out_root, "final-windows"), FINAL_SCHEMA)
         self.quarantine = BatchTable(spark, join_path(out_root, "late-quarantine"), QUARANTINE_SCHEMA)
 
     def start(self, records: DataFrame, trigger=None):
@@ -89,25 +96,50 @@ class EventTimeJob:
             self.windows.write(sums.withColumn("day", utc_date("window_start")), batch_label(epoch_id))
             late = late_quarantine(timed, self.lateness_s)
             self.quarantine.write(late.withColumn("day", utc_date("arrival_ts")), batch_label(epoch_id))
+            self._append_closed(on_time(timed, self.lateness_s), batch_label(epoch_id))
             self.windows.fold()
+            self.final.fold()
             self.quarantine.fold()
         finally:
             timed.unpersist()
 
-    def read_windows(self, closed_only: bool = False) -> DataFrame:
-        """Windows of all rows so far, or only those that no later arrival can change."""
-        sums = self.windows.read()
+    def _append_closed(self, rows: DataFrame, label: str) -> None:
+        """Append the windows that this batch's arrivals have closed."""
+        now = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+        if now is None:
+            return
+        if self._clock is None:  # the first batch since the start
+            earlier = self.windows.read().where(F.col("label") < label)
+            self._clock = earlier.agg(F.max(F.unix_micros("last_arrival"))).first()[0] or 0
+        if now > self._clock:
+            closing = F.unix_micros("window_start") + self.open_us
+            closed = self._means(self.windows.read(self._days_closing(now))).where((closing > self._clock) & (closing <= now))
+            self.final.write(closed.withColumn("day", utc_date("window_start")), label)
+            self._clock = now
+
+    def _days_closing(self, now: int):
+        """Days of the windows that close between the last batch and ``now``; None, for all, after the first one."""
+        if not self._clock:
+            return None
+        first, last = ((us - self.open_us) // 86_400_000_000 for us in (self._clock, now))
+        return [dt.date(1970, 1, 1) + dt.timedelta(days=n) for n in range(first, last + 1)]
+
+    def _means(self, sums: DataFrame) -> DataFrame:
         merged = sums.groupBy("window_start", "operator").agg(
             F.sum("rows").alias("rows"), F.sum("s_signal").alias("s_signal"), F.sum("s_precision").alias("s_precision"))
-        if closed_only:
-            now = sums.agg(F.unix_micros(F.max("last_arrival"))).first()[0] or 0
-            open_us = (self.window_s + self.lateness_s) * 1_000_000
-            merged = merged.where(F.unix_micros("window_start") + open_us < now)
         return merged.select(
             "window_start", "operator", "rows",
             (F.col("s_signal") / F.col("rows")).alias("avg_signal_strength"),
             (F.col("s_precision") / F.col("rows")).alias("avg_precision"),
         )
 
+    def read_windows(self) -> DataFrame:
+        """Windows of all rows so far."""
+        return self._means(self.windows.read())
+
+    def read_final(self) -> DataFrame:
+        """Windows that the arrival clock has closed, as they were appended."""
+        return self.final.read().drop("day", "label")
+
     def read_quarantine(self) -> DataFrame:
         return self.quarantine.read().drop("day", "label")

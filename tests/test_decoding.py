@@ -80,10 +80,23 @@ def test_event_windows_keep_every_record(spark, scratch, source):
     job.start(source, trigger={"availableNow": True}).awaitTermination()
     windows = {(r.window_start - START).total_seconds(): r.rows for r in job.read_windows().collect()}
     assert windows == {0: 4, 3900: 1, 7200: 1}
-    assert job.read_windows(closed_only=True).count() == 1
+    assert job.read_final().count() == 1
     assert job.read_quarantine().count() == 0
 
 
+def test_each_window_is_appended_once_across_triggers_and_restarts(spark, scratch):
+    for stop in range(3):
+        rows = [measurement(100 * stop + i, 1700 * stop + 60 * i, 1700 * stop + 60 * i - 30, -80) for i in range(1, 28)]
+        for part in (rows[:9], rows[9:18], rows[18:]):
+            spark.createDataFrame(part, RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        job = EventTimeJob(spark, f"{scratch}/out", f"{scratch}/ck")
+        job.start(file_stream(spark, f"{scratch}/in", max_files_per_trigger=1), trigger={"availableNow": True}).awaitTermination()
+    final, whole = job.read_final().collect(), job.read_windows()
+    last = START + dt.timedelta(seconds=1700 * 2 + 60 * 27)
+    assert sorted(final) == sorted(r for r in whole.collect() if r.window_start + dt.timedelta(seconds=900) <= last)
+    assert len(final) > 10
+
+
 def test_archive_and_resend_filter_keep_late_records(spark, scratch, source):
     now = {"availableNow": True}
     start_raw_archive(source, f"{scratch}/raw", f"{scratch}/ck1", now).awaitTermination()
@@ -99,6 +112,23 @@ def test_broker_columns_feed_the_kpi_job(spark, scratch, source):
     assert job.read_kpis().count() == 3
 
 
+def test_a_layout_needs_only_payload_and_arrival_time(spark, scratch, source):
+    layout = {"data": "body", "arrival_ts": "received"}
+    job = KpiStreamJob(spark, f"{scratch}/lake", f"{scratch}/ck", f"{scratch}/audit")
+    run_bounded(job, as_records(source.selectExpr("data as body", "arrival_ts as received", "1 as timestamp"), layout))
+    assert job.read_kpis().count() == 3
+    with pytest.raises(ValueError, match="received"):
+        as_records(source, layout)
+
+
+def test_a_resend_stored_before_its_earlier_copy_goes(spark, scratch):
+    first, again = measurement(1, 5, 0, -80), measurement(2, 50, 0, -80)
+    for row in (again, first):
+        spark.createDataFrame([row], RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        start_dedup(file_stream(spark, f"{scratch}/in"), f"{scratch}/kept", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    assert [r.seq_no for r in read_deduplicated(spark, f"{scratch}/kept").collect()] == [1]
+
+
 def test_trend_compares_with_the_day_before_only(spark):
     from cellscope.operators.kpis import operator_signal_trend
     rows = [(" X", "2026-03-01 10:00:00", -80.0), ("x", "2026-03-02 10:00:00", -70.0), ("x", "2026-03-04T10:00:00Z", -60.0)]
