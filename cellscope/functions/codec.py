@@ -53,6 +53,12 @@ def json_object(text) -> Column:
     return F.get(_json_objects(F.array(_col(text))), F.lit(0))
 
 
+def json_texts(texts, fields: list) -> Column:
+    """Structs of the given fields as text, each named ``<field>_text``, from an array of JSON objects."""
+    found = _json_objects(_col(texts), ", ".join(f"`{f}` string" for f in fields))
+    return F.transform(found, lambda x: F.struct(*[x[f].alias(f"{f}_text") for f in fields]))
+
+
 def decode_measurements(texts) -> Column:
     """Structs of the nine measurement fields, parsed from an array of JSON texts.
 

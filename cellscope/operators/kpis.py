@@ -101,6 +101,24 @@ def operator_signal_trend(clean: DataFrame) -> DataFrame:
     return daily.withColumn("change", change)
 
 
+def operator_coverage_ranking(clean: DataFrame) -> DataFrame:
+    """Operators of each area ranked by mean signal, best first, equal ones by name.
+
+    An area is a postal code with lost leading zeros put back; rows with any other
+    postal code, or without a finite signal, are left out. Names are made canonical on
+    partial rows, as in ``canonical_operator_kpis``.
+    """
+    ship_package(clean.sparkSession)
+    digits = F.regexp_extract("postal_code", r"^([0-9]{1,5})(\.0)?\z", 1)
+    signal = _wide("signal")
+    partial = clean.where(has_non_blank("operator") & (digits != "") & (F.abs(signal) < float("inf"))).groupBy(
+        "operator", F.lpad(digits, 5, "0").alias("area")).agg(F.count("*").alias("n"), F.sum(signal).alias("s_signal"))
+    named = partial.withColumn("canonical", canonical_name(F.col("operator"))).groupBy("area", "canonical").agg(
+        F.sum("n").alias("rows"), (F.sum("s_signal") / F.sum("n")).alias("avg_signal_strength"))
+    place = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("avg_signal_strength"), "canonical"))
+    return named.select("area", "canonical", place.alias("rank"), "rows", "avg_signal_strength")
+
+
 def hourly_operator_kpis(clean: DataFrame) -> DataFrame:
     """Mean signal and precision per UTC measurement hour and exact operator."""
     timed = clean.withColumn("event_time", parse_event_time("timestamp")).filter(
@@ -212,6 +230,10 @@ def run_operator_signal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return operator_signal_trend(clean_stream(spark, data_dir))
 
 
+def run_operator_coverage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_coverage_ranking(clean_stream(spark, data_dir))
+
+
 def run_signal_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_quality_bands(clean_stream(spark, data_dir))
 
