@@ -41,7 +41,7 @@ def run_notebook(spark: SparkSession, csv_path: str, out_root: str) -> DataFrame
     try:
         outputs = notebook_outputs(logs)
         for name, df in outputs.items():
-            df.coalesce(1).write.mode("overwrite").parquet(join_path(out_root, name))
+            df.write.mode("overwrite").parquet(join_path(out_root, name))
     finally:
         logs.unpersist()
     return spark.read.parquet(join_path(out_root, "operator_report"))

@@ -26,14 +26,8 @@ def spread(df: DataFrame) -> DataFrame:
     leave the per-row parsing to one core; large inputs have many splits and
     are returned untouched, so they never pay for an extra shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def with_null_token_as_null(df: DataFrame, columns=None) -> DataFrame:
