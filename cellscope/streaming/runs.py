@@ -15,6 +15,7 @@ from cellscope.sources.tables import table_path
 from cellscope.streaming.event_time import EventTimeJob
 from cellscope.streaming.kpi_history import KpiHistoryJob
 from cellscope.streaming.kpi_job import KpiStreamJob, run_bounded
+from cellscope.streaming.late_correction import LateCorrectionJob
 from cellscope.streaming.state_jobs import (
     CurrentKpiTable, read_deduplicated, read_raw_archive, read_status_totals, start_dedup, start_raw_archive,
     start_status_totals,
@@ -79,6 +80,14 @@ def run_stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_time_run(spark, data_dir).read_quarantine()
 
 
+def run_stream_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute windows of all measurements, late ones merged in."""
+    root = new_run_dir(spark, "late-correction")
+    job = LateCorrectionJob(spark, join_path(root, "out"), join_path(root, "checkpoint"))
+    job.start(records_stream(spark, data_dir), trigger=BOUNDED).awaitTermination()
+    return job.read_windows()
+
+
 def run_stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "status-totals")
     start_status_totals(records_stream(spark, data_dir), join_path(root, "out"), join_path(root, "checkpoint"),

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cellscope.operators.outages import outage_episodes
+from cellscope.operators.outages import outage_episodes, run_shared_outages, shared_outages
 from cellscope.plans.backfill import read_repairs, repair_lake
 from cellscope.schema import KPI_DDL, KPI_TABLE, STATUS_TABLE
 from cellscope.sources.lake import read_batches, write_batches
@@ -15,6 +15,7 @@ from cellscope.sources.stream import file_stream
 from cellscope.streaming.batch_table import BatchTable, batch_label
 from cellscope.streaming.kpi_history import KpiHistoryJob
 from cellscope.streaming.kpi_job import KpiStreamJob, interval_outputs, interval_sums, run_bounded
+from cellscope.streaming.runs import run_stream_event_time_kpis, run_stream_late_correction, run_stream_late_quarantine
 
 RECORD = "seq_no long, shard_id string, partition_key string, arrival_ts timestamp, data binary"
 START = dt.datetime(2026, 3, 2, 22, 0, 0)
@@ -37,7 +38,45 @@ def test_outages_match_runs_found_in_order(spark, range_s):
              rng.choice(["0", "1", "2", "2.0", "3", "3"])) for i in range(1500)]
     rows += [(2000 + i, "5", START + dt.timedelta(seconds=40 * i), "3.0") for i in range(60)]
     measurements = spark.createDataFrame(rows, "seq_no long, postal_code string, event_time timestamp, status string")
-    assert sorted(tuple(r) for r in outage_episodes(measurements, range_s).collect()) == episodes(rows)
+    assert sorted(tuple(r) for r in outage_episodes(measurements, range_s=range_s).collect()) == episodes(rows)
+
+
+@pytest.mark.parametrize("range_s", [40, 10**7])
+def test_shared_outages_match_a_check_of_every_second(spark, range_s):
+    rng = random.Random(5)
+    rows = [(i, rng.choice("12"), rng.choice("abc"), START + dt.timedelta(seconds=rng.randrange(300)), rng.choice("023")) for i in range(220)]
+    got = shared_outages(spark.createDataFrame(
+        rows, "seq_no long, postal_code string, canonical string, event_time timestamp, status string"), range_s=range_s).collect()
+    want = []
+    for code in "12":
+        state, level, began = {}, [], None
+        for second in range(301):
+            now = START + dt.timedelta(seconds=second)
+            state.update({r[2]: r[4] != "0" for r in sorted(rows) if r[1] == code and r[3] == now})
+            down = sum(state.values())
+            if down >= 2:
+                began, level = began or now, [*level, down]
+            elif began:
+                want.append((code, began, now, max(level)))
+                began, level = None, []
+        if began:
+            want.append((code, began, None, max(level)))
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_shared_outages_of_the_stream_have_two_operators_at_least(spark, small_dir):
+    found = run_shared_outages(spark, small_dir).collect()
+    assert all(r.operators >= 2 and (r.ended_at is None or r.started_at < r.ended_at) for r in found)
+
+
+def test_late_rows_are_merged_into_their_windows(spark, small_dir):
+    windows = {(r.window_start, r.operator): r for r in run_stream_late_correction(spark, small_dir).collect()}
+    on_time = {(r.window_start, r.operator): r for r in run_stream_event_time_kpis(spark, small_dir).collect()}
+    assert {key for key, r in windows.items() if r.rows > r.late_rows} == set(on_time)
+    assert all(windows[key].rows - windows[key].late_rows == r.rows for key, r in on_time.items())
+    assert all(windows[key].published_signal == pytest.approx(r.avg_signal_strength) for key, r in on_time.items())
+    late = run_stream_late_quarantine(spark, small_dir).where("reason = 'late'").count()
+    assert sum(r.late_rows for r in windows.values()) == late > 0
 
 
 def record(seq, arrival_s, signal):
