@@ -1,6 +1,8 @@
 """Helpers that several corpus operators share."""
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,27 @@ class WorkTables:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can do so.
+
+    Python workers live on between tasks and stages, and what they hold counts
+    against their executor.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def returning_memory(scan: Callable) -> Callable:
+    """The scan of a task's batches, before and after which the worker returns memory that it doesn't need."""
+    def run(batches: Iterator) -> Iterator:
+        return_memory()
+        yield from scan(batches)
+        return_memory()
+
+    return run
+
+
 def with_hits(df: DataFrame, column: str, wanted: DataFrame, key: str) -> DataFrame:
     """Add ``hit``: false only where the hash in ``column`` is not among the hashes ``key`` of ``wanted``.
 

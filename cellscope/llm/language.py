@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.llm.common import return_memory
 from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
@@ -184,6 +185,7 @@ def score_languages(docs: DataFrame, model: LanguageModel, steady_chars: int = 5
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        return_memory()
         model, table = shared.value, _letter_table()
         langs = np.array(model.langs, object)
         for texts, judged in batches:

@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm.common import WorkTables, with_hits
+from cellscope.llm.common import WorkTables, returning_memory, with_hits
 from cellscope.llm.text_hashes import KeySieve, PartHasher, characters, mixed, text_chunks
 from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
 COUNTED = "etaonis "
 PIECE = 16
+CHUNK_BYTES = 1 << 17
 STARS = 2
 
 
@@ -72,7 +73,7 @@ def _least_pieces(hasher: PartHasher, begins: np.ndarray, counts: np.ndarray, le
 def line_keys(lines: pa.Array, edits: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Keys of the lines, as (row, key) arrays; lines within the allowed edits share one."""
     hasher = PartHasher()
-    for first, data, starts in text_chunks(lines):
+    for first, data, starts in text_chunks(lines, CHUNK_BYTES):
         codes, starts = characters(data, starts)
         hasher.load(codes)
         lengths = np.diff(starts)
@@ -110,7 +111,7 @@ def _keyed(edits: int | None, wanted: KeySieve | None = None) -> Callable:
                     rows, keys = rows[held], keys[held]
                 yield pa.record_batch({"key": keys.view(np.int64), "id": batch.column(0).take(pa.array(rows))})
 
-    return scan
+    return returning_memory(scan)
 
 
 def _with_wanted_keys(edits: int | None, wanted: KeySieve) -> Callable:
@@ -120,7 +121,7 @@ def _with_wanted_keys(edits: int | None, wanted: KeySieve) -> Callable:
             held = [rows[wanted.holds(keys)] for rows, keys in line_keys(batch.column(1), edits)]
             yield batch.take(pa.array(np.unique(np.concatenate(held or [np.zeros(0, np.int64)])), pa.int64()))
 
-    return scan
+    return returning_memory(scan)
 
 
 def _letter_counts(line: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cellscope.llm.common import WorkTables
+from cellscope.llm.common import WorkTables, returning_memory
 from cellscope.session import ship_package
 from cellscope.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInPandas(cut, "row_id long, doc_id long, " + PIECES)
+    return rows.mapInPandas(returning_memory(cut), "row_id long, doc_id long, " + PIECES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -66,7 +66,7 @@ class PartHasher:
     def load(self, data: np.ndarray) -> None:
         if len(self.powers) <= len(data):
             for name, base in (("powers", BASE), ("inverses", pow(BASE, -1, 1 << 64))):
-                steps = np.full(max(len(data), CHUNK_BYTES) + 1, base, np.uint64)
+                steps = np.full(len(data) + len(data) // 4 + 1, base, np.uint64)
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps, dtype=np.uint64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
