@@ -2,7 +2,10 @@
 
 import datetime as dt
 import os
+import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +151,32 @@ def test_schema_report_counts_files_by_column(spark, scratch):
     got = {tuple(r) for r in lake_schema_report(spark, f"{scratch}/lake").collect()}
     assert got == {("t", "name", "string", True, 1 + files), ("t", "n", "bigint | double", True, 1 + files),
                    ("t", "job", "string", True, files), ("an other table", "value", "double", True, 1)}
+
+
+def _many_batches(spark, root, batches=40):
+    """One hour with a folder for each batch."""
+    for batch in range(batches):
+        os.makedirs(f"{root}/year=2024/month=03/day=05/hour=07/batch_id={batch}")
+        pq.write_table(pa.table({"operator": ["a"], "postal_code": ["04410"], "avg_signal_strength": [-80.0 - batch],
+                                 "avg_precision": [5.0]}), f"{root}/year=2024/month=03/day=05/hour=07/batch_id={batch}/part-0.parquet")
+
+
+def _tasks(spark, build):
+    """Number of tasks in each stage that ``build`` starts."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "listing")
+    build()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
+@pytest.mark.parametrize("read", [
+    list_parquet_files, read_lake_table,
+    lambda spark, root: read_batches(spark, root, KPI_DDL),
+    lambda spark, root: hour_range_read(spark, root, "2024-03-05 07:00", "2024-03-05 08:00", KPI_DDL),
+], ids=["listing", "table", "batches", "hours"])
+def test_listing_a_table_takes_few_tasks_however_many_batches_it_has(spark, scratch, read):
+    _many_batches(spark, f"{scratch}/kpi-operator")
+    assert max(_tasks(spark, lambda: read(spark, f"{scratch}/kpi-operator")), default=0) <= 2 * spark.sparkContext.defaultParallelism
+    assert read(spark, f"{scratch}/kpi-operator").count() == 40
