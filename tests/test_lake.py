@@ -14,6 +14,7 @@ from cellscope.sources.lake import (
     write_batches,
 )
 from cellscope.plans.catalog import refresh_table, register_table, unregister_table
+from cellscope.plans.dashboard import load_report
 from cellscope.plans.lake_schema import lake_schema_report
 from cellscope.plans.maintenance import compact_table
 from cellscope.schema import KPI_DDL
@@ -180,3 +181,10 @@ def test_listing_a_table_takes_few_tasks_however_many_batches_it_has(spark, scra
     _many_batches(spark, f"{scratch}/kpi-operator")
     assert max(_tasks(spark, lambda: read(spark, f"{scratch}/kpi-operator")), default=0) <= 2 * spark.sparkContext.defaultParallelism
     assert read(spark, f"{scratch}/kpi-operator").count() == 40
+
+
+def test_report_reads_the_small_files_of_its_table_once(spark, scratch):
+    _many_batches(spark, f"{scratch}/kpi-operator")
+    report = load_report(spark, f"{scratch}/kpi-operator")
+    assert not [name for name in report["scatter"].inputFiles() if scratch in name]
+    assert report["scatter"].count() == 40 and report["tail"].count() == 5
