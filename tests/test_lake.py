@@ -183,6 +183,15 @@ def test_listing_a_table_takes_few_tasks_however_many_batches_it_has(spark, scra
     assert read(spark, f"{scratch}/kpi-operator").count() == 40
 
 
+def test_schema_report_lists_files_in_its_own_tasks(spark, scratch):
+    _many_batches(spark, f"{scratch}/kpi-operator")
+    os.makedirs(f"{scratch}/kpi-operator/.hour=07.old")
+    pq.write_table(pa.table({"retired": [1]}), f"{scratch}/kpi-operator/.hour=07.old/part-0.parquet")
+    assert _tasks(spark, lambda: lake_schema_report(spark, scratch)) == []
+    assert {(r.column_name, r.files) for r in lake_schema_report(spark, scratch).collect()} == {
+        (name, 40) for name in ("operator", "postal_code", "avg_signal_strength", "avg_precision")}
+
+
 def test_report_reads_the_small_files_of_its_table_once(spark, scratch):
     _many_batches(spark, f"{scratch}/kpi-operator")
     report = load_report(spark, f"{scratch}/kpi-operator")
