@@ -173,10 +173,10 @@ def _tasks(spark, build):
 
 
 @pytest.mark.parametrize("read", [
-    read_table_history, list_parquet_files, read_lake_table,
+    read_table_history, read_parquet_tolerant, list_parquet_files, read_lake_table,
     lambda spark, root: read_batches(spark, root, KPI_DDL),
     lambda spark, root: hour_range_read(spark, root, "2024-03-05 07:00", "2024-03-05 08:00", KPI_DDL),
-], ids=["history", "listing", "table", "batches", "hours"])
+], ids=["history", "tolerant", "listing", "table", "batches", "hours"])
 def test_listing_a_table_takes_few_tasks_however_many_batches_it_has(spark, scratch, read):
     _many_batches(spark, f"{scratch}/kpi-operator")
     assert max(_tasks(spark, lambda: read(spark, f"{scratch}/kpi-operator")), default=0) <= 2 * spark.sparkContext.defaultParallelism
