@@ -39,16 +39,24 @@ def describe_basic(logs: DataFrame, columns=LOG_TEXT_COLUMNS) -> DataFrame:
     """count, mean, sample stddev, min and max of each text column.
 
     Mean and stddev are over the values that read as numbers; min and max
-    compare the texts themselves, in code point order.
+    compare the texts themselves, in code point order.  All columns are
+    described side by side: grouping by column would sort every value first,
+    as Spark keeps no smallest text in a hash table.
     """
-    melted = _melt(logs, columns).withColumn("number", parse_number("value"))
-    return melted.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("number").alias("mean"),
-        F.stddev_samp("number").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    values = logs.select(*columns, *[parse_number(c).alias(f"{c}_number") for c in columns])
+    described = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(c).alias("count"),
+            F.avg(f"{c}_number").alias("mean"),
+            F.stddev_samp(f"{c}_number").alias("stddev"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
+        )
+        for c in columns
+    ]
+    whole = values.agg(F.count(F.lit(1)).alias("rows"), F.array(*described).alias("described"))
+    return whole.where("rows > 0").select(F.inline("described"))
 
 
 def data_quality_profile(logs_raw: DataFrame, columns=LOG_TEXT_COLUMNS, row_key=None) -> DataFrame:
