@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import canonical, group, load
+from cellscope.operators import profiling
 from cellscope.operators.lake_audit import run_union_by_name
 from cellscope.operators.profiling import run_operator_name_variants, run_preview_head
 from cellscope.operators.stats import run_approx_column_statistics, run_column_statistics
@@ -66,3 +67,13 @@ def test_approximate_quartiles_are_near_the_exact_ones(spark, small_dir):
 def test_repeated_runs_of_a_preview_agree(spark, small_dir):
     ids = [run_preview_head(spark, small_dir).agg(F.sum("log_id")).first()[0] for _ in range(2)]
     assert ids[0] == ids[1]
+
+
+def test_description_needs_no_sort(spark, capsys):
+    logs = spark.createDataFrame([("2", "b"), ("10", None), ("x", "a")], "signal string, operator string")
+    described = profiling.describe_basic(logs, ["signal", "operator"])
+    described.explain()
+    assert "Sort [" not in capsys.readouterr().out
+    assert {r.column_name: (r["count"], r.mean, r.min, r.max) for r in described.collect()} == {
+        "signal": (3, 6.0, "10", "x"), "operator": (2, None, "a", "b")}
+    assert profiling.describe_basic(logs.limit(0), ["signal"]).count() == 0
