@@ -38,6 +38,24 @@ def test_batches_land_in_clock_folders_and_replays_replace(spark, scratch):
     assert all(r.path.endswith(".snappy.parquet") for r in files) and len(files) == 2
 
 
+def test_batch_written_again_takes_the_place_of_its_file(spark, scratch):
+    df, root = spark.createDataFrame(ROWS, SCHEMA), f"{scratch}/kpi-operator"
+    write_batches(df, root)
+    before = {r.path for r in list_parquet_files(spark, root).collect()}
+    write_batches(df.withColumn("avg_precision", F.lit(1.5)), root)
+    assert {r.path for r in list_parquet_files(spark, root).collect()} == before
+    assert [r.avg_precision for r in read_lake_table(spark, root).collect()] == [1.5, 1.5]
+
+
+def test_batch_replaces_files_of_another_writer(spark, scratch):
+    folder = f"{scratch}/kpi-operator/year=2024/month=03/day=05/hour=07/batch_id=7"
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    df.select("operator", "postal_code", "avg_signal_strength", "avg_precision").write.parquet(folder)
+    write_batches(df, f"{scratch}/kpi-operator")
+    back = read_lake_table(spark, f"{scratch}/kpi-operator")
+    assert sorted((r.operator, r.batch_id) for r in back.collect()) == [("a", 7), ("b", 8)]
+
+
 def test_hour_range_prunes_folders(spark, scratch):
     root = f"{scratch}/kpi-operator"
     write_batches(spark.createDataFrame(ROWS, SCHEMA), root)
