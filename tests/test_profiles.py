@@ -11,7 +11,7 @@ from cellscope.operators.lake_audit import run_union_by_name
 from cellscope.operators.profiling import run_operator_name_variants, run_preview_head
 from cellscope.operators.stats import run_approx_column_statistics, run_column_statistics
 from cellscope.plans.producer import publish_job, publish_rejects, run_publish_decode_roundtrip
-from cellscope.sources.tables import read_raw_logs
+from cellscope.sources.tables import read_raw_logs, spread
 from compare import assert_same_rows, spark_rows
 
 
@@ -77,3 +77,11 @@ def test_description_needs_no_sort(spark, capsys):
     assert {r.column_name: (r["count"], r.mean, r.min, r.max) for r in described.collect()} == {
         "signal": (3, 6.0, "10", "x"), "operator": (2, None, "a", "b")}
     assert profiling.describe_basic(logs.limit(0), ["signal"]).count() == 0
+
+
+def test_a_small_table_is_spread_without_sorting_its_splits(spark, capsys):
+    rows = spread(spark.range(1000, numPartitions=1))
+    rows.explain()
+    assert "RoundRobinPartitioning" not in capsys.readouterr().out
+    sizes = [len(part) for part in rows.rdd.glom().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == spark.sparkContext.defaultParallelism and min(sizes) > 150
