@@ -21,7 +21,7 @@ from cellscope.sources.tables import read_table
 
 UNKNOWN = "und"
 HELD_OUT = (4, 2)
-CHUNK_CHARS = 1 << 18
+CHUNK_CHARS = 1 << 16
 BITS = 21
 SPACE = 32
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,24 +102,24 @@ def line_keys(lines: pa.Array, edits: int | None = None) -> Iterator[tuple[np.nd
         yield first + rows[new], keys[new]
 
 
-def _keyed(edits: int | None, wanted: KeySieve | None = None) -> Callable:
+def _keyed(edits: int | None, wanted: Broadcast | None = None) -> Callable:
     """Rows of an id and a line as rows of ``key`` and the id; only keys that may be wanted, if some are given."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, keys in line_keys(batch.column(1), edits):
                 if wanted is not None:
-                    held = wanted.holds(keys)
+                    held = wanted.value.holds(keys)
                     rows, keys = rows[held], keys[held]
                 yield pa.record_batch({"key": keys.view(np.int64), "id": batch.column(0).take(pa.array(rows))})
 
     return returning_memory(scan)
 
 
-def _with_wanted_keys(edits: int | None, wanted: KeySieve) -> Callable:
+def _with_wanted_keys(edits: int | None, wanted: Broadcast) -> Callable:
     """Those of the rows whose line, the second column, has a key that may be wanted."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [rows[wanted.holds(keys)] for rows, keys in line_keys(batch.column(1), edits)]
+            held = [rows[wanted.value.holds(keys)] for rows, keys in line_keys(batch.column(1), edits)]
             yield batch.take(pa.array(np.unique(np.concatenate(held or [np.zeros(0, np.int64)])), pa.int64()))
 
     return returning_memory(scan)
@@ -148,7 +149,8 @@ def _near_lines(lines: DataFrame, work: WorkTables, edits: int | None) -> DataFr
     keys = lines.select("line_id", "line").mapInArrow(_keyed(edits), "key long, id long")
     half = F.shiftright("id", 32).cast("int")
     met = work.keep(keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a <> b").select("key"), "met")
-    wanted = KeySieve(met, "key")
+    # Shared by all tasks: within each task's function, workers would hold it twice.
+    wanted = lines.sparkSession.sparkContext.broadcast(KeySieve(met, "key"))
     rows = lines.select("line_id", "line", "place")
     open_lines = rows.mapInArrow(_with_wanted_keys(edits, wanted), rows.schema)
     texts = open_lines.groupBy("line_id").agg(F.min("line").alias("line"), F.min("place").alias("first"))
