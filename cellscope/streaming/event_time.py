@@ -19,6 +19,7 @@ from cellscope.functions.timeparts import floor_seconds, parse_event_time, secon
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
+from cellscope.sources.tables import spread
 from cellscope.streaming.batch_table import BatchTable, batch_label
 
 WINDOW_S = 300
@@ -89,7 +90,7 @@ class EventTimeJob:
         )
 
     def process_batch(self, records: DataFrame, epoch_id: int) -> None:
-        timed = with_event_time(clean_measurements(decode_records(records))).select(
+        timed = with_event_time(clean_measurements(decode_records(spread(records)))).select(
             "seq_no", "arrival_ts", "event_time", "lag_s", "operator", "signal", "precision").persist()
         try:
             sums = window_sums(on_time(timed, self.lateness_s), self.window_s)

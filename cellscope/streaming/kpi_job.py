@@ -28,6 +28,7 @@ from cellscope.operators.cleaning import is_clean
 from cellscope.schema import BATCH_SECONDS, KPI_DDL, KPI_TABLE, LAKE_PARTITIONS, STATUS_DDL, STATUS_TABLE
 from cellscope.sources.lake import join_path, read_batches, write_batches
 from cellscope.sources.stream import decode_records
+from cellscope.sources.tables import spread
 from cellscope.streaming.batch_table import BatchTable, batch_label
 from cellscope.streaming.ledger import record_clocks, utc_now
 
@@ -65,9 +66,14 @@ def fine_aggregate(rows: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataF
 
 
 def interval_sums(records: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Count and sums of raw records, with the ``day`` of their interval."""
+    """Count and sums of raw records, with the ``day`` of their interval.
+
+    All cores decode, even if the records come in one split. The sums lie in a few
+    partitions for each core, since each partition adds a file to every day it has.
+    """
     day = utc_date(F.timestamp_seconds(F.col("batch_id") * batch_seconds))
-    return fine_aggregate(fine_rows(records), batch_seconds).withColumn("day", day)
+    sums = fine_aggregate(fine_rows(spread(records)), batch_seconds).withColumn("day", day)
+    return sums.coalesce(2 * records.sparkSession.sparkContext.defaultParallelism)
 
 
 def merged_sums(fine: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from cellscope.functions.timeparts import floor_seconds, utc_date
 from cellscope.operators.cleaning import clean_measurements
 from cellscope.sources.lake import join_path
 from cellscope.sources.stream import decode_records
+from cellscope.sources.tables import spread
 from cellscope.streaming.batch_table import BatchTable, batch_label
 from cellscope.streaming.event_time import LATENESS_S, WINDOW_S, with_event_time
 
@@ -43,7 +44,7 @@ class LateCorrectionJob:
         )
 
     def process_batch(self, records: DataFrame, epoch_id: int) -> None:
-        timed = with_event_time(clean_measurements(decode_records(records))).where("event_time is not null")
+        timed = with_event_time(clean_measurements(decode_records(spread(records)))).where("event_time is not null")
         late, signal = F.col("lag_s") > self.lateness_s, F.col("signal").cast("double")
         sums = timed.groupBy(floor_seconds("event_time", self.window_s).alias("window_start"), "operator").agg(
             F.count("*").alias("rows"), F.count_if(late).alias("late_rows"), F.sum(F.when(~late, signal)).alias("s_published"),

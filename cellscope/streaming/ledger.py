@@ -38,5 +38,6 @@ def record_clocks(batches: DataFrame, ledger_root: str, clock, days: list) -> Da
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
     new = batches.join(_recorded(spark, ledger_root, days), "batch_id", "left_anti")
-    new.select("batch_id", F.lit(now).alias("clock"), "day").write.mode("append").partitionBy("day").parquet(ledger_root)
+    entries = new.select("batch_id", F.lit(now).alias("clock"), "day").coalesce(spark.sparkContext.defaultParallelism)
+    entries.write.mode("append").partitionBy("day").parquet(ledger_root)
     return _recorded(spark, ledger_root, days)
