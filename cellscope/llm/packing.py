@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -27,6 +29,8 @@ from cellscope.sources.tables import read_table
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_SPACE = re.compile(r"\s\s\s")
+PLAIN_WORD = r"^ ?[^\pZ\x00-\x20\x{85}]+$"  # no white space, apart from a leading space
+TOGETHER = 16_000_000
 PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -40,40 +44,71 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class CachedTokenizer:
+class WordTokenizer:
     """Token ids of whole texts by a byte-level BPE file, as little-endian 32-bit integers.
 
-    Merges never cross a word's leading space or a line break, so the ids of each
-    distinct word are looked up once and kept. Texts that hold a special token go
-    to the tokenizer itself, and those with longer runs of white space, whose
-    splits look further, are encoded in one piece.
+    Merges never cross a word's leading space or a line break, so each distinct word
+    of many texts is encoded once. Texts that hold a special token go to the tokenizer
+    itself, and those with longer runs of white space, whose splits look further, are
+    encoded in one piece.
     """
 
-    def __init__(self, path: str, most_kept: int = 300_000):
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         byte = _byte_of_character()
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in self.tokenizer.get_vocab().items() if t not in special}
         self.merges = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.kept, self.most_kept = {}, most_kept
+        self.line_break = ranks[b"\n"]
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if "\0" in text or text[-2:].isspace() or LONG_SPACE.search(text):
-            return self._encode(text)
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        try:
-            return b"".join(map(self.kept.__getitem__, words))
-        except KeyError:
-            if len(self.kept) > self.most_kept:
-                self.kept.clear()
-            self.kept.update((w, self._encode(w)) for w in set(words).difference(self.kept))
-            return b"".join(map(self.kept.__getitem__, words))
+        return self.merges.encode_to_numpy(text).astype("<u4").tobytes()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word. Those without inner white space are encoded together, a line break between them."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        lines, others = words.filter(plain), words.filter(pc.invert(plain))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")
+        ids = self.merges.encode_to_numpy(joined[0].as_py())
+        breaks = np.flatnonzero(ids == self.line_break)
+        ends = np.append(breaks - np.arange(len(breaks)), len(ids) - len(breaks))
+        offsets = np.append(0, 4 * ends).astype(np.int32)
+        data = ids[ids != self.line_break].astype("<u4")
+        found = pa.Array.from_buffers(pa.binary(), len(lines), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        found = pa.concat_arrays([found, pa.array(map(self._encode, others.to_pylist()), pa.binary())])
+        plain = plain.to_numpy(zero_copy_only=False)
+        return found.take(pa.array(np.where(plain, np.cumsum(plain) - 1, len(lines) + np.cumsum(~plain) - 1)))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        out, split = [b""] * len(texts), []
+        for i, text in enumerate(texts):
+            if self.special.search(text):
+                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            elif "\0" in text or text[-2:].isspace() or LONG_SPACE.search(text):
+                out[i] = self._encode(text)
+            elif text:
+                split.append(i)
+        marked = pa.array([texts[i].replace(" ", "\0 ").replace("\n", "\0\n\0") for i in split], pa.string())
+        lists = pc.split_pattern(marked, "\0")
+        words = lists.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        offsets, data = np.frombuffer(ids.buffers()[1], np.int32), memoryview(ids.buffers()[2] or b"")
+        starts = offsets[lists.offsets.to_numpy()].tolist() if split else []
+        for i, start, stop in zip(split, starts, starts[1:]):
+            out[i] = bytes(data[start:stop])
+        return out
+
+
+def _stretches(texts: list[str]) -> Iterator[slice]:
+    """Consecutive texts of some ``TOGETHER`` characters; a longer text stands alone."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > TOGETHER:
+            yield slice(first, i)
+            first, size = i, 0
+        size += len(text)
+    yield slice(first, len(texts))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
@@ -83,11 +118,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     piece may be shorter. ``ids`` stays NULL unless ``with_ids`` is set.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenize, end = CachedTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for batch in (b[i:i + 500] for b in batches for i in range(0, len(b), 500)):
+        tokenize, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        for batch in (b[part] for b in batches for part in _stretches(b["text"].fillna("").tolist())):
             out = []
-            for row_id, doc_id, text in batch.itertuples(index=False):
-                ids = tokenize(text or "") + end
+            texts = tokenize(batch["text"].fillna("").tolist())
+            for row_id, doc_id, ids in zip(batch["row_id"], batch["doc_id"], texts):
+                ids += end
                 total = len(ids) // 4
                 start, stop = 0, (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

@@ -285,3 +285,18 @@ def test_other_empty_tables(spark, tokenizer):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(empty, F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_words_of_many_texts_are_encoded_together(tokenizer):
+    words, calls = packing.WordTokenizer(tokenizer), []
+
+    class Counted:
+        def encode_to_numpy(self, text, merges=words.merges):
+            calls.append(text)
+            return merges.encode_to_numpy(text)
+
+    words.merges = Counted()
+    texts = [f"word{i} und so{i}\tweiter\n{i}é 　x" for i in range(300)] + ["", " ", "\n", "a  b \n", "<|endoftext|> x"]
+    plain = Tokenizer.from_file(tokenizer)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len([text for text in calls if "word" in text]) == 1
