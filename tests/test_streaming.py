@@ -6,7 +6,6 @@ import math
 import pytest
 
 from brute_force import clean_rows, group, load, mean
-from cellscope.sources.tables import read_table
 from cellscope.streaming import kpi_job as kpi_job_module
 from cellscope.streaming import runs
 from compare import assert_same_rows, spark_rows
@@ -200,7 +199,7 @@ def test_batch_without_operator_field_writes_no_kpi_files(spark, scratch):
     assert sum(r.rows for r in metrics) == 3 and all(r.clean_rows == 0 for r in metrics)
 
 
-def test_all_cores_decode_records_that_come_in_one_split(spark, data_root, monkeypatch):
+def test_all_cores_decode_records_that_come_in_one_split(spark, monkeypatch):
     splits = []
 
     def counted(records, fine_rows=kpi_job_module.fine_rows):
@@ -208,7 +207,9 @@ def test_all_cores_decode_records_that_come_in_one_split(spark, data_root, monke
         return fine_rows(records)
 
     monkeypatch.setattr(kpi_job_module, "fine_rows", counted)
-    records = read_table(spark, f"{data_root}/{FOLDER}", "stream_records").coalesce(1)
+    # Payloads made up for the test.
+    rows = [(EPOCH + dt.timedelta(seconds=i), bytearray(f'{{"operator": "a{i % 3}"}}', "utf-8")) for i in range(90)]
+    records = spark.createDataFrame(rows, "arrival_ts timestamp, data binary").coalesce(1)
     sums = kpi_job_module.interval_sums(records)
     assert splits == [spark.sparkContext.defaultParallelism]
-    assert sums.agg({"n": "sum"}).first()[0] == records.count()
+    assert sums.agg({"n": "sum"}).first()[0] == 90
