@@ -30,7 +30,7 @@ from cellscope.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_SPACE = re.compile(r"\s\s\s")
 PLAIN_WORD = r"^ ?[^\pZ\x00-\x20\x{85}]+$"  # no white space, apart from a leading space
-TOGETHER = 16_000_000
+TOGETHER = 8_000_000
 PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
